@@ -1,0 +1,53 @@
+"""Mergeable frequency summaries.
+
+``heavy_hitters`` gives every item an estimated count that is never above the
+exact count and at most ``eps * N`` below it.  Each task keeps a Misra-Gries
+summary of its own items (exact local counts reduced by the (m+1)-th largest,
+m = ceil(1/eps)), so it emits at most m rows; summing the task summaries per
+item keeps the total error within ``sum(n_task) / (m+1) <= eps * N``.  Only
+these small summaries are shuffled, never the items themselves.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _summary_schema(item_type: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("item", item_type, True),
+        T.StructField("n_est", T.LongType(), False),
+    ])
+
+
+def _misra_gries(capacity: int):
+    def summarize(batches):
+        counts: Counter = Counter()
+        for batch in batches:
+            counts.update(batch["item"].tolist())
+        if not counts:
+            return
+        if len(counts) > capacity:
+            cut = sorted(counts.values(), reverse=True)[capacity]
+            kept = [(k, v - cut) for k, v in counts.items() if v > cut]
+        else:
+            kept = list(counts.items())
+        if kept:
+            yield pd.DataFrame({"item": [k for k, _ in kept],
+                                "n_est": [int(v) for _, v in kept]})
+    return summarize
+
+
+def heavy_hitters(items: DataFrame, column: str, eps: float) -> DataFrame:
+    """(item, n_est) for items whose summed summary count is positive."""
+    capacity = math.ceil(1.0 / eps)
+    item_type = items.schema[column].dataType
+    summaries = items.select(F.col(column).alias("item"))\
+        .mapInPandas(_misra_gries(capacity), _summary_schema(item_type))
+    return summaries.groupBy("item").agg(F.sum("n_est").cast("long").alias("n_est"))
