@@ -178,7 +178,8 @@ def app_summary(raw: DataFrame) -> DataFrame:
         F.min(F.when(event == E.APP_END, F.col("ts"))).alias("end_ms"))
     has_job = F.col("job_key").isNotNull()
     level2 = level1.groupBy("app_id").agg(
-        F.min_by("app_start", F.coalesce("app_start.ts", F.lit(0))).alias("app_start"),
+        F.min_by("app_start", F.when(F.col("app_start").isNotNull(),
+                                     F.coalesce("app_start.ts", F.lit(0)))).alias("app_start"),
         F.min("end_ms").alias("end_ms"),
         F.count_if(has_job & F.col("started")).cast("long").alias("n_jobs"),
         F.count_if(has_job & F.col("failed")).cast("long").alias("n_failed_jobs"),

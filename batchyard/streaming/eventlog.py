@@ -18,7 +18,7 @@ LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 def _lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int) -> DataFrame:
-    return (spark.readStream.schema(LINES_SCHEMA)
+    return (spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
 

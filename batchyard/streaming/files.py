@@ -13,7 +13,7 @@ def run_manifest(spark: SparkSession, listing_dir: str, target: str, checkpoint:
                  max_files_per_trigger: int = 1) -> None:
     """Append manifest rows for newly seen listing files; the Parquet file
     sink commits each batch exactly once through its metadata log."""
-    rows = manifest_rows(spark.readStream.schema(LISTING_SCHEMA)
+    rows = manifest_rows(spark.readStream.schema(LISTING_SCHEMA).option("recursiveFileLookup", "true")
                          .option("maxFilesPerTrigger", max_files_per_trigger)
                          .parquet(listing_dir))
     query = (rows.writeStream.format("parquet").option("path", target)

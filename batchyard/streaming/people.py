@@ -72,7 +72,7 @@ def run_people_upsert(spark: SparkSession, people: DataFrame, edits_dir: str, ta
     def merge(batch: DataFrame, epoch_id: int) -> None:
         commit_batch(spark, target, epoch_id, lambda current: apply_edits(current, batch))
 
-    query = (spark.readStream.schema(EDITS_SCHEMA)
+    query = (spark.readStream.schema(EDITS_SCHEMA).option("recursiveFileLookup", "true")
              .option("maxFilesPerTrigger", max_files_per_trigger)
              .parquet(edits_dir)
              .writeStream.foreachBatch(merge)

@@ -16,7 +16,8 @@ def run_word_total(spark: SparkSession, lines_dir: str, target: str, checkpoint:
     The total is a streaming aggregate whose state lives in the checkpoint,
     so a restart neither loses nor repeats a file.
     """
-    totals = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    totals = (spark.readStream.option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", max_files_per_trigger)
               .text(lines_dir)
               .agg(F.coalesce(F.sum(token_count("value")), F.lit(0)).cast("long").alias("n_words")))
 
