@@ -19,11 +19,32 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return (reader.load(root)
-            .select(F.col("path"),
+            .select(uri_path(F.col("path")).alias("path"),
                     F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
                     F.col("length")))
 
 
+# Characters a URI path keeps as they are but form encoding escapes: after
+# ``url_encode`` they are turned back, and '+' (a form-encoded space) becomes %20.
+_URI_KEPT = {"%21": "!", "%24": "$", "%26": "&", "%27": "'", "%28": "(", "%29": ")",
+             "%2B": "+", "%2C": ",", "%3B": ";", "%3D": "=", "%3A": ":", "%40": "@", "%7E": "~"}
+
+
+def uri_path(path):
+    """Percent-encode a Hadoop path string segment by segment, as a URI
+    writes it (spaces and non-ASCII escaped, the scheme left alone)."""
+    parts = F.split(path, "/", -1)
+
+    def encode(segment):
+        out = F.replace(F.url_encode(segment), F.lit("+"), F.lit("%20"))
+        for escaped, char in _URI_KEPT.items():
+            out = F.replace(out, F.lit(escaped), F.lit(char))
+        return out
+    head = F.element_at(parts, 1)
+    rest = F.transform(F.slice(parts, 2, F.size(parts)), encode)
+    return F.array_join(F.concat(F.array(head), rest), "/")
+
+
 def read_event_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     """Event-log files under ``log_dir`` as (file_name, line_no, line).
 
@@ -33,8 +54,8 @@ def read_event_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     ``file_name`` is the path relative to ``log_dir``.
     """
     root = log_dir.rstrip("/") + "/"
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(log_dir)
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(log_dir, wholetext=True)
              .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
     relative = F.regexp_replace(F.col("path"), r"^.*?" + _regex_escape(root.split(":", 1)[-1]), "")
     lines = F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n", -1)
