@@ -116,16 +116,42 @@ def app_id_from_path(file_name: Column | str) -> Column:
         .otherwise(plain)
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``ev`` (the decoded event) and ``valid`` to rows holding raw lines.
+def prune_schema(paths: list[str] | tuple[str, ...]) -> T.StructType:
+    """The part of ``LISTENER_SCHEMA`` holding ``paths`` (dotted field names),
+    plus ``Event`` and the corrupt-record column.  Jackson skips every other
+    field without building values for it."""
+    wanted = ["Event", *paths]
+
+    def keep(schema: T.StructType, prefixes: list[list[str]]) -> T.StructType:
+        fields = []
+        for field in schema.fields:
+            below = [rest for head, *rest in prefixes if head == field.name]
+            if not below:
+                continue
+            if any(not rest for rest in below) or not isinstance(field.dataType, T.StructType):
+                fields.append(field)
+            else:
+                fields.append(T.StructField(field.name, keep(field.dataType, below), True))
+        return T.StructType(fields)
+
+    pruned = keep(LISTENER_SCHEMA, [w.split(".") for w in wanted])
+    return pruned.add(T.StructField(CORRUPT, _S, True))
+
+
+def parse_lines(lines: DataFrame, fields: list[str] | tuple[str, ...] = (),
+                line_col: str = "line") -> DataFrame:
+    """Add ``ev`` (the decoded event, holding ``fields``) and ``valid``.
 
     A line is valid when it is a JSON object with a non-NULL ``Event``.  A line
     whose fields do not fit the declared types is still valid (the misfit
     fields read as NULL); a cut or non-object line is not.
+
+    The decoding sits in a generator, which filters are not pushed through,
+    so each line is decoded once however many conditions later read it.
     """
     raw = F.col(line_col)
-    ev = F.from_json(raw, LISTENER_SCHEMA, JSON_OPTIONS)
-    parsed = lines.withColumn("ev", ev)
+    decoded = F.from_json(raw, prune_schema(fields), JSON_OPTIONS)
+    parsed = lines.select("*", F.explode(F.array(decoded)).alias("ev"))
     well_formed = (F.col(f"ev.{CORRUPT}").isNull()
                    | F.json_object_keys(raw).isNotNull())
     valid = F.coalesce(F.col("ev.Event").isNotNull() & well_formed, F.lit(False))

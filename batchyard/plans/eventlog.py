@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from batchyard import fs, session
 from batchyard.functions import eventlog as E
 from batchyard.operators import commits
+from batchyard.operators.partitioning import spread
 from batchyard.sources.tables import read_table
 
 TABLE = "listener_events"
@@ -39,25 +40,34 @@ def is_event(name: str) -> Column:
 
 # -- parsing ------------------------------------------------------------------
 
-def parse(raw: DataFrame) -> DataFrame:
-    """(file_name, line_no, line, app_id, ev, valid) for every raw line."""
-    return E.parse_lines(E.with_app_id(raw))
+def parse(raw: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
+    """(file_name, line_no, line, app_id, ev, valid) for every raw line; ``ev``
+    holds ``Event`` and ``fields``."""
+    return E.parse_lines(E.with_app_id(raw), fields)
 
 
-def valid_events(raw: DataFrame) -> DataFrame:
-    return parse(raw).filter(F.col("valid"))
+def valid_events(raw: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
+    return parse(raw, fields).filter(F.col("valid"))
+
+
+PARSED_FIELDS = ("Job ID", "Stage ID", "Stage Attempt ID", "Stage Info.Stage ID",
+                 "Stage Info.Stage Attempt ID", "Task Info.Task ID")
 
 
 def parsed_rows(raw: DataFrame) -> DataFrame:
-    """Typed rows of the valid lines, one per (file_name, line_no)."""
-    rows = valid_events(raw).select(
+    """Typed rows of the valid lines, one per (file_name, line_no).
+
+    Copies of a line give identical rows, so ``distinct`` (a hash aggregate
+    with a partial step and no value buffers) removes them.
+    """
+    rows = valid_events(raw, PARSED_FIELDS).select(
         "app_id", "file_name", "line_no",
         ev("Event").alias("event"),
         ev("Job ID").alias("job_id"),
         F.coalesce(ev("Stage ID"), ev("Stage Info.Stage ID")).alias("stage_id"),
         F.coalesce(ev("Stage Attempt ID"), ev("Stage Info.Stage Attempt ID")).alias("stage_attempt"),
         ev("Task Info.Task ID").alias("task_id"))
-    return rows.dropDuplicates(LINE_KEY)
+    return rows.distinct()
 
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:
@@ -66,23 +76,28 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
         .dropDuplicates(LINE_KEY)
 
 
-def task_ends(raw: DataFrame, *columns: Column) -> DataFrame:
-    """De-duplicated TaskEnd lines with app_id, stage_id, attempt and ``columns``."""
-    return valid_events(raw).filter(is_event(E.TASK_END)).select(
+def task_ends(raw: DataFrame, fields: tuple[str, ...], *columns: Column) -> DataFrame:
+    """De-duplicated TaskEnd lines: (file_name, line_no, app_id, stage_id,
+    attempt) and ``columns``, which read ``fields``."""
+    return valid_events(raw, ("Stage ID", "Stage Attempt ID", *fields))\
+        .filter(is_event(E.TASK_END)).select(
         "file_name", "line_no", "app_id",
         ev("Stage ID").alias("stage_id"), ev("Stage Attempt ID").alias("attempt"),
-        *columns).dropDuplicates(LINE_KEY)
+        *columns).distinct()
 
 
 # -- job and stage tables ----------------------------------------------------
 
+JOB_FIELDS = ("Job ID", "Submission Time", "Completion Time", "Job Result.Result")
+
+
 def job_summary(raw: DataFrame) -> DataFrame:
     """(app_id, job_id, duration_ms, result) for every job with a start line.
 
     One aggregation on (app_id, job_id) pairs each start with its end; all its
     aggregates ignore copies, so no de-duplication is needed.
     """
-    events = valid_events(raw).filter(is_event(E.JOB_START) | is_event(E.JOB_END))
+    events = valid_events(raw, JOB_FIELDS).filter(is_event(E.JOB_START) | is_event(E.JOB_END))
     start = is_event(E.JOB_START)
     end = is_event(E.JOB_END)
     end_time = F.when(end, ev("Completion Time"))
@@ -99,7 +114,8 @@ def job_summary(raw: DataFrame) -> DataFrame:
 
 def stage_metrics(raw: DataFrame) -> DataFrame:
     """Tasks, failed tasks and run time per stage attempt, over all TaskEnd lines."""
-    tasks = task_ends(raw, ev("Task Info.Failed").alias("failed"),
+    tasks = task_ends(raw, ("Task Info.Failed", "Task Metrics.Executor Run Time"),
+                      ev("Task Info.Failed").alias("failed"),
                       ev("Task Metrics.Executor Run Time").alias("run"))
     return tasks.groupBy("app_id", "stage_id", "attempt").agg(
         F.count(F.lit(1)).cast("long").alias("n_tasks"),
@@ -109,7 +125,8 @@ def stage_metrics(raw: DataFrame) -> DataFrame:
 
 def stage_retries(raw: DataFrame) -> DataFrame:
     """Stages with two or more attempts, their failed attempts and last attempt."""
-    events = valid_events(raw)
+    events = valid_events(raw, ("Stage ID", "Stage Attempt ID", "Stage Info.Stage ID",
+                                "Stage Info.Stage Attempt ID", "Stage Info.Failure Reason"))
     stage_lines = events.filter(is_event(E.STAGE_SUBMITTED) | is_event(E.STAGE_COMPLETED)).select(
         "app_id", ev("Stage Info.Stage ID").alias("stage_id"),
         ev("Stage Info.Stage Attempt ID").alias("attempt"),
@@ -133,12 +150,14 @@ def job_shuffle_bytes(raw: DataFrame) -> DataFrame:
     Task metrics are summed per stage first, so the join is between job-stage
     pairs and per-stage totals, never task rows.
     """
-    events = valid_events(raw)
+    events = valid_events(raw, ("Job ID", "Stage IDs"))
     job_stages = (events.filter(is_event(E.JOB_START))
                   .select("app_id", ev("Job ID").alias("job_id"),
                           F.explode_outer(ev("Stage IDs")).alias("stage_id"))
                   .distinct())
-    tasks = task_ends(raw, ev("Task Metrics.Input Metrics.Bytes Read").alias("read"),
+    tasks = task_ends(raw, ("Task Metrics.Input Metrics.Bytes Read",
+                            "Task Metrics.Shuffle Write Metrics.Shuffle Bytes Written"),
+                      ev("Task Metrics.Input Metrics.Bytes Read").alias("read"),
                       ev("Task Metrics.Shuffle Write Metrics.Shuffle Bytes Written").alias("written"))
     per_stage = tasks.groupBy("app_id", "stage_id").agg(
         F.sum(F.coalesce("read", F.lit(0))).alias("read"),
@@ -159,41 +178,44 @@ def _job_key() -> Column:
 def app_summary(raw: DataFrame) -> DataFrame:
     """Name, user, start, end, jobs, failed jobs and TaskEnd lines per application.
 
-    Level one aggregates per (app_id, job); level two per app_id.  The partial
-    aggregates keep an application holding a large share of all lines from
-    being collected in one task.
+    The counts aggregate in two levels, per (app_id, job) and then per
+    app_id, with numeric buffers only, so they run as hash aggregates with
+    partial steps and an application holding a large share of all lines is
+    never gathered in one task.  Name and user come from the few start lines
+    and are joined per application.
     """
-    lines = valid_events(raw).select(
+    fields = ("Job ID", "Job Result.Result", "Timestamp", "App Name", "User")
+    events = valid_events(raw, fields)
+    lines = events.select(
         "file_name", "line_no", "app_id", ev("Event").alias("event"), _job_key().alias("job_key"),
-        ev("Job Result.Result").alias("result"), ev("Timestamp").alias("ts"),
-        ev("App Name").alias("app_name"), ev("User").alias("app_user")).dropDuplicates(LINE_KEY)
+        ev("Job Result.Result").alias("result"), ev("Timestamp").alias("ts")).distinct()
     event = F.col("event")
-    start = event == E.APP_START
     level1 = lines.groupBy("app_id", "job_key").agg(
         F.max(event == E.JOB_START).alias("started"),
         F.max((event == E.JOB_END) & (F.col("result") == "JobFailed")).alias("failed"),
         F.count_if(event == E.TASK_END).alias("n_task_ends"),
-        F.min_by(F.when(start, F.struct("app_name", "app_user", "ts")),
-                 F.when(start, F.coalesce("ts", F.lit(0)))).alias("app_start"),
         F.min(F.when(event == E.APP_END, F.col("ts"))).alias("end_ms"))
     has_job = F.col("job_key").isNotNull()
-    level2 = level1.groupBy("app_id").agg(
-        F.min_by("app_start", F.when(F.col("app_start").isNotNull(),
-                                     F.coalesce("app_start.ts", F.lit(0)))).alias("app_start"),
+    counts = level1.groupBy("app_id").agg(
         F.min("end_ms").alias("end_ms"),
         F.count_if(has_job & F.col("started")).cast("long").alias("n_jobs"),
         F.count_if(has_job & F.col("failed")).cast("long").alias("n_failed_jobs"),
         F.sum("n_task_ends").cast("long").alias("n_task_ends"))
-    return level2.select(
-        "app_id", F.col("app_start.app_name").alias("app_name"),
-        F.col("app_start.app_user").alias("app_user"), F.col("app_start.ts").alias("start_ms"),
-        "end_ms", "n_jobs", "n_failed_jobs", "n_task_ends")
+    starts = (events.filter(is_event(E.APP_START))
+              .groupBy("app_id").agg(F.min_by(
+                  F.struct(ev("App Name").alias("app_name"), ev("User").alias("app_user"),
+                           ev("Timestamp").alias("ts")),
+                  F.coalesce(ev("Timestamp"), F.lit(0))).alias("s")))
+    return counts.join(starts, "app_id", "left").select(
+        "app_id", F.col("s.app_name").alias("app_name"), F.col("s.app_user").alias("app_user"),
+        F.col("s.ts").alias("start_ms"), "end_ms", "n_jobs", "n_failed_jobs", "n_task_ends")
 
 
 def unfinished_apps(raw: DataFrame) -> DataFrame:
     """Applications without a valid ApplicationEnd: last activity, open jobs,
     invalid lines and whether a file is still ``.inprogress``."""
-    parsed = parse(raw)
+    parsed = parse(raw, ("Job ID", "Timestamp", "Submission Time", "Completion Time",
+                         "Task Info.Finish Time"))
     valid = F.col("valid")
     activity = F.greatest(ev("Timestamp"), ev("Submission Time"), ev("Completion Time"),
                           ev("Task Info.Finish Time"))
@@ -201,7 +223,7 @@ def unfinished_apps(raw: DataFrame) -> DataFrame:
         "file_name", "line_no", "app_id", "valid",
         F.when(valid, ev("Event")).alias("event"),
         F.when(valid, _job_key()).alias("job_key"),
-        F.when(valid, activity).alias("activity")).dropDuplicates(LINE_KEY)
+        F.when(valid, activity).alias("activity")).distinct()
     event = F.col("event")
     level1 = lines.groupBy("app_id", "job_key").agg(
         F.max(event == E.JOB_START).alias("started"),
@@ -223,7 +245,8 @@ def unfinished_apps(raw: DataFrame) -> DataFrame:
 
 
 def task_failures_by_host(raw: DataFrame) -> DataFrame:
-    tasks = task_ends(raw, ev("Task Info.Failed").alias("failed"),
+    tasks = task_ends(raw, ("Task Info.Failed", "Task Info.Host", "Task End Reason.Reason"),
+                      ev("Task Info.Failed").alias("failed"),
                       ev("Task Info.Host").alias("host"),
                       ev("Task End Reason.Reason").alias("reason"))
     return (tasks.filter(F.col("failed"))
@@ -233,23 +256,32 @@ def task_failures_by_host(raw: DataFrame) -> DataFrame:
 
 
 def executor_usage(raw: DataFrame) -> DataFrame:
-    tasks = task_ends(raw, ev("Task Info.Executor ID").alias("executor_id"),
+    fields = ("Task Info.Executor ID", "Task Info.Host", "Task Info.Failed",
+              "Task Metrics.Executor Run Time", "Task Metrics.Input Metrics.Bytes Read")
+    tasks = task_ends(raw, fields, ev("Task Info.Executor ID").alias("executor_id"),
                       ev("Task Info.Host").alias("host"),
                       ev("Task Info.Failed").alias("failed"),
                       ev("Task Metrics.Executor Run Time").alias("run"),
                       ev("Task Metrics.Input Metrics.Bytes Read").alias("read"))
-    return tasks.groupBy("app_id", "executor_id").agg(
+    # Hosts are grouping keys in the large step, so its buffers stay numeric;
+    # the second step merges the few (executor, host) rows per executor.
+    per_host = tasks.groupBy("app_id", "executor_id", "host").agg(
+        F.count(F.lit(1)).alias("n_tasks"),
+        F.count_if(F.coalesce("failed", F.lit(False))).alias("n_failed"),
+        F.sum("run").alias("run_ms"),
+        F.sum(F.coalesce("read", F.lit(0))).alias("bytes_read"))
+    return per_host.groupBy("app_id", "executor_id").agg(
         F.min("host").alias("host"),
-        F.count(F.lit(1)).cast("long").alias("n_tasks"),
-        F.count_if(F.coalesce("failed", F.lit(False))).cast("long").alias("n_failed"),
-        F.coalesce(F.sum("run"), F.lit(0)).cast("long").alias("run_ms"),
-        F.coalesce(F.sum(F.coalesce("read", F.lit(0))), F.lit(0)).cast("long").alias("bytes_read"))
+        F.sum("n_tasks").cast("long").alias("n_tasks"),
+        F.sum("n_failed").cast("long").alias("n_failed"),
+        F.coalesce(F.sum("run_ms"), F.lit(0)).cast("long").alias("run_ms"),
+        F.coalesce(F.sum("bytes_read"), F.lit(0)).cast("long").alias("bytes_read"))
 
 
 def daily_job_counts(raw: DataFrame, day_start_hour: int = 2) -> DataFrame:
     """Ended jobs per application per day, a day running from
     ``day_start_hour`` UTC to the same hour of the next day."""
-    ends = valid_events(raw).filter(is_event(E.JOB_END) & ev("Completion Time").isNotNull())
+    ends = valid_events(raw, JOB_FIELDS).filter(is_event(E.JOB_END) & ev("Completion Time").isNotNull())
     jobs = ends.groupBy("app_id", ev("Job ID").alias("job_id")).agg(
         F.min_by(F.struct(ev("Completion Time").alias("done"), ev("Job Result.Result").alias("result")),
                  ev("Completion Time")).alias("end"))
@@ -265,7 +297,8 @@ def sql_durations(raw: DataFrame) -> DataFrame:
     event = ev("Event")
     is_start = event.endswith(E.SQL_START_SUFFIX)
     is_end = event.endswith(E.SQL_END_SUFFIX)
-    lines = valid_events(raw).filter(is_start | is_end)
+    lines = valid_events(raw, ("executionId", "description", "physicalPlanDescription", "time"))\
+        .filter(is_start | is_end)
     plan = ev("physicalPlanDescription")
     n_lines = F.when(plan == "", F.lit(0)).otherwise(
         F.size(F.split(plan, "\r?\n", -1)) - F.when(plan.endswith("\n"), 1).otherwise(0))
@@ -284,7 +317,7 @@ def sql_durations(raw: DataFrame) -> DataFrame:
 def app_config(raw: DataFrame) -> DataFrame:
     """Every Spark property of every application; the line in the greatest
     file name, then the greatest line number, wins."""
-    env = valid_events(raw).filter(is_event(E.ENV_UPDATE)).select(
+    env = valid_events(raw, ("Spark Properties",)).filter(is_event(E.ENV_UPDATE)).select(
         "app_id", "file_name", "line_no",
         F.explode(ev("Spark Properties")).alias("property", "value"))
     return env.groupBy("app_id", "property").agg(
@@ -294,7 +327,9 @@ def app_config(raw: DataFrame) -> DataFrame:
 # -- distributions and models -------------------------------------------------
 
 def _successful_tasks(raw: DataFrame) -> DataFrame:
-    tasks = task_ends(raw, ev("Task End Reason.Reason").alias("reason"),
+    fields = ("Task End Reason.Reason", "Task Info.Task ID", "Task Metrics.Executor Run Time",
+              "Task Metrics.Input Metrics.Bytes Read")
+    tasks = task_ends(raw, fields, ev("Task End Reason.Reason").alias("reason"),
                       ev("Task Info.Task ID").alias("task_id"),
                       ev("Task Metrics.Executor Run Time").alias("run_ms"),
                       ev("Task Metrics.Input Metrics.Bytes Read").alias("bytes_read"))
@@ -410,7 +445,9 @@ def stage_critical_path(raw: DataFrame) -> DataFrame:
     of each stage's highest attempt (0 without one).  The graph walk is a
     vectorized pandas UDF over whole graphs, as chains may be arbitrarily long.
     """
-    events = valid_events(raw)
+    events = valid_events(raw, ("Job ID", "Stage Infos", "Stage Info.Stage ID",
+                                "Stage Info.Stage Attempt ID", "Stage Info.Submission Time",
+                                "Stage Info.Completion Time"))
     graph = (events.filter(is_event(E.JOB_START))
              .select("app_id", ev("Job ID").alias("job_id"),
                      F.explode_outer(ev("Stage Infos")).alias("s"))
@@ -434,7 +471,9 @@ def stage_critical_path(raw: DataFrame) -> DataFrame:
 # -- queries ------------------------------------------------------------------
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, TABLE)
+    """The raw lines, spread over all cores when the input has few splits:
+    decoding JSON is the CPU-heavy step of every event-log job."""
+    return spread(read_table(spark, base_dir, TABLE), LINE_KEY)
 
 
 def eventlog_parse(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions import eventlog as E
-from batchyard.plans.eventlog import LINE_KEY, ev, is_event, valid_events
+from batchyard.plans.eventlog import JOB_FIELDS, LINE_KEY, ev, is_event, valid_events
 from batchyard.streaming.tables import commit_batch, read_table, upsert
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -38,7 +38,7 @@ def run_job_summary(spark: SparkSession, source_dir: str, target: str, checkpoin
     """Keep (app_id, job_id) rows with start and end; an end arriving before
     its start waits in the state until the start comes.  Min and max are
     idempotent, so repeated lines need no de-duplication state."""
-    events = valid_events(_lines(spark, source_dir, max_files_per_trigger))\
+    events = valid_events(_lines(spark, source_dir, max_files_per_trigger), JOB_FIELDS)\
         .filter(is_event(E.JOB_START) | is_event(E.JOB_END))
     start = is_event(E.JOB_START)
     end = is_event(E.JOB_END)
@@ -60,7 +60,8 @@ def run_stage_metrics(spark: SparkSession, source_dir: str, target: str, checkpo
                       max_files_per_trigger: int = 1) -> None:
     """Keep per-stage-attempt counts; a (file_name, line_no) seen again,
     in the same or a later batch, counts once."""
-    tasks = (valid_events(_lines(spark, source_dir, max_files_per_trigger))
+    fields = ("Stage ID", "Stage Attempt ID", "Task Info.Failed", "Task Metrics.Executor Run Time")
+    tasks = (valid_events(_lines(spark, source_dir, max_files_per_trigger), fields)
              .filter(is_event(E.TASK_END))
              .select("file_name", "line_no", "app_id",
                      ev("Stage ID").alias("stage_id"), ev("Stage Attempt ID").alias("attempt"),
