@@ -38,6 +38,7 @@ LISTENER_SCHEMA = T.StructType([
     _f("Stage Infos", T.ArrayType(T.StructType([
         _f("Stage ID", _L),
         _f("Stage Attempt ID", _L),
+        _f("Number of Tasks", _L),
         _f("Parent IDs", T.ArrayType(_L)),
     ]))),
     # stages

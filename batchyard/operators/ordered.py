@@ -1,0 +1,111 @@
+"""The next row of the same group, without funnelling a group into one task.
+
+A window ``lead(...) OVER (PARTITION BY g ORDER BY o)`` sorts each group in a
+single task, so a group holding a large share of all rows becomes one huge
+task.  ``next_in_group`` instead range-partitions on (g, o): the sampled range
+bounds split a large group across many partitions of similar size.  Each
+task walks its sorted rows batch by batch, taking the next row's values when
+it belongs to the same group; for the last row of a partition the next row is
+the first row of the next non-empty partition.  Those first rows, one per
+partition, are the only data that reaches the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_PID = "_partition"
+
+
+def _heads_schema(df: DataFrame, columns: Sequence[str]) -> T.StructType:
+    fields = [T.StructField(_PID, T.IntegerType(), False)]
+    fields += [T.StructField(c, df.schema[c].dataType, True) for c in columns]
+    return T.StructType(fields)
+
+
+def _first_rows(columns):
+    def first(batches):
+        for batch in batches:
+            if len(batch):
+                row = batch.iloc[:1][list(columns)].copy()
+                row.insert(0, _PID, TaskContext.get().partitionId())
+                yield row
+                return
+    return first
+
+
+def _shift(group: list[str], carry: list[str], out_names: list[str], heads: dict):
+    def walk(batches):
+        pid = TaskContext.get().partitionId()
+        following = next((heads[p] for p in sorted(heads) if p > pid), None)
+        pending = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            if pending is not None:
+                batch = pd.concat([pending, batch], ignore_index=True)
+            # hold back the last row until the next batch (or the next partition) is known
+            pending = batch.iloc[-1:].reset_index(drop=True)
+            yield _with_next(batch, group, carry, out_names, batch.iloc[1:], drop_last=True)
+        if pending is not None:
+            yield _with_next(pending, group, carry, out_names, following, drop_last=False)
+    return walk
+
+
+def _with_next(rows: pd.DataFrame, group, carry, out_names, after, drop_last: bool) -> pd.DataFrame:
+    if drop_last:
+        current = rows.iloc[:-1].reset_index(drop=True)
+        nxt = after.reset_index(drop=True)
+    else:
+        current = rows.reset_index(drop=True)
+        nxt = (pd.DataFrame([after]) if after is not None else None)
+    out = current.copy()
+    if nxt is None or not len(current):
+        for name in out_names:
+            out[name] = None
+        out["_is_last"] = True
+        return out
+    same = pd.Series(True, index=current.index)
+    for g in group:
+        a, b = current[g], nxt[g]
+        same &= (a == b) | (a.isna() & b.isna())
+    for c, name in zip(carry, out_names):
+        # object dtype keeps large integers exact and lets None mean NULL
+        out[name] = nxt[c].astype(object).where(same, None)
+    out["_is_last"] = ~same
+    return out
+
+
+def next_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                  carry: Sequence[str], prefix: str = "next_",
+                  num_partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``<prefix><c>`` for each ``carry`` column (the value in the
+    group's next row in ``order``, NULL for its last row) and ``is_last``.
+
+    The range-partitioned rows are checkpointed to ``spark.checkpoint.dir`` so
+    both passes read the same partitions (and a lost executor does not force
+    the sort to be redone).  ``order`` should make rows unique within a group.
+    """
+    spark = df.sparkSession
+    from batchyard.session import checkpoint_root
+    checkpoint_root(spark)
+    keys = [*group, *order]
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    head_cols = [*group, *carry]
+    heads = {}
+    for row in ranged.mapInPandas(_first_rows(head_cols), _heads_schema(ranged, head_cols)).collect():
+        heads[row[_PID]] = pd.Series({c: row[c] for c in head_cols})
+    out_names = [prefix + c for c in carry]
+    schema = T.StructType(list(ranged.schema.fields)
+                          + [T.StructField(name, ranged.schema[c].dataType, True)
+                             for c, name in zip(carry, out_names)]
+                          + [T.StructField("_is_last", T.BooleanType(), True)])
+    shifted = ranged.mapInPandas(_shift(list(group), list(carry), out_names, heads), schema)
+    return shifted.withColumnRenamed("_is_last", "is_last")

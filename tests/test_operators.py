@@ -142,3 +142,23 @@ def test_event_log_folder_reader(spark, tmp_path):
                    ("local-9.inprogress", 2, '{"Eve')]
     from batchyard.plans import eventlog
     assert sorted(r.app_id for r in eventlog.parsed_rows(lines).collect()) == ["app-1", "app-1", "local-9"]
+
+
+def test_next_in_group_matches_a_window_with_a_hot_group(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from batchyard.operators.ordered import next_in_group
+    rng = random.Random(7)
+    # group 1 holds about 40% of the rows; NULL groups and big ids are included
+    rows = [(1 if rng.random() < 0.4 else rng.choice([None, *range(2, 40)]),
+             rng.randint(0, 20), 2 ** 60 + i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g long, t long, id long")
+    got = next_in_group(df, ["g"], ["t", "id"], ["t", "id"], num_partitions=12)
+    w = Window.partitionBy("g").orderBy("t", "id")
+    expected = df.select("*", F.lead("t").over(w).alias("next_t"), F.lead("id").over(w).alias("next_id"),
+                         F.lead("id").over(w).isNull().alias("is_last"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.2 * len(rows)
