@@ -80,10 +80,12 @@ def union_by_name(df: DataFrame, other: DataFrame) -> DataFrame:
     return df.unionByName(other)
 
 
-def dedupe_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key, for tables whose rows equal in ``keys`` are copies.
+def dedupe_copies(df: DataFrame) -> DataFrame:
+    """Collapse copied rows, for tables whose rows equal in their key are
+    whole copies of each other.
 
-    This is a hash aggregate on the keys with a map-side partial step, so
-    repeated keys collapse before the shuffle.
+    Project the needed columns first: ``distinct`` is then a hash aggregate
+    keyed by those columns, with a map-side step that drops repeats before
+    the shuffle and no per-row value buffers.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()

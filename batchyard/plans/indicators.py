@@ -91,7 +91,7 @@ def split_data_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed after trimming spaces and removing ',' separators, NULL when not a
     plain decimal number.
     """
-    rows = transforms.dedupe_copies(raw, ["file_name", "row_no"])
+    rows = transforms.dedupe_copies(raw.select("file_name", "row_no", "description", *NUMBER_COLUMNS))
     data_flag = is_year("description")
     data = rows.filter(data_flag).select(
         "file_name", "row_no",
@@ -102,7 +102,8 @@ def split_data_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def profile_files(raw: DataFrame) -> DataFrame:
-    rows = transforms.dedupe_copies(raw, ["file_name", "row_no"])
+    rows = transforms.dedupe_copies(
+        raw.select("file_name", "row_no", "description", "population", "unemployment_rate"))
     data_flag = is_year("description")
     year = F.when(data_flag, trim_spaces("description").cast("int"))
     return rows.groupBy("file_name").agg(
@@ -118,18 +119,24 @@ def profile_files(raw: DataFrame) -> DataFrame:
 def yearly_change(data: DataFrame) -> DataFrame:
     """Rate change against the previous calendar year of the same file.
 
-    The previous year is found by an equi-join on (file_name, year - 1), not a
-    window, so a gap year gives no row and a large file is not funnelled
-    through one task.
+    Each year's rate (its smallest row_no) is sent both to its own year and
+    to the next one; one aggregation on (file_name, year) then pairs each
+    year with its predecessor.  A gap year finds no predecessor, there is no
+    join, and a large file is never funnelled through one task.
     """
     first = data.groupBy("file_name", "year").agg(
-        F.min_by("unemployment_rate", "row_no").alias("unemployment_rate"))
-    rates = first.filter(F.col("unemployment_rate").isNotNull())
-    previous = rates.select("file_name", (F.col("year") + 1).alias("year"),
-                            F.col("unemployment_rate").alias("previous_rate"))
-    return rates.join(previous, ["file_name", "year"]).select(
-        "file_name", "year", "unemployment_rate",
-        (F.col("unemployment_rate") - F.col("previous_rate")).alias("change"))
+        F.min_by("unemployment_rate", "row_no").alias("rate"))
+    rates = first.filter(F.col("rate").isNotNull())
+    sent = rates.select("file_name", F.explode(F.array(
+        F.struct(F.col("year").alias("year"), F.lit(True).alias("own"), F.col("rate").alias("rate")),
+        F.struct((F.col("year") + 1).alias("year"), F.lit(False).alias("own"),
+                 F.col("rate").alias("rate")))).alias("s"))
+    paired = sent.groupBy("file_name", F.col("s.year").alias("year")).agg(
+        F.max(F.when(F.col("s.own"), F.col("s.rate"))).alias("unemployment_rate"),
+        F.max(F.when(~F.col("s.own"), F.col("s.rate"))).alias("previous_rate"))
+    return paired.filter(F.col("unemployment_rate").isNotNull() & F.col("previous_rate").isNotNull())\
+        .select("file_name", "year", "unemployment_rate",
+                (F.col("unemployment_rate") - F.col("previous_rate")).alias("change"))
 
 
 # -- queries ------------------------------------------------------------------
