@@ -17,7 +17,6 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _PID = "_partition"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from batchyard.operators import commits
 from batchyard.plans import products
 from batchyard.sources.tables import read_table
-from tests.conftest import assert_matches_sql, data_root, duck, normalize
+from tests.conftest import assert_matches_sql, data_root, duck
 
 
 def _dirs():

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from batchyard.functions.text import token_count, tokens
 from batchyard.plans import text
