@@ -367,6 +367,21 @@ def stragglers(raw: DataFrame, factor: float = 3.0, min_tasks: int = 5) -> DataF
             .select(*keys, "task_id", "run_ms", "median_ms"))
 
 
+def stage_skew(raw: DataFrame, min_tasks: int = 5) -> DataFrame:
+    """Per stage attempt with at least ``min_tasks`` successful tasks: the
+    median (ceil(n/2)-th smallest) and longest run time and their ratio, the
+    usual sign of a skewed partition.  The exact median comes from a partially
+    aggregated value-count map, as in ``stragglers``."""
+    tasks = _successful_tasks(raw).filter(F.col("run_ms").isNotNull())
+    stats = tasks.groupBy("app_id", "stage_id", "attempt").agg(
+        F.count(F.lit(1)).cast("long").alias("n_tasks"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY run_ms)").cast("long").alias("median_ms"),
+        F.max("run_ms").alias("max_ms"))
+    return stats.filter(F.col("n_tasks") >= min_tasks).select(
+        "app_id", "stage_id", "attempt", "n_tasks", "median_ms", "max_ms",
+        F.when(F.col("median_ms") > 0, F.col("max_ms") / F.col("median_ms")).alias("skew_ratio"))
+
+
 def task_runtime_model(raw: DataFrame) -> DataFrame:
     """Least-squares line of run time (ms) on bytes read (MiB) over successful
     tasks, from one pass of numerically stable moment aggregates."""
@@ -531,6 +546,10 @@ def eventlog_stage_critical_path(spark: SparkSession, base_dir: str) -> DataFram
     return stage_critical_path(_raw(spark, base_dir))
 
 
+def eventlog_stage_skew(spark: SparkSession, base_dir: str, min_tasks: int = 5) -> DataFrame:
+    return stage_skew(_raw(spark, base_dir), min_tasks)
+
+
 def eventlog_task_runtime_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return task_runtime_model(_raw(spark, base_dir))
 

@@ -25,6 +25,18 @@ FOLDER_SIZE_ROLLUP_SQL = (
     "FROM f GROUP BY folder, depth")
 
 
+SUCCESS_MARKER = "_SUCCESS"
+
+LANDING_BATCH_STATUS_SQL = (
+    "WITH f AS (SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, "
+    "regexp_extract(path, '[^/]*$', 0) AS name, modification_time, length FROM file_listing) "
+    "SELECT folder, count(*) FILTER (WHERE NOT (name LIKE '\\_%' ESCAPE '\\' OR name LIKE '.%'))::BIGINT AS n_files, "
+    "coalesce(sum(length) FILTER (WHERE NOT (name LIKE '\\_%' ESCAPE '\\' OR name LIKE '.%')), 0)::BIGINT AS data_bytes, "
+    "count(*) FILTER (WHERE length = 0 AND NOT (name LIKE '\\_%' ESCAPE '\\' OR name LIKE '.%'))::BIGINT AS n_empty_files, "
+    "bool_or(name = '_SUCCESS') AS has_success_marker, max(modification_time) AS last_modified "
+    "FROM f GROUP BY folder")
+
+
 # -- building blocks --------------------------------------------------------
 
 def manifest_rows(listing: DataFrame) -> DataFrame:
@@ -61,6 +73,23 @@ def folder_totals(listing: DataFrame) -> DataFrame:
                  F.sum("length").cast("long").alias("total_bytes")))
 
 
+def batch_status(listing: DataFrame) -> DataFrame:
+    """Per folder directly holding files: visible data files, their bytes and
+    how many are empty, whether the writer's ``_SUCCESS`` marker is there,
+    and the latest modification.  A batch without the marker was not
+    finished by the job that wrote it."""
+    named = listing.select(
+        F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder"),
+        base_name("path").alias("name"), "modification_time", "length")
+    visible = ~is_hidden("name")
+    return named.groupBy("folder").agg(
+        F.count_if(visible).cast("long").alias("n_files"),
+        F.coalesce(F.sum(F.when(visible, F.col("length"))), F.lit(0)).cast("long").alias("data_bytes"),
+        F.count_if(visible & (F.col("length") == 0)).cast("long").alias("n_empty_files"),
+        F.max(F.col("name") == SUCCESS_MARKER).alias("has_success_marker"),
+        F.max("modification_time").alias("last_modified"))
+
+
 # -- queries ------------------------------------------------------------------
 
 def file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,3 +102,8 @@ def latest_file_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def folder_size_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return folder_totals(read_table(spark, base_dir, TABLE))
+
+
+def landing_batch_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completeness report of every landing batch folder."""
+    return batch_status(read_table(spark, base_dir, TABLE))

@@ -336,3 +336,14 @@ def parsed(rows):
             att = g(o, "Stage Info", "Stage Attempt ID")
         out.append((app, f, n, o["Event"], o.get("Job ID"), stage, att, g(o, "Task Info", "Task ID")))
     return out
+
+
+def stage_skew(rows, min_tasks=5):
+    out = []
+    for key, runs in stage_runtimes(rows).items():
+        values = sorted(v for v in runs if v is not None)
+        if len(values) < min_tasks:
+            continue
+        median = values[math.ceil(len(values) / 2) - 1]
+        out.append((*key, len(values), median, values[-1], values[-1] / median if median > 0 else None))
+    return out

@@ -31,7 +31,7 @@ def rows_of(df):
 @pytest.mark.parametrize("name", [
     "job_summary", "stage_metrics", "app_summary", "task_failures_by_host", "stragglers",
     "executor_usage", "job_shuffle_bytes", "stage_retries", "daily_job_counts",
-    "unfinished_apps", "sql_durations", "app_config", "stage_critical_path",
+    "unfinished_apps", "sql_durations", "app_config", "stage_critical_path", "stage_skew",
 ])
 def test_matches_reference(case, name):
     _, raw, lines = case

@@ -70,3 +70,7 @@ def test_path_functions_on_odd_names(spark):
     assert [tuple(f) for f in got[0].f] == [("file:/a", 1), ("file:/a/b", 2)]
     assert got[1].n == "100%" and got[1].s == -1
     assert got[2].f == []
+
+
+def test_batch_status_matches_sql(spark, base):
+    assert_matches_sql(files.landing_batch_status(spark, base), base, files.LANDING_BATCH_STATUS_SQL)
