@@ -2,7 +2,7 @@
 
 A window ``lead(...) OVER (PARTITION BY g ORDER BY o)`` sorts each group in a
 single task, so a group holding a large share of all rows becomes one huge
-task.  ``next_in_group`` instead range-partitions on (g, o): the sampled range
+task.  When a group is that large, ``next_in_group`` range-partitions on (g, o): the sampled range
 bounds split a large group across many partitions of similar size.  Each
 task walks its sorted rows batch by batch, taking the next row's values when
 it belongs to the same group; for the last row of a partition the next row is
@@ -16,7 +16,8 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _PID = "_partition"
@@ -83,14 +84,34 @@ def _with_next(rows: pd.DataFrame, group, carry, out_names, after, drop_last: bo
 
 def next_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
                   carry: Sequence[str], prefix: str = "next_",
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None,
+                  max_window_rows: int | None = 1_000_000) -> DataFrame:
     """``df`` plus ``<prefix><c>`` for each ``carry`` column (the value in the
     group's next row in ``order``, NULL for its last row) and ``is_last``.
 
-    The range-partitioned rows are checkpointed to ``spark.checkpoint.dir`` so
-    both passes read the same partitions (and a lost executor does not force
-    the sort to be redone).  ``order`` should make rows unique within a group.
+    The largest group is measured first (one partially aggregated count).
+    When no group exceeds ``max_window_rows`` the rows go through an ordinary
+    ``lead`` window, which stays in the JVM; otherwise, or when
+    ``max_window_rows`` is None, they are range-partitioned.  The
+    range-partitioned rows are checkpointed to ``spark.checkpoint.dir`` so both
+    passes read the same partitions (and a lost executor does not force the
+    sort to be redone).  ``order`` should make rows unique within a group.
     """
+    if max_window_rows is not None:
+        largest = (df.groupBy(*group).count().agg(F.max("count").alias("m")).first()["m"]) or 0
+        if largest <= max_window_rows:
+            return _next_by_window(df, group, order, carry, prefix)
+    return _next_by_range(df, group, order, carry, prefix, num_partitions)
+
+
+def _next_by_window(df: DataFrame, group, order, carry, prefix) -> DataFrame:
+    w = Window.partitionBy(*group).orderBy(*order)
+    following = [F.lead(c).over(w).alias(prefix + c) for c in carry]
+    marker = F.lead(F.lit(1)).over(w).isNull().alias("is_last")
+    return df.select("*", *following, marker)
+
+
+def _next_by_range(df: DataFrame, group, order, carry, prefix, num_partitions) -> DataFrame:
     spark = df.sparkSession
     from batchyard.session import checkpoint_root
     checkpoint_root(spark)

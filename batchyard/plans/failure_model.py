@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions import eventlog as E
 from batchyard.plans.eventlog import _raw, ev, is_event, task_ends, valid_events
+from batchyard.session import checkpoint_root
 
 FEATURES = ["n_stages", "n_tasks_planned", "max_parents", "submit_hour",
             "first_stage_tasks", "first_stage_failed", "first_stage_failed_share"]
@@ -81,7 +82,10 @@ def failure_predictions(raw: DataFrame, reg_param: float = 0.01) -> DataFrame:
     Fitting is one Spark ML job over the training jobs; the model then
     scores every job, held-out and unlabelled ones included.
     """
-    data = job_features(raw).withColumn("holdout", is_holdout("app_id"))
+    checkpoint_root(raw.sparkSession)
+    # One row per job: checkpointed once, so the passes of fitting and
+    # scoring read this small table instead of decoding the logs again.
+    data = job_features(raw).withColumn("holdout", is_holdout("app_id")).checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     vectors = assembler.transform(data)
     train = vectors.filter(~F.col("holdout") & F.col("label").isNotNull())

@@ -155,10 +155,15 @@ def test_next_in_group_matches_a_window_with_a_hot_group(spark):
     rows = [(1 if rng.random() < 0.4 else rng.choice([None, *range(2, 40)]),
              rng.randint(0, 20), 2 ** 60 + i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g long, t long, id long")
-    got = next_in_group(df, ["g"], ["t", "id"], ["t", "id"], num_partitions=12)
+    got = next_in_group(df, ["g"], ["t", "id"], ["t", "id"], num_partitions=12, max_window_rows=None)
     w = Window.partitionBy("g").orderBy("t", "id")
     expected = df.select("*", F.lead("t").over(w).alias("next_t"), F.lead("id").over(w).alias("next_id"),
                          F.lead("id").over(w).isNull().alias("is_last"))
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    rows_expected = sorted(map(tuple, expected.collect()), key=str)
+    assert sorted(map(tuple, got.collect()), key=str) == rows_expected
     sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.2 * len(rows)
+    # below the size limit the same answer comes from a plain window
+    small = next_in_group(df, ["g"], ["t", "id"], ["t", "id"], max_window_rows=10_000)
+    assert "Window" in small._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, small.collect()), key=str) == rows_expected
