@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions import eventlog as E
-from batchyard.plans.eventlog import _raw, ev, is_event, task_ends, valid_events
+from batchyard.plans.eventlog import _raw, ev, is_event, valid_events
 from batchyard.session import checkpoint_root
 
 FEATURES = ["n_stages", "n_tasks_planned", "max_parents", "submit_hour",
@@ -26,17 +26,30 @@ FEATURES = ["n_stages", "n_tasks_planned", "max_parents", "submit_hour",
 HOLDOUT_BUCKETS = 5
 
 
-def job_features(raw: DataFrame) -> DataFrame:
+def _compact_events(raw: DataFrame) -> DataFrame:
+    """The JobStart, JobEnd and TaskEnd lines the features need, decoded once
+    into narrow typed rows (copies collapsed)."""
+    fields = ("Job ID", "Submission Time", "Job Result.Result", "Stage IDs", "Stage Infos",
+              "Stage ID", "Stage Attempt ID", "Task Info.Failed")
+    wanted = is_event(E.JOB_START) | is_event(E.JOB_END) | is_event(E.TASK_END)
+    return valid_events(raw, fields).filter(wanted).select(
+        "file_name", "line_no", "app_id", ev("Event").alias("event"),
+        ev("Job ID").alias("job_id"), ev("Submission Time").alias("submitted"),
+        ev("Job Result.Result").alias("result"), ev("Stage IDs").alias("ids"),
+        ev("Stage Infos").alias("infos"), ev("Stage ID").alias("stage_id"),
+        ev("Stage Attempt ID").alias("attempt"), ev("Task Info.Failed").alias("failed"))
+
+
+def job_features(raw: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """One row per (app_id, job_id) with a JobStart: the features and the
-    label (1 failed, 0 succeeded, NULL without an end)."""
-    events = valid_events(raw, ("Job ID", "Submission Time", "Completion Time",
-                                "Job Result.Result", "Stage IDs", "Stage Infos"))
-    starts = (events.filter(is_event(E.JOB_START))
-              .groupBy("app_id", ev("Job ID").alias("job_id"))
-              .agg(F.min_by(F.struct(ev("Submission Time").alias("submitted"),
-                                     ev("Stage Infos").alias("infos"),
-                                     ev("Stage IDs").alias("ids")),
-                            F.coalesce(ev("Submission Time"), F.lit(0))).alias("s")))
+    label (1 failed, 0 succeeded, NULL without an end).  ``events`` may be a
+    stored copy of ``_compact_events(raw)``."""
+    events = events if events is not None else _compact_events(raw)
+    event = F.col("event")
+    starts = (events.filter(event == E.JOB_START)
+              .groupBy("app_id", "job_id")
+              .agg(F.min_by(F.struct("submitted", "infos", "ids"),
+                            F.coalesce("submitted", F.lit(0))).alias("s")))
     infos = F.col("s.infos")
     jobs = starts.select(
         "app_id", "job_id",
@@ -50,15 +63,14 @@ def job_features(raw: DataFrame) -> DataFrame:
         .cast("double").alias("submit_hour"),
         F.array_min(F.coalesce(F.col("s.ids"), F.transform(infos, lambda s: s["Stage ID"])))
         .alias("first_stage"))
-    tasks = task_ends(raw, ("Task Info.Failed",), ev("Task Info.Failed").alias("failed"))
-    first_attempts = (tasks.filter(F.col("attempt") == 0)
-                      .groupBy("app_id", "stage_id").agg(
-                          F.count(F.lit(1)).cast("double").alias("first_stage_tasks"),
-                          F.count_if(F.coalesce("failed", F.lit(False))).cast("double")
-                          .alias("first_stage_failed")))
-    ends = (events.filter(is_event(E.JOB_END))
-            .groupBy("app_id", ev("Job ID").alias("job_id"))
-            .agg(F.max(ev("Job Result.Result") == "JobFailed").alias("failed")))
+    tasks = (events.filter((event == E.TASK_END) & (F.col("attempt") == 0))
+             .select("file_name", "line_no", "app_id", "stage_id", "failed").distinct())
+    first_attempts = tasks.groupBy("app_id", "stage_id").agg(
+        F.count(F.lit(1)).cast("double").alias("first_stage_tasks"),
+        F.count_if(F.coalesce("failed", F.lit(False))).cast("double").alias("first_stage_failed"))
+    ends = (events.filter(event == E.JOB_END)
+            .groupBy("app_id", "job_id")
+            .agg(F.max(F.col("result") == "JobFailed").alias("failed")))
     joined = (jobs.join(first_attempts, (jobs.app_id == first_attempts.app_id)
                         & (jobs.first_stage == first_attempts.stage_id), "left")
               .drop(first_attempts.app_id).drop("stage_id")
@@ -83,9 +95,12 @@ def failure_predictions(raw: DataFrame, reg_param: float = 0.01) -> DataFrame:
     scores every job, held-out and unlabelled ones included.
     """
     checkpoint_root(raw.sparkSession)
-    # One row per job: checkpointed once, so the passes of fitting and
-    # scoring read this small table instead of decoding the logs again.
-    data = job_features(raw).withColumn("holdout", is_holdout("app_id")).checkpoint(eager=True)
+    # The logs are decoded once into narrow rows, stored in the shared
+    # checkpoint folder; the per-job features (one row per job) are stored
+    # too, so fitting and scoring never decode the logs again.
+    events = _compact_events(raw).checkpoint(eager=True)
+    data = job_features(raw, events).withColumn("holdout", is_holdout("app_id"))\
+        .checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     vectors = assembler.transform(data)
     train = vectors.filter(~F.col("holdout") & F.col("label").isNotNull())
