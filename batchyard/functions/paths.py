@@ -38,12 +38,17 @@ def is_hidden(name: Column | str) -> Column:
     return name.startswith("_") | name.startswith(".")
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp, the
+    same in every session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _col(ts).cast("timestamp_ntz"))
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a zone-less timestamp read as
     UTC, fractions dropped (floored)."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, _col(ts).cast("timestamp_ntz"))
-    return F.floor(micros / F.lit(1_000_000)).cast("long")
+    return F.floor(epoch_micros(ts) / F.lit(1_000_000)).cast("long")
 
 
 def folder_prefixes(path: Column | str) -> Column:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.functions.paths import base_name, epoch_seconds, folder_prefixes, is_hidden
+from batchyard.functions.paths import (base_name, epoch_micros, epoch_seconds, folder_prefixes,
+                                       is_hidden)
 from batchyard.sources.tables import read_table
 
 TABLE = "file_listing"
@@ -55,8 +56,7 @@ def newest_copies(listing: DataFrame) -> DataFrame:
     partially, so a name present in every folder is not gathered in one task."""
     named = listing.withColumn("base_name", base_name("path"))
     visible = named.filter(~is_hidden("base_name"))
-    rank = F.struct(F.lit(0) - F.unix_micros(F.col("modification_time").cast("timestamp")),
-                    F.col("path"))
+    rank = F.struct(F.lit(0) - epoch_micros("modification_time"), F.col("path"))
     best = F.min_by(F.struct("path", "modification_time", "length"), rank)
     return (visible.groupBy("base_name")
             .agg(best.alias("b"), F.count(F.lit(1)).cast("long").alias("n_versions"))
