@@ -86,6 +86,7 @@ def test_clean_pipeline_on_a_wide_file(spark, tmp_path):
 
 
 def test_clean_file_round_trip_and_refusal(spark, tmp_path):
+    # made-up indicator rows: Units in several spellings, padded years, a NULL year, a copy
     rows = [("f", 1, "Units", "000s", "%"), ("f", 2, " 1901", "38,742", "n/a"),
             ("f", 3, "units", "1", "2"), ("f", 4, "Units ", "1", "2"), ("f", 5, None, "1", "2"),
             ("f", 6, "1902", None, "3"), ("f", 2, " 1901", "38,742", "n/a")]

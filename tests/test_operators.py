@@ -130,6 +130,7 @@ def test_list_files_reads_no_content(spark, tmp_path):
 
 
 def test_event_log_folder_reader(spark, tmp_path):
+    # made-up event-log files; the second ends in a deliberately cut line
     rolled = tmp_path / "logs" / "eventlog_v2_app-1"
     rolled.mkdir(parents=True)
     (rolled / "events_1_app-1").write_text('{"Event":"A"}\n{"Event":"B"}\n')

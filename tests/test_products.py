@@ -38,6 +38,7 @@ def test_daily_refresh_matches_sql_and_reruns(spark, base, tmp_path):
 
 
 def test_daily_refresh_leaves_other_days_and_empties_its_own(spark, tmp_path):
+    # made-up products changed on both sides of the 02:00 day boundaries
     schema = ("product_id bigint, sku string, name string, category string, unit_price decimal(12,2), "
               "stock_qty int, status string, created_at timestamp_ntz, updated_at timestamp_ntz, "
               "description string")
@@ -73,6 +74,7 @@ def test_incremental_export_with_stops(spark, base, tmp_path):
 
 
 def test_incremental_export_ties_on_time(spark, tmp_path):
+    # made-up products that all changed at the same instant
     schema = ("product_id bigint, sku string, name string, category string, unit_price decimal(12,2), "
               "stock_qty int, status string, created_at timestamp_ntz, updated_at timestamp_ntz, "
               "description string")

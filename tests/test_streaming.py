@@ -39,6 +39,7 @@ def test_people_stream_equals_batch_merge_across_restarts(spark, sf_dir, tmp_pat
 
 
 def test_people_stream_late_edits_never_win(spark, tmp_path):
+    # made-up people row and edits: a delete, then a late older update and an insert
     base = spark.createDataFrame([(1, "a", 1, None, None, "2024-01-01 00:00:00")],
                                  "person_id long, name string, age int, email string, city string, "
                                  "updated_at string").withColumn("updated_at", F.col("updated_at").cast("timestamp_ntz"))
