@@ -168,3 +168,16 @@ def test_next_in_group_matches_a_window_with_a_hot_group(spark):
     small = next_in_group(df, ["g"], ["t", "id"], ["t", "id"], max_window_rows=10_000)
     assert "Window" in small._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, small.collect()), key=str) == rows_expected
+
+
+def test_command_line_runs_a_table_job_and_a_target_job(spark, sf_dir, tmp_path):
+    from batchyard import cli
+    out = str(tmp_path / "counts")
+    cli.run(spark, "words_per_file", sf_dir, out)
+    assert spark.read.parquet(out).count() > 0
+    daily = str(tmp_path / "daily")
+    cli.run(spark, "daily_refresh_products", sf_dir, daily, as_of="2024-01-11 09:00:00")
+    assert [r.run_date.isoformat() for r in spark.read.parquet(daily).select("run_date").distinct().collect()] \
+        == ["2024-01-10"]
+    with pytest.raises(SystemExit):
+        cli.run(spark, "no_such_job", sf_dir, out)
