@@ -178,70 +178,69 @@ def _job_key() -> Column:
 def app_summary(raw: DataFrame) -> DataFrame:
     """Name, user, start, end, jobs, failed jobs and TaskEnd lines per application.
 
-    The counts aggregate in two levels, per (app_id, job) and then per
-    app_id, with numeric buffers only, so they run as hash aggregates with
-    partial steps and an application holding a large share of all lines is
-    never gathered in one task.  Name and user come from the few start lines
-    and are joined per application.
+    Only the TaskEnd count needs copies removed, so only the TaskEnd keys
+    are de-duplicated.  Job flags use idempotent aggregates in two levels, per
+    (app_id, job) and then per app_id, with numeric buffers and partial
+    steps, so an application holding a large share of all lines is never
+    gathered in one task.  Name and user come from the few start lines.
     """
     fields = ("Job ID", "Job Result.Result", "Timestamp", "App Name", "User")
     events = valid_events(raw, fields)
-    lines = events.select(
-        "file_name", "line_no", "app_id", ev("Event").alias("event"), _job_key().alias("job_key"),
-        ev("Job Result.Result").alias("result"), ev("Timestamp").alias("ts")).distinct()
-    event = F.col("event")
-    level1 = lines.groupBy("app_id", "job_key").agg(
+    event = ev("Event")
+    level1 = events.groupBy("app_id", _job_key().alias("job_key")).agg(
         F.max(event == E.JOB_START).alias("started"),
-        F.max((event == E.JOB_END) & (F.col("result") == "JobFailed")).alias("failed"),
-        F.count_if(event == E.TASK_END).alias("n_task_ends"),
-        F.min(F.when(event == E.APP_END, F.col("ts"))).alias("end_ms"))
+        F.max((event == E.JOB_END) & (ev("Job Result.Result") == "JobFailed")).alias("failed"),
+        F.min(F.when(event == E.APP_END, ev("Timestamp"))).alias("end_ms"))
     has_job = F.col("job_key").isNotNull()
-    counts = level1.groupBy("app_id").agg(
+    jobs = level1.groupBy("app_id").agg(
         F.min("end_ms").alias("end_ms"),
         F.count_if(has_job & F.col("started")).cast("long").alias("n_jobs"),
-        F.count_if(has_job & F.col("failed")).cast("long").alias("n_failed_jobs"),
-        F.sum("n_task_ends").cast("long").alias("n_task_ends"))
-    starts = (events.filter(is_event(E.APP_START))
+        F.count_if(has_job & F.col("failed")).cast("long").alias("n_failed_jobs"))
+    task_lines = (events.filter(event == E.TASK_END).select("file_name", "line_no", "app_id")
+                  .distinct().groupBy("app_id").agg(F.count(F.lit(1)).cast("long").alias("n_task_ends")))
+    starts = (events.filter(event == E.APP_START)
               .groupBy("app_id").agg(F.min_by(
                   F.struct(ev("App Name").alias("app_name"), ev("User").alias("app_user"),
                            ev("Timestamp").alias("ts")),
                   F.coalesce(ev("Timestamp"), F.lit(0))).alias("s")))
-    return counts.join(starts, "app_id", "left").select(
+    return (jobs.join(task_lines, "app_id", "left").join(starts, "app_id", "left").select(
         "app_id", F.col("s.app_name").alias("app_name"), F.col("s.app_user").alias("app_user"),
-        F.col("s.ts").alias("start_ms"), "end_ms", "n_jobs", "n_failed_jobs", "n_task_ends")
+        F.col("s.ts").alias("start_ms"), "end_ms", "n_jobs", "n_failed_jobs",
+        F.coalesce("n_task_ends", F.lit(0)).cast("long").alias("n_task_ends")))
 
 
 def unfinished_apps(raw: DataFrame) -> DataFrame:
     """Applications without a valid ApplicationEnd: last activity, open jobs,
-    invalid lines and whether a file is still ``.inprogress``."""
+    invalid lines and whether a file is still ``.inprogress``.
+
+    Only the invalid-line count needs copies removed; the rest are
+    idempotent aggregates over all lines, folded per (app_id, job) and then
+    per app_id.
+    """
     parsed = parse(raw, ("Job ID", "Timestamp", "Submission Time", "Completion Time",
                          "Task Info.Finish Time"))
     valid = F.col("valid")
-    activity = F.greatest(ev("Timestamp"), ev("Submission Time"), ev("Completion Time"),
-                          ev("Task Info.Finish Time"))
-    lines = parsed.select(
-        "file_name", "line_no", "app_id", "valid",
-        F.when(valid, ev("Event")).alias("event"),
-        F.when(valid, _job_key()).alias("job_key"),
-        F.when(valid, activity).alias("activity")).distinct()
-    event = F.col("event")
-    level1 = lines.groupBy("app_id", "job_key").agg(
+    event = F.when(valid, ev("Event"))
+    activity = F.when(valid, F.greatest(ev("Timestamp"), ev("Submission Time"),
+                                        ev("Completion Time"), ev("Task Info.Finish Time")))
+    level1 = parsed.groupBy("app_id", F.when(valid, _job_key()).alias("job_key")).agg(
         F.max(event == E.JOB_START).alias("started"),
         F.max(event == E.JOB_END).alias("ended"),
         F.max(event == E.APP_END).alias("app_ended"),
-        F.max("activity").alias("last_ms"),
-        F.count_if(~valid).alias("n_invalid"),
+        F.max(activity).alias("last_ms"),
         F.max(F.col("file_name").endswith(E.IN_PROGRESS)).alias("in_progress"))
     has_job = F.col("job_key").isNotNull()
-    level2 = level1.groupBy("app_id").agg(
+    apps = level1.groupBy("app_id").agg(
         F.max(F.coalesce("app_ended", F.lit(False))).alias("app_ended"),
         F.max("last_ms").alias("last_ms"),
         F.count_if(has_job & F.col("started") & ~F.coalesce("ended", F.lit(False)))
         .cast("long").alias("n_open_jobs"),
-        F.sum("n_invalid").cast("long").alias("n_invalid_lines"),
         F.max("in_progress").alias("in_progress"))
-    return level2.filter(~F.col("app_ended")).select(
-        "app_id", "last_ms", "n_open_jobs", "n_invalid_lines", "in_progress")
+    invalid = (parsed.filter(~valid).select("file_name", "line_no", "app_id").distinct()
+               .groupBy("app_id").agg(F.count(F.lit(1)).cast("long").alias("n_invalid_lines")))
+    return apps.filter(~F.col("app_ended")).join(invalid, "app_id", "left").select(
+        "app_id", "last_ms", "n_open_jobs",
+        F.coalesce("n_invalid_lines", F.lit(0)).cast("long").alias("n_invalid_lines"), "in_progress")
 
 
 def task_failures_by_host(raw: DataFrame) -> DataFrame:
