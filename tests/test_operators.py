@@ -74,6 +74,16 @@ def test_inspection(spark):
     assert inspection.preview_rows(spark.range(100), 10, ["id"]).count() == 10
 
 
+def test_single_file_plans(spark):
+    df = spark.range(0, 1000, numPartitions=8).selectExpr("id", "id * 2 AS twice")
+
+    def exchanges(frame):
+        return frame._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    assert exchanges(sinks.single_partition(df, "shuffle")) == 1
+    assert exchanges(sinks.single_partition(df, "coalesce")) == 0
+    assert sinks.single_partition(df, "coalesce").rdd.getNumPartitions() == 1
+
+
 def test_single_file_sinks(spark, tmp_path):
     df = spark.range(0, 1000, numPartitions=8)
     for mode in ("shuffle", "coalesce"):
