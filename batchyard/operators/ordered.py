@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,7 +117,12 @@ def _next_by_range(df: DataFrame, group, order, carry, prefix, num_partitions) -
     checkpoint_root(spark)
     keys = [*group, *order]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # Persisted first, so writing the checkpoint reads the sorted ranges back
+    # instead of sorting again; the checkpoint keeps their partitioning.
+    sorted_ranges = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)\
+        .persist(StorageLevel.DISK_ONLY)
+    ranged = sorted_ranges.checkpoint(eager=True)
+    sorted_ranges.unpersist()
     head_cols = [*group, *carry]
     heads = {}
     for row in ranged.mapInPandas(_first_rows(head_cols), _heads_schema(ranged, head_cols)).collect():

@@ -22,3 +22,19 @@ def spread(df: DataFrame, keys: list[str] | None = None,
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def materialize(df: DataFrame, label: str = "stored") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    return it read back.
+
+    For an intermediate that several branches of a job read: it is computed
+    once (unlike an RDD checkpoint of an unpersisted plan, which computes it
+    twice), the branches read compact columnar data, and the lineage is cut
+    so a lost executor recomputes from the stored rows.
+    """
+    from batchyard.session import scratch_path
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

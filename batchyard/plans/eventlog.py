@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from batchyard import fs, session
 from batchyard.functions import eventlog as E
 from batchyard.operators import commits
-from batchyard.operators.partitioning import spread
+from batchyard.operators.partitioning import materialize, spread
 from batchyard.sources.tables import read_table
 
 TABLE = "listener_events"
@@ -86,6 +86,16 @@ def task_ends(raw: DataFrame, fields: tuple[str, ...], *columns: Column) -> Data
         *columns).distinct()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Store an intermediate that several branches of a job read.
+
+    Decoding JSON is the dominant cost of these jobs; storing the narrow
+    decoded rows once (Parquet in the shared checkpoint folder) means no
+    branch decodes the logs again.
+    """
+    return materialize(df, "eventlog-narrow")
+
+
 # -- job and stage tables ----------------------------------------------------
 
 JOB_FIELDS = ("Job ID", "Submission Time", "Completion Time", "Job Result.Result")
@@ -124,18 +134,22 @@ def stage_metrics(raw: DataFrame) -> DataFrame:
 
 
 def stage_retries(raw: DataFrame) -> DataFrame:
-    """Stages with two or more attempts, their failed attempts and last attempt."""
+    """Stages with two or more attempts, their failed attempts and last attempt.
+
+    One pass: stage lines name the attempt inside Stage Info, task lines at
+    the top level; both become (app_id, stage_id, attempt, failed) rows, which
+    fold per attempt and then per stage with idempotent aggregates.
+    """
     events = valid_events(raw, ("Stage ID", "Stage Attempt ID", "Stage Info.Stage ID",
                                 "Stage Info.Stage Attempt ID", "Stage Info.Failure Reason"))
-    stage_lines = events.filter(is_event(E.STAGE_SUBMITTED) | is_event(E.STAGE_COMPLETED)).select(
-        "app_id", ev("Stage Info.Stage ID").alias("stage_id"),
-        ev("Stage Info.Stage Attempt ID").alias("attempt"),
+    task = is_event(E.TASK_END)
+    stage_line = is_event(E.STAGE_SUBMITTED) | is_event(E.STAGE_COMPLETED)
+    rows = events.filter(task | stage_line).select(
+        "app_id",
+        F.when(task, ev("Stage ID")).otherwise(ev("Stage Info.Stage ID")).alias("stage_id"),
+        F.when(task, ev("Stage Attempt ID")).otherwise(ev("Stage Info.Stage Attempt ID")).alias("attempt"),
         (is_event(E.STAGE_COMPLETED) & ev("Stage Info.Failure Reason").isNotNull()).alias("failed"))
-    task_lines = events.filter(is_event(E.TASK_END)).select(
-        "app_id", ev("Stage ID").alias("stage_id"), ev("Stage Attempt ID").alias("attempt"),
-        F.lit(False).alias("failed"))
-    attempts = (stage_lines.unionByName(task_lines)
-                .filter(F.col("stage_id").isNotNull() & F.col("attempt").isNotNull())
+    attempts = (rows.filter(F.col("stage_id").isNotNull() & F.col("attempt").isNotNull())
                 .groupBy("app_id", "stage_id", "attempt").agg(F.max("failed").alias("failed")))
     return (attempts.groupBy("app_id", "stage_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_attempts"),
@@ -147,19 +161,26 @@ def stage_retries(raw: DataFrame) -> DataFrame:
 def job_shuffle_bytes(raw: DataFrame) -> DataFrame:
     """Input and shuffle-write bytes of the stages each job lists.
 
+    The JobStart and TaskEnd lines are decoded once into stored narrow rows.
     Task metrics are summed per stage first, so the join is between job-stage
     pairs and per-stage totals, never task rows.
     """
-    events = valid_events(raw, ("Job ID", "Stage IDs"))
-    job_stages = (events.filter(is_event(E.JOB_START))
-                  .select("app_id", ev("Job ID").alias("job_id"),
-                          F.explode_outer(ev("Stage IDs")).alias("stage_id"))
+    fields = ("Job ID", "Stage IDs", "Stage ID", "Task Metrics.Input Metrics.Bytes Read",
+              "Task Metrics.Shuffle Write Metrics.Shuffle Bytes Written")
+    narrow = stored(valid_events(raw, fields)
+                    .filter(is_event(E.JOB_START) | is_event(E.TASK_END))
+                    .select("file_name", "line_no", "app_id", ev("Event").alias("event"),
+                            ev("Job ID").alias("job_id"), ev("Stage IDs").alias("stage_ids"),
+                            ev("Stage ID").alias("stage_id"),
+                            ev("Task Metrics.Input Metrics.Bytes Read").alias("read"),
+                            ev("Task Metrics.Shuffle Write Metrics.Shuffle Bytes Written")
+                            .alias("written"))
+                    .distinct())
+    event = F.col("event")
+    job_stages = (narrow.filter(event == E.JOB_START)
+                  .select("app_id", "job_id", F.explode_outer("stage_ids").alias("stage_id"))
                   .distinct())
-    tasks = task_ends(raw, ("Task Metrics.Input Metrics.Bytes Read",
-                            "Task Metrics.Shuffle Write Metrics.Shuffle Bytes Written"),
-                      ev("Task Metrics.Input Metrics.Bytes Read").alias("read"),
-                      ev("Task Metrics.Shuffle Write Metrics.Shuffle Bytes Written").alias("written"))
-    per_stage = tasks.groupBy("app_id", "stage_id").agg(
+    per_stage = narrow.filter(event == E.TASK_END).groupBy("app_id", "stage_id").agg(
         F.sum(F.coalesce("read", F.lit(0))).alias("read"),
         F.sum(F.coalesce("written", F.lit(0))).alias("written"))
     joined = job_stages.join(per_stage, ["app_id", "stage_id"], "left")
@@ -178,35 +199,71 @@ def _job_key() -> Column:
 def app_summary(raw: DataFrame) -> DataFrame:
     """Name, user, start, end, jobs, failed jobs and TaskEnd lines per application.
 
-    Only the TaskEnd count needs copies removed, so only the TaskEnd keys
-    are de-duplicated.  Job flags use idempotent aggregates in two levels, per
-    (app_id, job) and then per app_id, with numeric buffers and partial
-    steps, so an application holding a large share of all lines is never
-    gathered in one task.  Name and user come from the few start lines.
+    The lines are decoded once into stored narrow rows with copies removed.
+    Counts then fold in two levels, per (app_id, job) and per app_id, with
+    numeric buffers and partial steps, so an application holding a large
+    share of all lines is never gathered in one task.  Name and user come
+    from the few start lines.
     """
     fields = ("Job ID", "Job Result.Result", "Timestamp", "App Name", "User")
-    events = valid_events(raw, fields)
-    event = ev("Event")
-    level1 = events.groupBy("app_id", _job_key().alias("job_key")).agg(
+    narrow = stored(valid_events(raw, fields).select(
+        "file_name", "line_no", "app_id", ev("Event").alias("event"), _job_key().alias("job_key"),
+        (ev("Job Result.Result") == "JobFailed").alias("job_failed"), ev("Timestamp").alias("ts"),
+        ev("App Name").alias("app_name"), ev("User").alias("app_user")).distinct())
+    event = F.col("event")
+    level1 = narrow.groupBy("app_id", "job_key").agg(
         F.max(event == E.JOB_START).alias("started"),
-        F.max((event == E.JOB_END) & (ev("Job Result.Result") == "JobFailed")).alias("failed"),
-        F.min(F.when(event == E.APP_END, ev("Timestamp"))).alias("end_ms"))
+        F.max((event == E.JOB_END) & F.col("job_failed")).alias("failed"),
+        F.count_if(event == E.TASK_END).alias("n_task_ends"),
+        F.min(F.when(event == E.APP_END, F.col("ts"))).alias("end_ms"))
     has_job = F.col("job_key").isNotNull()
-    jobs = level1.groupBy("app_id").agg(
+    apps = level1.groupBy("app_id").agg(
         F.min("end_ms").alias("end_ms"),
         F.count_if(has_job & F.col("started")).cast("long").alias("n_jobs"),
-        F.count_if(has_job & F.col("failed")).cast("long").alias("n_failed_jobs"))
-    task_lines = (events.filter(event == E.TASK_END).select("file_name", "line_no", "app_id")
-                  .distinct().groupBy("app_id").agg(F.count(F.lit(1)).cast("long").alias("n_task_ends")))
-    starts = (events.filter(event == E.APP_START)
-              .groupBy("app_id").agg(F.min_by(
-                  F.struct(ev("App Name").alias("app_name"), ev("User").alias("app_user"),
-                           ev("Timestamp").alias("ts")),
-                  F.coalesce(ev("Timestamp"), F.lit(0))).alias("s")))
-    return (jobs.join(task_lines, "app_id", "left").join(starts, "app_id", "left").select(
+        F.count_if(has_job & F.col("failed")).cast("long").alias("n_failed_jobs"),
+        F.sum("n_task_ends").cast("long").alias("n_task_ends"))
+    starts = (narrow.filter(event == E.APP_START)
+              .groupBy("app_id").agg(F.min_by(F.struct("app_name", "app_user", "ts"),
+                                              F.coalesce("ts", F.lit(0))).alias("s")))
+    return apps.join(starts, "app_id", "left").select(
         "app_id", F.col("s.app_name").alias("app_name"), F.col("s.app_user").alias("app_user"),
-        F.col("s.ts").alias("start_ms"), "end_ms", "n_jobs", "n_failed_jobs",
-        F.coalesce("n_task_ends", F.lit(0)).cast("long").alias("n_task_ends")))
+        F.col("s.ts").alias("start_ms"), "end_ms", "n_jobs", "n_failed_jobs", "n_task_ends")
+
+
+def unfinished_apps(raw: DataFrame) -> DataFrame:
+    """Applications without a valid ApplicationEnd: last activity, open jobs,
+    invalid lines and whether a file is still ``.inprogress``.
+
+    Every line, valid or not, is decoded once into stored narrow rows with
+    copies removed; the rest folds per (app_id, job) and then per app_id.
+    """
+    parsed = parse(raw, ("Job ID", "Timestamp", "Submission Time", "Completion Time",
+                         "Task Info.Finish Time"))
+    valid = F.col("valid")
+    narrow = stored(parsed.select(
+        "file_name", "line_no", "app_id", "valid",
+        F.when(valid, ev("Event")).alias("event"),
+        F.when(valid, _job_key()).alias("job_key"),
+        F.when(valid, F.greatest(ev("Timestamp"), ev("Submission Time"), ev("Completion Time"),
+                                 ev("Task Info.Finish Time"))).alias("activity")).distinct())
+    event = F.col("event")
+    level1 = narrow.groupBy("app_id", "job_key").agg(
+        F.max(event == E.JOB_START).alias("started"),
+        F.max(event == E.JOB_END).alias("ended"),
+        F.max(event == E.APP_END).alias("app_ended"),
+        F.max("activity").alias("last_ms"),
+        F.count_if(~valid).alias("n_invalid"),
+        F.max(F.col("file_name").endswith(E.IN_PROGRESS)).alias("in_progress"))
+    has_job = F.col("job_key").isNotNull()
+    apps = level1.groupBy("app_id").agg(
+        F.max(F.coalesce("app_ended", F.lit(False))).alias("app_ended"),
+        F.max("last_ms").alias("last_ms"),
+        F.count_if(has_job & F.col("started") & ~F.coalesce("ended", F.lit(False)))
+        .cast("long").alias("n_open_jobs"),
+        F.sum("n_invalid").cast("long").alias("n_invalid_lines"),
+        F.max("in_progress").alias("in_progress"))
+    return apps.filter(~F.col("app_ended")).select(
+        "app_id", "last_ms", "n_open_jobs", "n_invalid_lines", "in_progress")
 
 
 def unfinished_apps(raw: DataFrame) -> DataFrame:
@@ -356,7 +413,8 @@ def stragglers(raw: DataFrame, factor: float = 3.0, min_tasks: int = 5) -> DataF
     execution broadcasts them when small, or splits skewed partitions).
     """
     keys = ["app_id", "stage_id", "attempt"]
-    tasks = _successful_tasks(raw).filter(F.col("run_ms").isNotNull())
+    tasks = stored(_successful_tasks(raw).filter(F.col("run_ms").isNotNull())
+                   .select(*keys, "task_id", "run_ms"))
     medians = tasks.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY run_ms)").cast("long").alias("median_ms"))
@@ -459,9 +517,11 @@ def stage_critical_path(raw: DataFrame) -> DataFrame:
     of each stage's highest attempt (0 without one).  The graph walk is a
     vectorized pandas UDF over whole graphs, as chains may be arbitrarily long.
     """
-    events = valid_events(raw, ("Job ID", "Stage Infos", "Stage Info.Stage ID",
-                                "Stage Info.Stage Attempt ID", "Stage Info.Submission Time",
-                                "Stage Info.Completion Time"))
+    events = stored(valid_events(raw, (
+        "Job ID", "Stage Infos", "Stage Info.Stage ID", "Stage Info.Stage Attempt ID",
+        "Stage Info.Submission Time", "Stage Info.Completion Time"))
+        .filter(is_event(E.JOB_START) | is_event(E.STAGE_COMPLETED))
+        .select("app_id", "ev"))
     graph = (events.filter(is_event(E.JOB_START))
              .select("app_id", ev("Job ID").alias("job_id"),
                      F.explode_outer(ev("Stage Infos")).alias("s"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions import eventlog as E
 from batchyard.plans.eventlog import _raw, ev, is_event, valid_events
-from batchyard.session import checkpoint_root
+from batchyard.operators.partitioning import materialize
 
 FEATURES = ["n_stages", "n_tasks_planned", "max_parents", "submit_hour",
             "first_stage_tasks", "first_stage_failed", "first_stage_failed_share"]
@@ -94,13 +94,12 @@ def failure_predictions(raw: DataFrame, reg_param: float = 0.01) -> DataFrame:
     Fitting is one Spark ML job over the training jobs; the model then
     scores every job, held-out and unlabelled ones included.
     """
-    checkpoint_root(raw.sparkSession)
     # The logs are decoded once into narrow rows, stored in the shared
     # checkpoint folder; the per-job features (one row per job) are stored
     # too, so fitting and scoring never decode the logs again.
-    events = _compact_events(raw).checkpoint(eager=True)
-    data = job_features(raw, events).withColumn("holdout", is_holdout("app_id"))\
-        .checkpoint(eager=True)
+    events = materialize(_compact_events(raw), "failure-model-events")
+    data = materialize(job_features(raw, events).withColumn("holdout", is_holdout("app_id")),
+                       "failure-model-features")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     vectors = assembler.transform(data)
     train = vectors.filter(~F.col("holdout") & F.col("label").isNotNull())
