@@ -6,7 +6,7 @@ import pytest
 
 from batchyard.plans import eventlog
 from batchyard.sources.tables import read_table
-from tests import eventlog_reference as ref
+from tests import eventlog_bruteforce as ref
 from tests.conftest import data_root, normalize
 
 
@@ -33,7 +33,7 @@ def rows_of(df):
     "executor_usage", "job_shuffle_bytes", "stage_retries", "daily_job_counts",
     "unfinished_apps", "sql_durations", "app_config", "stage_critical_path", "stage_skew",
 ])
-def test_matches_reference(case, name):
+def test_matches_brute_force(case, name):
     _, raw, lines = case
     spark_fn = getattr(eventlog, name)
     ref_fn = getattr(ref, "critical_path" if name == "stage_critical_path" else name)

@@ -4,7 +4,7 @@ import pytest
 
 from batchyard.plans import eventlog, failure_model
 from batchyard.sources.tables import read_table
-from tests import eventlog_reference as ref
+from tests import eventlog_bruteforce as ref
 from tests.conftest import data_root
 
 
