@@ -103,6 +103,13 @@ def failure_predictions(raw: DataFrame, reg_param: float = 0.01) -> DataFrame:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     vectors = assembler.transform(data)
     train = vectors.filter(~F.col("holdout") & F.col("label").isNotNull())
+    classes = [r["label"] for r in train.select("label").distinct().collect()]
+    if len(classes) < 2:
+        # Nothing to learn from: no ended jobs, or every training job ended alike.
+        rate = float(classes[0]) if classes else None
+        return data.select("app_id", "job_id", "holdout", "label",
+                           F.lit(rate).cast("double").alias("p_fail"),
+                           F.lit(None if rate is None else int(rate)).cast("int").alias("predicted"))
     scaler = StandardScaler(inputCol="raw_features", outputCol="features").fit(train)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                                maxIter=100, family="binomial").fit(

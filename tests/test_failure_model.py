@@ -47,3 +47,15 @@ def test_features_read_the_first_stage(spark):
     assert got[1].first_stage_tasks == 2 and got[1].first_stage_failed == 1
     assert got[1].label == 1
     assert got[2].n_stages == 0 and got[2].label is None
+
+
+def test_no_ended_jobs_gives_no_model(spark):
+    # made-up lines: one job that never ends, one cut line
+    lines = ['{"Event":"SparkListenerJobStart","Job ID":1,"Submission Time":0,"Stage IDs":[],"Stage Infos":[]}',
+             '{"Event":"SparkListenerJobEnd","Job ID":']
+    raw = spark.createDataFrame([("app-1", i + 1, line) for i, line in enumerate(lines)],
+                                "file_name string, line_no long, line string")
+    rows = failure_model.failure_predictions(raw).collect()
+    assert [(r.job_id, r.label, r.p_fail) for r in rows] == [(1, None, None)]
+    empty = raw.limit(0)
+    assert failure_model.failure_predictions(empty).count() == 0
