@@ -9,7 +9,9 @@ declared schema; only lines that are JSON objects with an ``Event`` count.
 
 Copies of a line only matter to counts and sums; jobs that use idempotent
 aggregates (min, max, max_by, any) skip the de-duplication shuffle.  Counting
-jobs project the few columns they need first and de-duplicate those.
+jobs project the few columns they need first and de-duplicate those.  Jobs
+that read the decoded lines in several branches store the narrow decoded
+rows once (``stored``), so no branch decodes the logs again.
 """
 
 from __future__ import annotations
@@ -54,26 +56,47 @@ PARSED_FIELDS = ("Job ID", "Stage ID", "Stage Attempt ID", "Stage Info.Stage ID"
                  "Stage Info.Stage Attempt ID", "Task Info.Task ID")
 
 
-def parsed_rows(raw: DataFrame) -> DataFrame:
-    """Typed rows of the valid lines, one per (file_name, line_no).
+PARSED_COLUMNS = ["app_id", "file_name", "line_no", "event", "job_id", "stage_id",
+                  "stage_attempt", "task_id"]
+
+
+def classify_lines(raw: DataFrame) -> DataFrame:
+    """Every distinct line once: ``valid``, the typed columns of a valid line,
+    and ``bad_line``, the raw text kept only for lines that are not valid.
 
     Copies of a line give identical rows, so ``distinct`` (a hash aggregate
     with a partial step and no value buffers) removes them.
     """
-    rows = valid_events(raw, PARSED_FIELDS).select(
-        "app_id", "file_name", "line_no",
+    valid = F.col("valid")
+    return parse(raw, PARSED_FIELDS).select(
+        "app_id", "file_name", "line_no", "valid",
         ev("Event").alias("event"),
         ev("Job ID").alias("job_id"),
         F.coalesce(ev("Stage ID"), ev("Stage Info.Stage ID")).alias("stage_id"),
         F.coalesce(ev("Stage Attempt ID"), ev("Stage Info.Stage Attempt ID")).alias("stage_attempt"),
-        ev("Task Info.Task ID").alias("task_id"))
-    return rows.distinct()
+        ev("Task Info.Task ID").alias("task_id"),
+        F.when(~valid, F.col("line")).alias("bad_line")).distinct()
+
+
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """The typed rows of classified valid lines."""
+    return lines.filter(F.col("valid")).select(*PARSED_COLUMNS)
+
+
+def quarantine_rows(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) of classified invalid lines."""
+    return lines.filter(~F.col("valid")).select(
+        "file_name", "line_no", F.col("bad_line").alias("line"))
+
+
+def parsed_rows(raw: DataFrame) -> DataFrame:
+    """Typed rows of the valid lines, one per (file_name, line_no)."""
+    return typed_rows(classify_lines(raw))
 
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:
     """(file_name, line_no, line) of lines that are not valid events."""
-    return parse(raw).filter(~F.col("valid")).select("file_name", "line_no", "line")\
-        .dropDuplicates(LINE_KEY)
+    return quarantine_rows(classify_lines(raw))
 
 
 def task_ends(raw: DataFrame, fields: tuple[str, ...], *columns: Column) -> DataFrame:
@@ -552,11 +575,12 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def eventlog_parse(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Write typed rows to ``<target>/events`` and invalid lines to
-    ``<target>/quarantine``; return the typed rows read back."""
+    ``<target>/quarantine``; return the typed rows read back.  Lines are
+    decoded once; both outputs come from the stored classification."""
     target = target or session.scratch_path(spark, "eventlog-parsed")
-    raw = _raw(spark, base_dir)
-    parsed_rows(raw).write.mode("overwrite").parquet(f"{target}/events")
-    quarantined_lines(raw).write.mode("overwrite").parquet(f"{target}/quarantine")
+    lines = stored(classify_lines(_raw(spark, base_dir)))
+    typed_rows(lines).write.mode("overwrite").parquet(f"{target}/events")
+    quarantine_rows(lines).write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/events")
 
 
@@ -646,13 +670,16 @@ def ingest_new_lines_once(spark: SparkSession, raw: DataFrame, root: str) -> int
                  .drop("mark"))
     version = (done[-1] if done else 0) + 1
     path = commits.version_path(root, version)
-    progress = fresh.groupBy("file_name").agg(F.max("line_no").alias("line_no"))
+    # The new lines are decoded once; progress, typed rows and quarantine all
+    # come from the stored classification.
+    lines = materialize(classify_lines(fresh), "eventlog-ingest-run")
+    progress = lines.groupBy("file_name").agg(F.max("line_no").alias("line_no"))
     progress.write.mode("overwrite").parquet(f"{path}/progress")
     if spark.read.parquet(f"{path}/progress").isEmpty():
         fs.delete(spark, path)
         return None
-    parsed_rows(fresh).write.mode("overwrite").parquet(f"{path}/events")
-    quarantined_lines(fresh).write.mode("overwrite").parquet(f"{path}/quarantine")
+    typed_rows(lines).write.mode("overwrite").parquet(f"{path}/events")
+    quarantine_rows(lines).write.mode("overwrite").parquet(f"{path}/quarantine")
     commits.commit(spark, root, version, {"run": version})
     return version
 
