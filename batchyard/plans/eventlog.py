@@ -58,6 +58,9 @@ PARSED_FIELDS = ("Job ID", "Stage ID", "Stage Attempt ID", "Stage Info.Stage ID"
 
 PARSED_COLUMNS = ["app_id", "file_name", "line_no", "event", "job_id", "stage_id",
                   "stage_attempt", "task_id"]
+CLASSIFIED_SCHEMA = ("app_id string, file_name string, line_no bigint, event string, "
+                     "job_id bigint, stage_id bigint, stage_attempt bigint, task_id bigint, "
+                     "bad_line string")
 
 
 def classify_lines(raw: DataFrame) -> DataFrame:
@@ -89,6 +92,25 @@ def quarantine_rows(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", F.col("bad_line").alias("line"))
 
 
+def write_classified(lines: DataFrame, path: str) -> None:
+    """Write classified lines in one pass as two folders: ``kind=events``
+    (typed rows) and ``kind=quarantine`` (invalid lines with their text)."""
+    kind = F.when(F.col("valid"), F.lit("events")).otherwise(F.lit("quarantine"))
+    lines.withColumn("kind", kind).drop("valid")\
+        .write.mode("overwrite").partitionBy("kind").parquet(path)
+
+
+def read_classified(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The typed rows (``kind='events'``) or the quarantined lines
+    (``kind='quarantine'``) of a folder written by ``write_classified``."""
+    folder = f"{path}/kind={kind}"
+    columns = PARSED_COLUMNS if kind == "events" else ["file_name", "line_no", "bad_line"]
+    if not fs.exists(spark, folder):
+        return spark.createDataFrame([], CLASSIFIED_SCHEMA).select(*columns)
+    rows = spark.read.schema(CLASSIFIED_SCHEMA).parquet(folder).select(*columns)
+    return rows if kind == "events" else rows.withColumnRenamed("bad_line", "line")
+
+
 def parsed_rows(raw: DataFrame) -> DataFrame:
     """Typed rows of the valid lines, one per (file_name, line_no)."""
     return typed_rows(classify_lines(raw))
@@ -574,14 +596,12 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def eventlog_parse(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Write typed rows to ``<target>/events`` and invalid lines to
-    ``<target>/quarantine``; return the typed rows read back.  Lines are
-    decoded once; both outputs come from the stored classification."""
+    """Decode every line once and write, in one pass, typed rows to
+    ``<target>/kind=events`` and invalid lines to ``<target>/kind=quarantine``;
+    return the typed rows read back."""
     target = target or session.scratch_path(spark, "eventlog-parsed")
-    lines = stored(classify_lines(_raw(spark, base_dir)))
-    typed_rows(lines).write.mode("overwrite").parquet(f"{target}/events")
-    quarantine_rows(lines).write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/events")
+    write_classified(classify_lines(_raw(spark, base_dir)), target)
+    return read_classified(spark, target, "events")
 
 
 def eventlog_job_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -670,25 +690,30 @@ def ingest_new_lines_once(spark: SparkSession, raw: DataFrame, root: str) -> int
                  .drop("mark"))
     version = (done[-1] if done else 0) + 1
     path = commits.version_path(root, version)
-    # The new lines are decoded once; progress, typed rows and quarantine all
-    # come from the stored classification.
-    lines = materialize(classify_lines(fresh), "eventlog-ingest-run")
-    progress = lines.groupBy("file_name").agg(F.max("line_no").alias("line_no"))
+    # The new lines are decoded once and written in one pass (typed rows and
+    # quarantine); the run's progress marks are read off the written rows.
+    write_classified(classify_lines(fresh), f"{path}/lines")
+    written = read_classified(spark, f"{path}/lines", "events").select("file_name", "line_no")\
+        .unionByName(read_classified(spark, f"{path}/lines", "quarantine").select("file_name", "line_no"))
+    progress = written.groupBy("file_name").agg(F.max("line_no").alias("line_no"))
     progress.write.mode("overwrite").parquet(f"{path}/progress")
     if spark.read.parquet(f"{path}/progress").isEmpty():
         fs.delete(spark, path)
         return None
-    typed_rows(lines).write.mode("overwrite").parquet(f"{path}/events")
-    quarantine_rows(lines).write.mode("overwrite").parquet(f"{path}/quarantine")
     commits.commit(spark, root, version, {"run": version})
     return version
 
 
 def ingested_events(spark: SparkSession, root: str) -> DataFrame | None:
+    """The typed rows of every committed run, read as one table."""
     runs = commits.committed(spark, root)
     if not runs:
         return None
-    return spark.read.parquet(*[f"{commits.version_path(root, v)}/events" for v in runs])
+    folders = [f"{commits.version_path(root, v)}/lines/kind=events" for v in runs]
+    folders = [f for f in folders if fs.exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], CLASSIFIED_SCHEMA).select(*PARSED_COLUMNS)
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(*folders).select(*PARSED_COLUMNS)
 
 
 def eventlog_incremental_ingest(spark: SparkSession, base_dir: str,
