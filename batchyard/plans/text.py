@@ -10,11 +10,13 @@ line reader gives it; repeated rows are separate rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchyard.functions.text import token_count, tokens, words
-from batchyard.operators import aggregates, sketches
+from batchyard.operators import aggregates
 from batchyard.sources.tables import read_table
 
 TABLE = "text_lines"
@@ -111,11 +113,20 @@ def estimate_distinct_words(lines: DataFrame, rsd: float = 0.01,
 
 
 def estimate_top_words(lines: DataFrame, k: int = 100, eps: float = 0.0005) -> DataFrame:
-    """Up to k (word, n_est) pairs from mergeable Misra-Gries summaries: each
-    estimate is at most eps*N below the exact count and never above it."""
-    est = sketches.heavy_hitters(word_rows(lines), "word", eps)\
-        .withColumnRenamed("item", "word")
-    return est.orderBy(F.desc("n_est"), F.asc("word")).limit(k)
+    """Up to k (word, n_est) pairs whose estimates are within eps*N of the
+    exact counts.
+
+    Spark's ``approx_top_k`` keeps a frequent-items sketch per task and merges
+    the sketches, so only bounded summaries are shuffled and a very frequent
+    word costs no more than a rare one.  The sketch tracks 8/eps items, which
+    keeps its error bound (a few times N over the number of tracked items)
+    below eps*N; it reports only words it has seen.
+    """
+    tracked = max(k, math.ceil(8.0 / eps))
+    top = word_rows(lines).agg(
+        F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("n_est"))
 
 
 # -- queries ------------------------------------------------------------------

@@ -112,3 +112,24 @@ def test_approx_top_words_bounds(spark, sf_dir, eps):
     for word, n in exact.items():
         if n > kth + 2 * eps * total:
             assert word in got
+
+
+def test_approx_top_words_on_a_long_tail(spark):
+    import random
+    from collections import Counter
+    # made-up words: a Zipf-like head and a long tail of words seen once
+    rng = random.Random(3)
+    lines = []
+    for _ in range(20000):
+        head = [f"w{int(1 / (rng.random() + 1e-9)) % 3000}" for _ in range(5)]
+        tail = [f"s{rng.randint(0, 10 ** 7)}" for _ in range(5)]
+        lines.append(" ".join(head + tail))
+    exact = Counter(w for line in lines for w in line.split(" "))
+    total = sum(exact.values())
+    df = spark.createDataFrame([(line,) for line in lines], "line string").repartition(8)
+    for eps, k in ((0.002, 30), (0.0005, 100)):
+        got = {r.word: r.n_est for r in text.estimate_top_words(df, k=k, eps=eps).collect()}
+        assert len(got) <= k
+        assert all(abs(n - exact[w]) <= eps * total for w, n in got.items())
+        kth = sorted(exact.values(), reverse=True)[k - 1]
+        assert all(w in got for w, n in exact.items() if n > kth + 2 * eps * total)
