@@ -13,7 +13,8 @@ Subpackages:
 * ``functions`` -- column expressions: tokenizing, path decoding, number
   parsing, event-log parsing.
 * ``operators`` -- table operators: projections, filters, CRUD steps, joins,
-  aggregates, inspection, sinks, commit markers and sketches.
+  aggregates, inspection, sinks, commit markers, a skew-safe next-row
+  operator and partition helpers.
 * ``plans``     -- the batch jobs built from the above.
 * ``streaming`` -- Structured Streaming versions of the jobs that keep a table
   current.
