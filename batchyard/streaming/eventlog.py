@@ -1,8 +1,8 @@
 """Job and stage tables kept current while event-log lines arrive.
 
 Input files hold (file_name, line_no, line) rows.  Per-key aggregates live in
-the stream's state store, and every batch upserts the keys it changed into a
-versioned output table.
+the stream's state store; every batch appends the rows of the keys it changed
+to the target's change log, and the table is the newest row per key.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions import eventlog as E
 from batchyard.plans.eventlog import JOB_FIELDS, LINE_KEY, ev, is_event, valid_events
-from batchyard.streaming.tables import commit_batch, read_table, upsert
+from batchyard.streaming.tables import BATCH_COL, append_changes, current_rows
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -24,8 +24,9 @@ def _lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int) ->
 
 def _run(spark: SparkSession, updates: DataFrame, keys: list[str], target: str,
          checkpoint: str) -> None:
+    """Append each batch's changed rows to the target's change log."""
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        commit_batch(spark, target, epoch_id, lambda current: upsert(current, batch, keys))
+        append_changes(spark, target, epoch_id, batch)
 
     query = (updates.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
@@ -48,11 +49,23 @@ def run_job_summary(spark: SparkSession, source_dir: str, target: str, checkpoin
         F.min(F.when(end, ev("Completion Time"))).alias("completed"),
         F.min_by(F.when(end, ev("Job Result.Result")),
                  F.when(end, F.coalesce(ev("Completion Time"), F.lit(0)))).alias("result"))
-    _run(spark, jobs, ["app_id", "job_id"], target, checkpoint)
+    _run(spark, jobs, JOB_KEYS, target, checkpoint)
+
+
+JOB_KEYS = ["app_id", "job_id"]
+STAGE_KEYS = ["app_id", "stage_id", "attempt"]
+
+
+JOB_SUMMARY_SCHEMA = "app_id string, job_id bigint, duration_ms bigint, result string"
+STAGE_METRICS_SCHEMA = ("app_id string, stage_id bigint, attempt bigint, n_tasks bigint, "
+                        "n_failed bigint, run_ms bigint")
 
 
 def job_summary_table(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, target).filter("has_start").select(
+    rows = current_rows(spark, target, JOB_KEYS)
+    if rows is None:
+        return spark.createDataFrame([], JOB_SUMMARY_SCHEMA)
+    return rows.filter("has_start").select(
         "app_id", "job_id", (F.col("completed") - F.col("submitted")).alias("duration_ms"), "result")
 
 
@@ -72,8 +85,11 @@ def run_stage_metrics(spark: SparkSession, source_dir: str, target: str, checkpo
         F.count(F.lit(1)).cast("long").alias("n_tasks"),
         F.count_if(F.coalesce(F.col("failed"), F.lit(False))).cast("long").alias("n_failed"),
         F.coalesce(F.sum("run"), F.lit(0)).cast("long").alias("run_ms"))
-    _run(spark, stages, ["app_id", "stage_id", "attempt"], target, checkpoint)
+    _run(spark, stages, STAGE_KEYS, target, checkpoint)
 
 
 def stage_metrics_table(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, target)
+    rows = current_rows(spark, target, STAGE_KEYS)
+    if rows is None:
+        return spark.createDataFrame([], STAGE_METRICS_SCHEMA)
+    return rows.drop(BATCH_COL)

@@ -98,3 +98,16 @@ def test_manifest_stream_with_restart(spark, sf_dir, tmp_path):
     stream_files.run_manifest(spark, folder, target, ckpt, 1)
     got = [tuple(r) for r in stream_files.manifest_table(spark, target).collect()]
     assert normalize(got) == normalize([tuple(r) for r in files.file_manifest(spark, sf_dir).collect()])
+
+
+def test_change_log_compaction_keeps_the_newest_rows(spark, tmp_path):
+    from batchyard.streaming import tables
+    root = str(tmp_path / "log")
+    rows = lambda data: spark.createDataFrame(data, "k long, v string")
+    assert tables.append_changes(spark, root, 0, rows([(1, "a"), (2, "b")]))
+    assert tables.append_changes(spark, root, 1, rows([(1, "c")]))
+    assert not tables.append_changes(spark, root, 1, rows([(1, "replayed")]))
+    assert tables.compact_changes(spark, root, ["k"]) == 1
+    assert tables.append_changes(spark, root, 2, rows([(2, "d"), (3, "e")]))
+    got = sorted((r.k, r.v) for r in tables.current_rows(spark, root, ["k"]).collect())
+    assert got == [(1, "c"), (2, "d"), (3, "e")]
