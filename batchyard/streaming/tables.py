@@ -1,4 +1,4 @@
-"""Keyed upserts of micro-batch results into versioned tables."""
+"""Committing micro-batch results: whole versions, or per-batch change logs."""
 
 from __future__ import annotations
 
@@ -34,13 +34,6 @@ def commit_batch(spark: SparkSession, root: str, epoch_id: int,
     return True
 
 
-def upsert(current: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``current`` whose keys are not updated, plus ``updates``."""
-    if current is None:
-        return updates
-    return current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-
-
 def read_table(spark: SparkSession, root: str) -> DataFrame | None:
     return commits.read_latest(spark, root)
 

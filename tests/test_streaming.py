@@ -1,3 +1,4 @@
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -30,7 +31,8 @@ def test_people_stream_equals_batch_merge_across_restarts(spark, sf_dir, tmp_pat
     edits_only = spark.read.parquet(incoming).drop("k")
     folder = str(tmp_path / "edits_clean")
     edits_only.write.parquet(folder + "/seed")
-    stream_people.run_people_upsert(spark, base, folder, target, ckpt, max_files_per_trigger=3)
+    stream_people.run_people_upsert(spark, base, folder, target, ckpt, max_files_per_trigger=3,
+                                    compact_every=2)
     # more files arrive, including redelivered ones; the job restarts
     edits_only.limit(50).write.mode("append").parquet(folder + "/more")
     stream_people.run_people_upsert(spark, base, folder, target, ckpt)
@@ -38,7 +40,8 @@ def test_people_stream_equals_batch_merge_across_restarts(spark, sf_dir, tmp_pat
     assert_matches_sql(got, sf_dir, people.UPSERT_PEOPLE_EDITS_SQL)
 
 
-def test_people_stream_late_edits_never_win(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 10])
+def test_people_stream_late_edits_never_win(spark, tmp_path, compact_every):
     # made-up people row and edits: a delete, then a late older update and an insert
     base = spark.createDataFrame([(1, "a", 1, None, None, "2024-01-01 00:00:00")],
                                  "person_id long, name string, age int, email string, city string, "
@@ -50,11 +53,11 @@ def test_people_stream_late_edits_never_win(spark, tmp_path):
     folder, target, ckpt = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c")
     mk([(2, 1, "delete", None, None, None, None, "2024-01-03 00:00:00", "2024-01-03 00:00:00")])\
         .write.parquet(folder + "/1")
-    stream_people.run_people_upsert(spark, base, folder, target, ckpt)
+    stream_people.run_people_upsert(spark, base, folder, target, ckpt, compact_every=compact_every)
     mk([(1, 1, "update", "old", 9, None, None, "2024-01-02 00:00:00", "2024-01-09 00:00:00"),
         (3, 2, "insert", "new", 5, None, None, "2024-01-02 00:00:00", "2024-01-09 00:00:00")])\
         .write.parquet(folder + "/2")
-    stream_people.run_people_upsert(spark, base, folder, target, ckpt)
+    stream_people.run_people_upsert(spark, base, folder, target, ckpt, compact_every=compact_every)
     got = [tuple(r)[:3] for r in stream_people.current_people(spark, target).collect()]
     assert got == [(2, "new", 5)]
 
