@@ -96,20 +96,17 @@ def count_per_file(lines: DataFrame) -> DataFrame:
         F.sum(token_count("line")).cast("long").alias("n_words"))
 
 
-def estimate_distinct_words(lines: DataFrame, rsd: float = 0.01,
-                            exact_up_to: int = 1000) -> DataFrame:
-    """One row, n_distinct.
+def estimate_distinct_words(lines: DataFrame, lg_nominal_entries: int = 14) -> DataFrame:
+    """One row, n_distinct, from a theta sketch of the words.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) is computed
-    first; when its estimate could be at or below ``exact_up_to`` the exact
-    distinct count is computed instead, which is then cheap.
+    Each task builds a sketch and the sketches merge, so only bounded
+    summaries are shuffled.  With 2^14 nominal entries the sketch is exact
+    while it holds fewer distinct words than that, and beyond it the
+    relative standard error is under 1%.
     """
-    w = word_rows(lines)
-    estimate = w.agg(F.approx_count_distinct("word", rsd).alias("n")).first()["n"]
-    if estimate <= 2 * exact_up_to:
-        return w.agg(F.count_distinct("word").cast("long").alias("n_distinct"))
-    spark = lines.sparkSession
-    return spark.createDataFrame([(int(estimate),)], "n_distinct bigint")
+    sketch = F.theta_sketch_agg("word", lg_nominal_entries)
+    return word_rows(lines).agg(
+        F.theta_sketch_estimate(sketch).cast("long").alias("n_distinct"))
 
 
 def estimate_top_words(lines: DataFrame, k: int = 100, eps: float = 0.0005) -> DataFrame:

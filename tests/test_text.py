@@ -133,3 +133,13 @@ def test_approx_top_words_on_a_long_tail(spark):
         assert all(abs(n - exact[w]) <= eps * total for w, n in got.items())
         kth = sorted(exact.values(), reverse=True)[k - 1]
         assert all(w in got for w, n in exact.items() if n > kth + 2 * eps * total)
+
+
+def test_distinct_words_large_vocabulary_within_five_percent(spark):
+    # made-up vocabulary of 60,000 distinct words, a third of them repeated
+    words = [f"v{i}" for i in range(60000)]
+    lines = [" ".join(words[i:i + 20]) for i in range(0, len(words), 20)]
+    lines += lines[: len(lines) // 3]
+    df = spark.createDataFrame([(line,) for line in lines], "line string").repartition(8)
+    got = text.estimate_distinct_words(df).collect()[0].n_distinct
+    assert abs(got - 60000) <= 0.05 * 60000
