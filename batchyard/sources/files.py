@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LISTING_COLUMNS = ["path", "modification_time", "length"]
@@ -13,7 +15,10 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
 
     Uses the ``binaryFile`` source without reading any content, so the
     listing is distributed across tasks.  Like every Hadoop input format it
-    skips names starting with '_' or '.'.
+    skips names starting with '_' or '.', and the source also skips
+    zero-length files: a manifest that must show those needs a listing taken
+    by the tool that lands the files.  Paths come back percent-encoded, as
+    URIs are written.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
@@ -30,7 +35,7 @@ _URI_KEPT = {"%21": "!", "%24": "$", "%26": "&", "%27": "'", "%28": "(", "%29":
              "%2B": "+", "%2C": ",", "%3B": ";", "%3D": "=", "%3A": ":", "%40": "@", "%7E": "~"}
 
 
-def uri_path(path):
+def uri_path(path: Column) -> Column:
     """Percent-encode a Hadoop path string segment by segment, as a URI
     writes it (spaces and non-ASCII escaped, the scheme left alone)."""
     parts = F.split(path, "/", -1)
@@ -57,12 +62,7 @@ def read_event_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     files = (spark.read.option("recursiveFileLookup", "true")
              .text(log_dir, wholetext=True)
              .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
-    relative = F.regexp_replace(F.col("path"), r"^.*?" + _regex_escape(root.split(":", 1)[-1]), "")
+    relative = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split(":", 1)[-1]), "")
     lines = F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n", -1)
     return (files.select(relative.alias("file_name"), F.posexplode(lines).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
-
-
-def _regex_escape(text: str) -> str:
-    import re
-    return re.escape(text)
