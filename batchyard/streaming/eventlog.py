@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions import eventlog as E
 from batchyard.plans.eventlog import JOB_FIELDS, LINE_KEY, ev, is_event, valid_events
-from batchyard.streaming.tables import BATCH_COL, append_changes, current_rows
+from batchyard.streaming.tables import BATCH_COL, append_changes, compact_changes, current_rows
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -23,10 +23,13 @@ def _lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int) ->
 
 
 def _run(spark: SparkSession, updates: DataFrame, keys: list[str], target: str,
-         checkpoint: str) -> None:
-    """Append each batch's changed rows to the target's change log."""
+         checkpoint: str, compact_every: int) -> None:
+    """Append each batch's changed rows to the target's change log and fold
+    the log into a snapshot every ``compact_every`` batches."""
     def merge(batch: DataFrame, epoch_id: int) -> None:
         append_changes(spark, target, epoch_id, batch)
+        if (epoch_id + 1) % compact_every == 0:
+            compact_changes(spark, target, keys)
 
     query = (updates.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
@@ -35,7 +38,7 @@ def _run(spark: SparkSession, updates: DataFrame, keys: list[str], target: str,
 
 
 def run_job_summary(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                    max_files_per_trigger: int = 1) -> None:
+                    max_files_per_trigger: int = 1, compact_every: int = 10) -> None:
     """Keep (app_id, job_id) rows with start and end; an end arriving before
     its start waits in the state until the start comes.  Min and max are
     idempotent, so repeated lines need no de-duplication state."""
@@ -49,7 +52,7 @@ def run_job_summary(spark: SparkSession, source_dir: str, target: str, checkpoin
         F.min(F.when(end, ev("Completion Time"))).alias("completed"),
         F.min_by(F.when(end, ev("Job Result.Result")),
                  F.when(end, F.coalesce(ev("Completion Time"), F.lit(0)))).alias("result"))
-    _run(spark, jobs, JOB_KEYS, target, checkpoint)
+    _run(spark, jobs, JOB_KEYS, target, checkpoint, compact_every)
 
 
 JOB_KEYS = ["app_id", "job_id"]
@@ -70,7 +73,7 @@ def job_summary_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def run_stage_metrics(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int = 1, compact_every: int = 10) -> None:
     """Keep per-stage-attempt counts; a (file_name, line_no) seen again,
     in the same or a later batch, counts once."""
     fields = ("Stage ID", "Stage Attempt ID", "Task Info.Failed", "Task Metrics.Executor Run Time")
@@ -85,7 +88,7 @@ def run_stage_metrics(spark: SparkSession, source_dir: str, target: str, checkpo
         F.count(F.lit(1)).cast("long").alias("n_tasks"),
         F.count_if(F.coalesce(F.col("failed"), F.lit(False))).cast("long").alias("n_failed"),
         F.coalesce(F.sum("run"), F.lit(0)).cast("long").alias("run_ms"))
-    _run(spark, stages, STAGE_KEYS, target, checkpoint)
+    _run(spark, stages, STAGE_KEYS, target, checkpoint, compact_every)
 
 
 def stage_metrics_table(spark: SparkSession, target: str) -> DataFrame:

@@ -81,8 +81,8 @@ def test_eventlog_streams_match_batch(spark, sf_dir, tmp_path):
     write_batches(raw.withColumn("k", -F.col("line_no")), folder + "_k", "k", 4)
     spark.read.parquet(folder + "_k").drop("k").write.parquet(folder + "/first")
     jobs, stages = str(tmp_path / "jobs"), str(tmp_path / "stages")
-    stream_eventlog.run_job_summary(spark, folder, jobs, str(tmp_path / "c1"), 2)
-    stream_eventlog.run_stage_metrics(spark, folder, stages, str(tmp_path / "c2"), 2)
+    stream_eventlog.run_job_summary(spark, folder, jobs, str(tmp_path / "c1"), 2, compact_every=1)
+    stream_eventlog.run_stage_metrics(spark, folder, stages, str(tmp_path / "c2"), 2, compact_every=2)
     # the same lines are delivered again in a new file; the jobs restart
     raw.limit(500).write.parquet(folder + "/again")
     stream_eventlog.run_job_summary(spark, folder, jobs, str(tmp_path / "c1"))
