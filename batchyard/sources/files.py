@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LISTING_COLUMNS = ["path", "modification_time", "length"]
@@ -53,16 +53,27 @@ def uri_path(path: Column) -> Column:
 def read_event_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     """Event-log files under ``log_dir`` as (file_name, line_no, line).
 
-    Each file is read whole and split into numbered lines, so one task handles
-    one file; Spark rolls event logs into bounded files
-    (``spark.eventLog.rolling.maxFileSize``), which bounds that task.
+    Files are read as ordinary splittable text, so a large log is spread over
+    many tasks.  Lines are numbered without gathering a file anywhere: within
+    one split the rows arrive in file order with consecutive row ids, and each
+    split's first line number is one plus the line counts of the earlier splits
+    of the same file, taken from a small per-split table.
     ``file_name`` is the path relative to ``log_dir``.
     """
     root = log_dir.rstrip("/") + "/"
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .text(log_dir, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
+    rows = (spark.read.option("recursiveFileLookup", "true").text(log_dir)
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_block_start").alias("block"),
+                    F.monotonically_increasing_id().alias("row_id"),
+                    F.col("value").alias("line")))
+    splits = rows.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"),
+                                               F.min("row_id").alias("first_id"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "block", "first_id",
+                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     relative = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split(":", 1)[-1]), "")
-    lines = F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n", -1)
-    return (files.select(relative.alias("file_name"), F.posexplode(lines).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+    numbered = rows.join(offsets, ["path", "block"])
+    return numbered.select(
+        relative.alias("file_name"),
+        (F.col("before") + F.col("row_id") - F.col("first_id") + 1).cast("long").alias("line_no"),
+        "line")

@@ -191,3 +191,24 @@ def test_command_line_runs_a_table_job_and_a_target_job(spark, sf_dir, tmp_path)
         == ["2024-01-10"]
     with pytest.raises(SystemExit):
         cli.run(spark, "no_such_job", sf_dir, out)
+
+
+def test_event_log_lines_are_numbered_across_splits(spark, tmp_path):
+    from batchyard.sources import files as file_sources
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    # made-up log lines, long enough that the file is read in many splits
+    lines = [f'{{"Event":"E","n":{i},"pad":"{"x" * (i % 17)}"}}' for i in range(2000)]
+    (logs / "app-7.inprogress").write_text("\n".join(lines) + "\n")
+    (logs / "app-8").write_text("only line")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = file_sources.read_event_log_lines(spark, str(logs))
+        assert got.rdd.getNumPartitions() > 5
+        rows = sorted((r.file_name, r.line_no, r.line) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = sorted([("app-7.inprogress", i + 1, line) for i, line in enumerate(lines)]
+                      + [("app-8", 1, "only line")])
+    assert rows == expected
