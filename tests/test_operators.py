@@ -212,3 +212,10 @@ def test_event_log_lines_are_numbered_across_splits(spark, tmp_path):
     expected = sorted([("app-7.inprogress", i + 1, line) for i, line in enumerate(lines)]
                       + [("app-8", 1, "only line")])
     assert rows == expected
+
+
+def test_connection_properties_leave_out_missing_values():
+    from batchyard.sources.jdbc import connection_properties
+    # made-up credentials for the test
+    assert connection_properties("etl", None, "org.example.Driver", fetchsize="1000") == {
+        "user": "etl", "driver": "org.example.Driver", "fetchsize": "1000"}
