@@ -22,7 +22,8 @@ from batchyard.plans.eventlog import _raw, ev, is_event, valid_events
 from batchyard.operators.partitioning import materialize
 
 FEATURES = ["n_stages", "n_tasks_planned", "max_parents", "submit_hour",
-            "first_stage_tasks", "first_stage_failed", "first_stage_failed_share"]
+            "first_stage_tasks", "first_stage_failed", "first_stage_attempt_failed",
+            "first_stage_attempts", "first_stage_failed_share"]
 HOLDOUT_BUCKETS = 5
 
 
@@ -30,14 +31,21 @@ def _compact_events(raw: DataFrame) -> DataFrame:
     """The JobStart, JobEnd and TaskEnd lines the features need, decoded once
     into narrow typed rows (copies collapsed)."""
     fields = ("Job ID", "Submission Time", "Job Result.Result", "Stage IDs", "Stage Infos",
-              "Stage ID", "Stage Attempt ID", "Task Info.Failed")
-    wanted = is_event(E.JOB_START) | is_event(E.JOB_END) | is_event(E.TASK_END)
+              "Stage ID", "Stage Attempt ID", "Task Info.Failed", "Stage Info.Stage ID",
+              "Stage Info.Stage Attempt ID", "Stage Info.Failure Reason")
+    wanted = (is_event(E.JOB_START) | is_event(E.JOB_END) | is_event(E.TASK_END)
+              | is_event(E.STAGE_COMPLETED))
+    completed = is_event(E.STAGE_COMPLETED)
     return valid_events(raw, fields).filter(wanted).select(
         "file_name", "line_no", "app_id", ev("Event").alias("event"),
         ev("Job ID").alias("job_id"), ev("Submission Time").alias("submitted"),
         ev("Job Result.Result").alias("result"), ev("Stage IDs").alias("ids"),
-        ev("Stage Infos").alias("infos"), ev("Stage ID").alias("stage_id"),
-        ev("Stage Attempt ID").alias("attempt"), ev("Task Info.Failed").alias("failed"))
+        ev("Stage Infos").alias("infos"),
+        F.when(completed, ev("Stage Info.Stage ID")).otherwise(ev("Stage ID")).alias("stage_id"),
+        F.when(completed, ev("Stage Info.Stage Attempt ID")).otherwise(ev("Stage Attempt ID"))
+        .alias("attempt"),
+        F.when(completed, ev("Stage Info.Failure Reason").isNotNull())
+        .otherwise(ev("Task Info.Failed")).alias("failed"))
 
 
 def job_features(raw: DataFrame, events: DataFrame | None = None) -> DataFrame:
@@ -68,6 +76,12 @@ def job_features(raw: DataFrame, events: DataFrame | None = None) -> DataFrame:
     first_attempts = tasks.groupBy("app_id", "stage_id").agg(
         F.count(F.lit(1)).cast("double").alias("first_stage_tasks"),
         F.count_if(F.coalesce("failed", F.lit(False))).cast("double").alias("first_stage_failed"))
+    stage_runs = (events.filter(event == E.STAGE_COMPLETED)
+                  .groupBy("app_id", "stage_id").agg(
+                      F.max(F.when(F.col("attempt") == 0, F.col("failed").cast("double")))
+                      .alias("first_stage_attempt_failed"),
+                      F.count_distinct("attempt").cast("double").alias("first_stage_attempts")))
+    first_attempts = first_attempts.join(stage_runs, ["app_id", "stage_id"], "full_outer")
     ends = (events.filter(event == E.JOB_END)
             .groupBy("app_id", "job_id")
             .agg(F.max(F.col("result") == "JobFailed").alias("failed")))
