@@ -536,7 +536,8 @@ def _longest_chains(stages) -> tuple[int | None, int | None]:
         sid = ready.pop()
         ps = parents[sid]
         depth[sid] = 1 + max((depth[p] for p in ps), default=0)
-        path[sid] = nodes[sid][1] + max((path[p] for p in ps), default=0)
+        # a chain may stop at any ancestor, so a negative prefix is never taken
+        path[sid] = nodes[sid][1] + max([0, *(path[p] for p in ps)])
         for c in children[sid]:
             waiting[c] -= 1
             if waiting[c] == 0:

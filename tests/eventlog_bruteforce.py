@@ -256,7 +256,7 @@ def critical_path(rows):
                 return memo[s]
             ps = [p for p in graph[s] if p in graph and p != s and p not in stack]
             sub = [best(p, stack + (s,)) for p in ps]
-            memo[s] = (1 + max((a for a, _ in sub), default=0), dur(s) + max((b for _, b in sub), default=0))
+            memo[s] = (1 + max((a for a, _ in sub), default=0), dur(s) + max([0, *(b for _, b in sub)]))
             return memo[s]
         if not graph:
             out.append((app, job, None, None))

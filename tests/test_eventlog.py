@@ -98,3 +98,15 @@ def test_incremental_ingest_resumes_without_duplicates(spark, tmp_path, case):
         pass
     table = eventlog.ingested_events(spark, root)
     assert normalize(rows_of(table)) == normalize(ref.parsed(lines))
+
+
+def test_critical_path_on_a_made_up_graph():
+    # made-up stage graph: 1 -> 2 -> 4, 1 -> 3 -> 4, plus a parent outside the job and a
+    # stage with a negative duration
+    stages = [{"stage_id": 1, "parents": [], "duration_ms": 5},
+              {"stage_id": 2, "parents": [1], "duration_ms": 10},
+              {"stage_id": 3, "parents": [1, 99], "duration_ms": 1},
+              {"stage_id": 4, "parents": [2, 3], "duration_ms": -20},
+              {"stage_id": 5, "parents": [4], "duration_ms": 2}]
+    assert eventlog._longest_chains(stages) == (4, 15)
+    assert eventlog._longest_chains([]) == (None, None)
