@@ -9,16 +9,23 @@ Jobs that produce a table write it to ``--output`` (Parquet, replacing what was
 there; a target holding the input is refused).  Jobs that maintain their own
 target (daily refresh, incremental export, merges, ingestion) use
 ``--output`` as that target.  ``--as-of`` sets the daily refresh's run time.
+File jobs (``clean_indicators``, ``crud_people``, ``word_count``,
+``export_table``) read a CSV file, a text folder or a JDBC table named by
+``--input``; the database password is read from the environment variable
+named by ``--password-env``, never from the command line.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
+from batchyard.operators import aggregates
 from batchyard.operators.sinks import check_target
 from batchyard.plans import eventlog, failure_model, files, indicators, people, products, text
 from batchyard.session import build_session
+from batchyard.sources.jdbc import connection_properties
 
 # Jobs whose result is a table the command writes to --output.
 TABLE_JOBS = {
@@ -76,6 +83,37 @@ TARGET_JOBS = {
 }
 
 
+# Jobs over files or a database rather than Parquet tables: --input is a CSV
+# file or folder, a text folder, or (for export_table) the JDBC table name.
+FILE_JOBS = ["clean_indicators", "crud_people", "word_count", "export_table"]
+
+
+def run_file_job(spark, job: str, source: str, output: str, url: str | None = None,
+                 user: str | None = None, password_env: str | None = None,
+                 driver: str | None = None, partition_column: str | None = None,
+                 num_partitions: int | None = None) -> None:
+    """Run a job that reads files or a database table."""
+    if job == "clean_indicators":
+        indicators.clean_indicators_file(spark, source, output, read_options={}, write_options={})
+    elif job == "crud_people":
+        people.crud_people_csv(spark, source, output, read_options={}, write_options={})
+    elif job == "word_count":
+        lines = spark.read.text(source).withColumnRenamed("value", "line")
+        result = aggregates.total_word_count(lines)
+        check_target(result, output)
+        result.write.mode("overwrite").parquet(output)
+    elif job == "export_table":
+        if not url:
+            raise SystemExit("export_table needs --url")
+        password = os.environ.get(password_env) if password_env else None
+        products.export_table_csv(spark, url, source, output,
+                                  properties=connection_properties(user, password, driver),
+                                  partition_column=partition_column,
+                                  num_partitions=num_partitions)
+    else:
+        raise SystemExit(f"unknown job {job!r}")
+
+
 def run(spark, job: str, base_dir: str, output: str, as_of: str | None = None) -> None:
     if job == "daily_refresh_products":
         products.daily_refresh_products(spark, base_dir, output, as_of=as_of)
@@ -90,16 +128,30 @@ def run(spark, job: str, base_dir: str, output: str, as_of: str | None = None) -
 
 
 def main(argv: list[str] | None = None) -> None:
-    jobs = sorted([*TABLE_JOBS, *TARGET_JOBS, "daily_refresh_products"])
+    jobs = sorted([*TABLE_JOBS, *TARGET_JOBS, "daily_refresh_products", *FILE_JOBS])
     parser = argparse.ArgumentParser(prog="batchyard", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=jobs)
-    parser.add_argument("--input", required=True, help="folder with <table>.parquet inputs")
+    parser.add_argument("--input", required=True,
+                        help="folder with <table>.parquet inputs; for file jobs the CSV or text "
+                             "path, for export_table the database table")
     parser.add_argument("--output", required=True, help="target folder")
     parser.add_argument("--as-of", default=None, help="run time of the daily refresh")
+    parser.add_argument("--url", default=None, help="JDBC URL for export_table")
+    parser.add_argument("--user", default=None, help="database user for export_table")
+    parser.add_argument("--password-env", default=None,
+                        help="name of the environment variable holding the database password")
+    parser.add_argument("--driver", default=None, help="JDBC driver class for export_table")
+    parser.add_argument("--partition-column", default=None, help="integral column for parallel reads")
+    parser.add_argument("--num-partitions", type=int, default=None, help="parallel JDBC reads")
     args = parser.parse_args(argv)
     spark = build_session(f"batchyard-{args.job}")
     try:
-        run(spark, args.job, args.input, args.output, args.as_of)
+        if args.job in FILE_JOBS:
+            run_file_job(spark, args.job, args.input, args.output, args.url, args.user,
+                         args.password_env, args.driver, args.partition_column,
+                         args.num_partitions)
+        else:
+            run(spark, args.job, args.input, args.output, args.as_of)
     finally:
         spark.stop()
 

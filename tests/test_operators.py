@@ -219,3 +219,19 @@ def test_connection_properties_leave_out_missing_values():
     # made-up credentials for the test
     assert connection_properties("etl", None, "org.example.Driver", fetchsize="1000") == {
         "user": "etl", "driver": "org.example.Driver", "fetchsize": "1000"}
+
+
+def test_command_line_file_jobs(spark, tmp_path):
+    from batchyard import cli
+    src = tmp_path / "people.csv"
+    src.write_text("name,age\nAlice,25\nBob,30")
+    cli.run_file_job(spark, "crud_people", str(src), str(tmp_path / "crud"))
+    back = spark.read.csv(str(tmp_path / "crud"), header=True, inferSchema=True)
+    assert sorted(tuple(r) for r in back.collect()) == [("Bob", 40), ("David", 35)]
+    text_dir = tmp_path / "text"
+    text_dir.mkdir()
+    (text_dir / "a.txt").write_text("Hello world\nApache Spark\nWord count\n")
+    cli.run_file_job(spark, "word_count", str(text_dir), str(tmp_path / "wc"))
+    assert spark.read.parquet(str(tmp_path / "wc")).collect()[0].n_words == 6
+    with pytest.raises(SystemExit):
+        cli.run_file_job(spark, "export_table", "T", str(tmp_path / "x"))
