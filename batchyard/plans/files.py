@@ -26,6 +26,21 @@ FOLDER_SIZE_ROLLUP_SQL = (
     "FROM f GROUP BY folder, depth")
 
 
+_VISIBLE_SQL = (
+    "WITH n AS (SELECT path, modification_time, length, "
+    "url_decode(regexp_extract(path, '[^/]*$', 0)) AS base FROM file_listing), "
+    "v AS (SELECT * FROM n WHERE NOT (base LIKE '\\_%' ESCAPE '\\' OR base LIKE '.%')) ")
+
+FILE_MANIFEST_SQL = (
+    _VISIBLE_SQL + "SELECT path, concat(floor(epoch_us(modification_time) / 1000000)::BIGINT, '-', base) "
+    "AS versioned_name, length::BIGINT AS size_bytes FROM v")
+
+LATEST_FILE_VERSIONS_SQL = (
+    _VISIBLE_SQL + ", r AS (SELECT *, row_number() OVER (PARTITION BY base "
+    "ORDER BY modification_time DESC, path) AS rn, count(*) OVER (PARTITION BY base) AS n_versions FROM v) "
+    "SELECT base AS base_name, path, modification_time, length, n_versions::BIGINT AS n_versions "
+    "FROM r WHERE rn = 1")
+
 SUCCESS_MARKER = "_SUCCESS"
 
 LANDING_BATCH_STATUS_SQL = (

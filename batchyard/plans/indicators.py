@@ -37,6 +37,13 @@ UNITS_ROWS_SQL = (
 
 ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n_rows FROM indicator_rows"
 
+COLUMN_COUNT_SQL = "SELECT count(*)::INTEGER AS n_columns FROM (DESCRIBE indicator_rows)"
+
+DESCRIBE_SCHEMA_SQL = (
+    "SELECT (row_number() OVER ())::INTEGER AS position, column_name, "
+    "CASE column_type WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END AS data_type, "
+    "true AS nullable FROM (DESCRIBE indicator_rows)")
+
 _NUMBER_SQL = ("CASE WHEN regexp_full_match(replace(trim({c}), ',', ''), "
                "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
                "THEN replace(trim({c}), ',', '')::DOUBLE END AS {c}")

@@ -74,3 +74,11 @@ def test_path_functions_on_odd_names(spark):
 
 def test_batch_status_matches_sql(spark, base):
     assert_matches_sql(files.landing_batch_status(spark, base), base, files.LANDING_BATCH_STATUS_SQL)
+
+
+@pytest.mark.parametrize("query,sql", [
+    (files.file_manifest, files.FILE_MANIFEST_SQL),
+    (files.latest_file_versions, files.LATEST_FILE_VERSIONS_SQL),
+])
+def test_matches_sql(spark, base, query, sql):
+    assert_matches_sql(query(spark, base), base, sql)

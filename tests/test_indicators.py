@@ -22,6 +22,8 @@ def base(request):
 @pytest.mark.parametrize("query,sql", [
     (indicators.indicator_units_rows, indicators.UNITS_ROWS_SQL),
     (indicators.row_count, indicators.ROW_COUNT_SQL),
+    (indicators.column_count, indicators.COLUMN_COUNT_SQL),
+    (indicators.describe_schema, indicators.DESCRIBE_SCHEMA_SQL),
     (indicators.indicator_file_profile, indicators.INDICATOR_FILE_PROFILE_SQL),
     (indicators.unemployment_yearly_change, indicators.UNEMPLOYMENT_YEARLY_CHANGE_SQL),
 ])
