@@ -30,6 +30,35 @@ from batchyard.sources.tables import read_table
 TABLE = "listener_events"
 LINE_KEY = ["file_name", "line_no"]
 
+# DuckDB statements over ``listener_events`` stating the exact results of the
+# job and stage tables: distinct lines, JSON objects with a string Event,
+# app_id from the path.
+_EVENTS_SQL = (
+    "WITH l AS (SELECT DISTINCT file_name, line_no, line FROM listener_events), "
+    "p AS (SELECT file_name, line_no, string_split(file_name, '/') AS parts, "
+    "CASE WHEN json_valid(line) AND json_type(line::JSON) = 'OBJECT' THEN line::JSON END AS j FROM l), "
+    "e AS (SELECT file_name, line_no, "
+    "CASE WHEN len(parts) >= 2 AND starts_with(parts[-2], 'eventlog_v2_') THEN substr(parts[-2], 13) "
+    "ELSE regexp_replace(parts[-1], '\\.inprogress$', '') END AS app_id, j, j->>'$.Event' AS event "
+    "FROM p WHERE j IS NOT NULL AND json_type(j, '$.Event') = 'VARCHAR') ")
+
+JOB_SUMMARY_SQL = _EVENTS_SQL + (
+    ", jobs AS (SELECT app_id, (j->>'$.\"Job ID\"')::BIGINT AS job_id, "
+    "bool_or(event = 'SparkListenerJobStart') AS has_start, "
+    "min((j->>'$.\"Submission Time\"')::BIGINT) FILTER (WHERE event = 'SparkListenerJobStart') AS s, "
+    "min((j->>'$.\"Completion Time\"')::BIGINT) FILTER (WHERE event = 'SparkListenerJobEnd') AS c, "
+    "arg_min(j->>'$.\"Job Result\".Result', coalesce((j->>'$.\"Completion Time\"')::BIGINT, 0)) "
+    "FILTER (WHERE event = 'SparkListenerJobEnd') AS result "
+    "FROM e WHERE event IN ('SparkListenerJobStart', 'SparkListenerJobEnd') GROUP BY 1, 2) "
+    "SELECT app_id, job_id, c - s AS duration_ms, result FROM jobs WHERE has_start")
+
+STAGE_METRICS_SQL = _EVENTS_SQL + (
+    "SELECT app_id, (j->>'$.\"Stage ID\"')::BIGINT AS stage_id, "
+    "(j->>'$.\"Stage Attempt ID\"')::BIGINT AS attempt, count(*)::BIGINT AS n_tasks, "
+    "(count(*) FILTER (WHERE (j->>'$.\"Task Info\".Failed')::BOOLEAN))::BIGINT AS n_failed, "
+    "coalesce(sum((j->>'$.\"Task Metrics\".\"Executor Run Time\"')::BIGINT), 0)::BIGINT AS run_ms "
+    "FROM e WHERE event = 'SparkListenerTaskEnd' GROUP BY 1, 2, 3")
+
 
 def ev(field: str) -> Column:
     """A field of the decoded event; dots separate nested names."""

@@ -110,3 +110,13 @@ def test_critical_path_on_a_made_up_graph():
               {"stage_id": 5, "parents": [4], "duration_ms": 2}]
     assert eventlog._longest_chains(stages) == (4, 15)
     assert eventlog._longest_chains([]) == (None, None)
+
+
+@pytest.mark.parametrize("query,sql", [
+    (eventlog.eventlog_job_summary, eventlog.JOB_SUMMARY_SQL),
+    (eventlog.eventlog_stage_metrics, eventlog.STAGE_METRICS_SQL),
+])
+def test_matches_sql(spark, case, query, sql):
+    from tests.conftest import assert_matches_sql
+    base, _, _ = case
+    assert_matches_sql(query(spark, base), base, sql)
