@@ -59,6 +59,28 @@ STAGE_METRICS_SQL = _EVENTS_SQL + (
     "coalesce(sum((j->>'$.\"Task Metrics\".\"Executor Run Time\"')::BIGINT), 0)::BIGINT AS run_ms "
     "FROM e WHERE event = 'SparkListenerTaskEnd' GROUP BY 1, 2, 3")
 
+EXECUTOR_USAGE_SQL = _EVENTS_SQL + (
+    "SELECT app_id, j->>'$.\"Task Info\".\"Executor ID\"' AS executor_id, "
+    "min(j->>'$.\"Task Info\".Host') AS host, count(*)::BIGINT AS n_tasks, "
+    "(count(*) FILTER (WHERE (j->>'$.\"Task Info\".Failed')::BOOLEAN))::BIGINT AS n_failed, "
+    "coalesce(sum((j->>'$.\"Task Metrics\".\"Executor Run Time\"')::BIGINT), 0)::BIGINT AS run_ms, "
+    "coalesce(sum(coalesce((j->>'$.\"Task Metrics\".\"Input Metrics\".\"Bytes Read\"')::BIGINT, 0)), 0)"
+    "::BIGINT AS bytes_read FROM e WHERE event = 'SparkListenerTaskEnd' GROUP BY 1, 2")
+
+TASK_FAILURES_BY_HOST_SQL = _EVENTS_SQL + (
+    "SELECT j->>'$.\"Task Info\".Host' AS host, j->>'$.\"Task End Reason\".Reason' AS reason, "
+    "count(*)::BIGINT AS n_failed, count(DISTINCT app_id)::BIGINT AS n_apps FROM e "
+    "WHERE event = 'SparkListenerTaskEnd' AND (j->>'$.\"Task Info\".Failed')::BOOLEAN GROUP BY 1, 2")
+
+DAILY_JOB_COUNTS_SQL = _EVENTS_SQL + (
+    ", ends AS (SELECT app_id, (j->>'$.\"Job ID\"')::BIGINT AS job_id, "
+    "arg_min(j->>'$.\"Job Result\".Result', (j->>'$.\"Completion Time\"')::BIGINT) AS result, "
+    "min((j->>'$.\"Completion Time\"')::BIGINT) AS done FROM e "
+    "WHERE event = 'SparkListenerJobEnd' AND j->>'$.\"Completion Time\"' IS NOT NULL GROUP BY 1, 2) "
+    "SELECT DATE '1970-01-01' + CAST(floor((done - 7200000) / 86400000) AS INTEGER) AS run_date, app_id, "
+    "(count(*) FILTER (WHERE result = 'JobSucceeded'))::BIGINT AS n_succeeded, "
+    "(count(*) FILTER (WHERE result = 'JobFailed'))::BIGINT AS n_failed FROM ends GROUP BY 1, 2")
+
 
 def ev(field: str) -> Column:
     """A field of the decoded event; dots separate nested names."""

@@ -115,6 +115,9 @@ def test_critical_path_on_a_made_up_graph():
 @pytest.mark.parametrize("query,sql", [
     (eventlog.eventlog_job_summary, eventlog.JOB_SUMMARY_SQL),
     (eventlog.eventlog_stage_metrics, eventlog.STAGE_METRICS_SQL),
+    (eventlog.eventlog_executor_usage, eventlog.EXECUTOR_USAGE_SQL),
+    (eventlog.eventlog_task_failures_by_host, eventlog.TASK_FAILURES_BY_HOST_SQL),
+    (eventlog.eventlog_daily_job_counts, eventlog.DAILY_JOB_COUNTS_SQL),
 ])
 def test_matches_sql(spark, case, query, sql):
     from tests.conftest import assert_matches_sql
