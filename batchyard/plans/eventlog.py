@@ -59,6 +59,20 @@ STAGE_METRICS_SQL = _EVENTS_SQL + (
     "coalesce(sum((j->>'$.\"Task Metrics\".\"Executor Run Time\"')::BIGINT), 0)::BIGINT AS run_ms "
     "FROM e WHERE event = 'SparkListenerTaskEnd' GROUP BY 1, 2, 3")
 
+STAGE_RETRIES_SQL = _EVENTS_SQL + (
+    ", a AS (SELECT app_id, CASE WHEN event = 'SparkListenerTaskEnd' "
+    "THEN (j->>'$.\"Stage ID\"')::BIGINT ELSE (j->>'$.\"Stage Info\".\"Stage ID\"')::BIGINT END AS stage_id, "
+    "CASE WHEN event = 'SparkListenerTaskEnd' THEN (j->>'$.\"Stage Attempt ID\"')::BIGINT "
+    "ELSE (j->>'$.\"Stage Info\".\"Stage Attempt ID\"')::BIGINT END AS attempt, "
+    "(event = 'SparkListenerStageCompleted' AND j->>'$.\"Stage Info\".\"Failure Reason\"' IS NOT NULL) "
+    "AS failed FROM e WHERE event IN ('SparkListenerTaskEnd', 'SparkListenerStageSubmitted', "
+    "'SparkListenerStageCompleted')), "
+    "b AS (SELECT app_id, stage_id, attempt, bool_or(failed) AS failed FROM a "
+    "WHERE stage_id IS NOT NULL AND attempt IS NOT NULL GROUP BY 1, 2, 3) "
+    "SELECT app_id, stage_id, count(*)::BIGINT AS n_attempts, "
+    "(count(*) FILTER (WHERE failed))::BIGINT AS n_failed_attempts, max(attempt) AS last_attempt "
+    "FROM b GROUP BY 1, 2 HAVING count(*) >= 2")
+
 EXECUTOR_USAGE_SQL = _EVENTS_SQL + (
     "SELECT app_id, j->>'$.\"Task Info\".\"Executor ID\"' AS executor_id, "
     "min(j->>'$.\"Task Info\".Host') AS host, count(*)::BIGINT AS n_tasks, "

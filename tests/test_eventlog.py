@@ -118,6 +118,7 @@ def test_critical_path_on_a_made_up_graph():
     (eventlog.eventlog_executor_usage, eventlog.EXECUTOR_USAGE_SQL),
     (eventlog.eventlog_task_failures_by_host, eventlog.TASK_FAILURES_BY_HOST_SQL),
     (eventlog.eventlog_daily_job_counts, eventlog.DAILY_JOB_COUNTS_SQL),
+    (eventlog.eventlog_stage_retries, eventlog.STAGE_RETRIES_SQL),
 ])
 def test_matches_sql(spark, case, query, sql):
     from tests.conftest import assert_matches_sql
