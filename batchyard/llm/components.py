@@ -1,0 +1,44 @@
+"""Connected components of a graph held as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from batchyard.llm.storage import materialize
+
+
+def _toward_smallest(edges: DataFrame) -> DataFrame:
+    """Link every neighbour that is larger than a node to the node's smallest neighbour."""
+    both = edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least"))
+    return (both.join(least, "a").where("b > a")
+            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
+
+
+def _among_smaller(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them (edges have a > b)."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionAll(least.select("a", F.col("least").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges (a, b) of long node ids, return (node, component) where component is
+    the smallest node id that the node reaches.  Nodes without edges do not appear.
+
+    Alternates two star-making steps; the number of rounds grows with the logarithm
+    of the longest path.  A node with very many neighbours is never gathered: its
+    smallest neighbour comes from partial minima, and joins can split its rows.
+    Every round is written to the shared checkpoint folder.
+    """
+    now = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                      .distinct(), "edges")
+    mark = None
+    while True:
+        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if tuple(seen) == mark or not seen[0]:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
+                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        mark = tuple(seen)
+        now = materialize(_among_smaller(_toward_smallest(now)), "edges")
