@@ -31,7 +31,6 @@ from batchyard.llm.storage import materialize, read_table
 from batchyard.llm.words import mix, split_words, text_slices
 
 BLOCK = 2000
-_SPARE = 2
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,25 +72,36 @@ def _size_classes(percent: int, most: int) -> np.ndarray:
     return np.array(tops)
 
 
+def _ranges(tops: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each size class, how many ranges its sets are cut into, and how many of these
+    may be empty: rarely exceeded by the smallest sets that are cut this way."""
+    differ = 2 * tops * (100 - percent) // (100 + percent) + 1
+    smallest = np.r_[0, 0, tops[:-2]][: len(tops)] + 1
+    expected = differ * np.exp(-smallest / differ)
+    spare = 3 + np.ceil(expected + 4 * np.sqrt(expected)).astype(np.int64)
+    return differ + spare, spare
+
+
 def shared_range_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the contents of each set's ranges, with the number of the set.
 
     Linked sets have at least one key in common.  Each set is cut as its own size class
     and as the next one ask, so that neighbours in size are cut alike.  Some ranges are
-    empty by chance; up to _SPARE of them are left out, which the number of ranges
-    allows for, and a set with more empty ranges has keys for those as well."""
+    empty by chance.  These are left out, which the number of ranges allows for; only a set
+    with more of them than that has keys for its empty ranges as well."""
     sizes = np.diff(bounds)
     if not len(grams):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     tops = _size_classes(percent, int(sizes.max()))
     own = np.searchsorted(tops, sizes)
+    ranges, spares = _ranges(tops, percent)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     total = np.zeros(len(grams) + 1, np.uint64)
     np.cumsum(mix(grams, 11), out=total[1:])
     keys, sets = [], []
     for step in (0, 1):
         kind = own + step
-        parts = 2 * tops[kind] * (100 - percent) // (100 + percent) + 1 + _SPARE
+        parts = ranges[kind]
         which = ((grams >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         start = np.flatnonzero(np.r_[True, (which[1:] != which[:-1]) | (owner[1:] != owner[:-1])])
         end = np.r_[start[1:], len(grams)]
@@ -99,7 +109,7 @@ def shared_range_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tu
         keys.append(mix(total[end] - total[start] + salt(kind[owner[start]], which[start]), 17))
         sets.append(owner[start])
         empty = parts - np.bincount(owner[start], minlength=len(sizes))
-        for i in np.flatnonzero((empty > _SPARE) & (sizes > 0)):
+        for i in np.flatnonzero((empty > spares[kind]) & (sizes > 0)):
             none = np.setdiff1d(np.arange(parts[i]), which[bounds[i]:bounds[i + 1]])
             keys.append(mix(salt(np.full(len(none), kind[i]), none), 17))
             sets.append(np.full(len(none), i))
@@ -150,12 +160,22 @@ def _members(words: int):
 
 class PrefixTree:
     """Sets as ascending arrays in a tree whose nodes hold the run of values that the sets
-    below share; looks up connected sets that are not yet in the same group."""
+    below share; looks up linked sets that are not yet in the same group.
+
+    For each branch at the root it also keeps the least and greatest number of values
+    that its sets have in each of RANGES parts of the value space.  From these follows,
+    for all branches at once, how many values must differ at least."""
+
+    RANGES = 64
 
-    def __init__(self, percent: int):
+    def __init__(self, percent: int, size: int):
         self.percent = percent
-        self.root = [np.empty(0, np.uint64), {}, 0, None]  # run, children, longest set below, set number at its end
-        self.group: list[int] = []
+        self.branches: dict[int, int] = {}
+        self.nodes: list[list] = []  # run, children, longest set below, number of the set that ends there
+        self.low = np.full((size, self.RANGES), 32767, np.int16)
+        self.high = np.zeros((size, self.RANGES), np.int16)
+        self.longest = np.zeros(size, np.int64)
+        self.group = list(range(size))
 
     def find(self, i: int) -> int:
         while self.group[i] != i:
@@ -163,55 +183,61 @@ class PrefixTree:
             i = self.group[i]
         return i
 
+    def _profile(self, values: np.ndarray) -> np.ndarray:
+        counts = np.bincount((values >> np.uint64(58)).astype(np.int64), minlength=self.RANGES)
+        return np.minimum(counts, 32766).astype(np.int16)
+
     def add(self, i: int, values: np.ndarray) -> None:
-        node, at, size = self.root, 0, len(values)
+        size, at = len(values), 0
+        branch = self.branches.setdefault(int(values[0]), len(self.branches))
+        profile = self._profile(values)
+        np.minimum(self.low[branch], profile, out=self.low[branch])
+        np.maximum(self.high[branch], profile, out=self.high[branch])
+        self.longest[branch] = max(self.longest[branch], size)
+        if branch == len(self.nodes):
+            self.nodes.append([values, {}, size, i])
+            return
+        node = self.nodes[branch]
         while True:
-            node[2] = max(node[2], size)
-            key = int(values[at]) if at < size else -1
-            child = node[1].get(key)
-            if child is None:
-                node[1][key] = [values[at:], {}, size, i]
-                return
-            if key == -1:
-                child[3] = i if child[3] is None else child[3]
-                return
-            run = child[0]
+            run, below = node[0], node[2]
             n = min(len(run), size - at)
             apart = np.flatnonzero(run[:n] != values[at : at + n])
             same = int(apart[0]) if len(apart) else n
-            if same < len(run) or child[3] is not None:  # cut the run where the new set leaves it
-                rest = [run[same:], child[1], child[2], child[3]]
-                node[1][key] = child = [run[:same], {int(run[same]) if same < len(run) else -1: rest}, child[2], None]
-            node, at = child, at + same
+            at += same
+            if same < len(run) or (node[3] is not None and at < size):  # cut the run where the new set leaves it
+                rest = [run[same:], node[1], below, node[3]]
+                node[0], node[1], node[3] = run[:same], {int(run[same]) if same < len(run) else -1: rest}, None
+            elif at == size and node[3] is not None:
+                return
+            node[2] = max(below, size)
+            key = int(values[at]) if at < size else -1
+            if key not in node[1]:
+                node[1][key] = [values[at:], {}, size, i]
+                return
+            node = node[1][key]
 
     def links(self, i: int, values: np.ndarray) -> Iterator[int]:
-        """Connected sets, at most one for each group that i is not in yet."""
-        size, percent = len(values), self.percent
-        stack = [(node, 0, 0) for node in self.root[1].values()]
+        """Linked sets, at most one for each group that i is not in yet."""
+        size, percent, used = len(values), self.percent, len(self.nodes)
+        profile = self._profile(values)
+        least = (np.maximum(self.low[:used] - profile, 0) + np.maximum(profile - self.high[:used], 0)).sum(axis=1)
+        near = np.flatnonzero(least <= (size + self.longest[:used]) * (100 - percent) // (100 + percent))
+        stack = [(self.nodes[k], 0, 0) for k in near.tolist()]
         while stack:
             (run, children, longest, end), passed, missed = stack.pop()
             if end is not None and self.find(end) == self.find(i):
                 continue
-            allowed = (size + longest) * (100 - percent) // (100 + percent)
-            done = 0
-            while done < len(run) and missed <= allowed:
-                piece = run[done : done + (48 if not done else 4096)]
-                done += len(piece)
-                to = passed + int(np.searchsorted(values[passed:], piece[-1], side="right"))
-                own = values[passed:to]
-                if len(own):
-                    spot = np.searchsorted(own, piece)
-                    spot[spot == len(own)] = 0
-                    both = int(np.count_nonzero(own[spot] == piece))
-                else:
-                    both = 0
-                missed += len(piece) + len(own) - 2 * both
-                passed = to
-            if missed > allowed:
+            if len(run):
+                rest = values[passed:]
+                own = int(np.searchsorted(rest, run[-1], side="right"))
+                spot = np.searchsorted(rest[:own], run) if own else None
+                both = int(np.count_nonzero(rest[np.minimum(spot, own - 1)] == run)) if own else 0
+                missed += len(run) + own - 2 * both
+                passed += own
+            if missed > (size + longest) * (100 - percent) // (100 + percent):
                 continue
             if end is not None:
-                differ = missed + size - passed
-                common = (size + longest - differ) // 2
+                common = (longest + passed - missed) // 2
                 if 100 * common >= percent * (size + longest - common):
                     yield end
                 continue
@@ -223,8 +249,7 @@ def link_sets(ids: list[int], sets: list[np.ndarray], sides: list[int], percent:
 
     With sides 1 and 2, only links between the sides are looked for; side 0 is one block
     joined with itself."""
-    tree = PrefixTree(percent)
-    tree.group = list(range(len(ids)))
+    tree = PrefixTree(percent, len(ids))
     found = []
     for i in sorted(range(len(ids)), key=lambda i: (sides[i], len(sets[i]))):
         if sides[i] != 1:

@@ -24,6 +24,7 @@ _FOLDED = _CODES.copy()
 _FOLDED[65:91] = _CODES[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -76,6 +77,7 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
+    byte_sums: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -104,8 +106,16 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, length: int) -> np.ndar
     return mix((total[first + length] - total[first]) * down[first], length)
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of an Arrow string array; a null text has none."""
+def split_letters(texts: pa.Array) -> Words:
+    """Like ``split_words``, but ASCII characters other than letters and digits separate
+    words too, and case does not count: punctuation does not hide a word."""
+    return split_words(texts, True, _IS_MARK)
+
+
+def split_words(texts: pa.Array, fold_case: bool = False, between: np.ndarray = _IS_SPACE) -> Words:
+    """Words of an Arrow string array; a null text has none.
+
+    ``between`` says for each byte value whether it separates words."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -114,7 +124,7 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     offsets = offsets - base
     n = len(data)
     inside = np.zeros(n + 1, bool)
-    inside[:n] = ~_IS_SPACE[data]
+    inside[:n] = ~between[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     edges = offsets[(offsets > 0) & (offsets < n)]
@@ -130,7 +140,23 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     codes *= up[:n]
     np.cumsum(codes, out=total[1:])
     hashes = mix((total[ends] - total[starts]) * down[starts])
-    return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets), total)
+
+
+def char_ngrams(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of so many characters inside one word, and the bounds of each
+    text's runs."""
+    characters = np.flatnonzero((words.data & 0xC0) != 0x80)
+    if len(characters) < length or not len(words.starts):
+        return np.empty(0, np.uint64), np.zeros(len(words.bounds), np.int64)
+    after = np.append(characters[length:], len(words.data))
+    first = characters[: len(after)]
+    word = np.searchsorted(words.starts, first, side="right") - 1
+    inside = (word >= 0) & (after <= words.ends[np.maximum(word, 0)])
+    first, after = first[inside], after[inside]
+    _, down = _BYTE_POWERS.get(len(words.data) + 1)
+    grams = mix((words.byte_sums[after] - words.byte_sums[first]) * down[first], length)
+    return grams, np.searchsorted(first, words.offsets)
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
