@@ -78,7 +78,7 @@ def rate(docs: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATIO)
     kept.  A null or empty text has no words and fails.
     """
     text = F.coalesce("text", F.lit(""))
-    weights = F.expr(f"transform(split('{','.join(f'{x:.5f}' for x in ratios)}', ','), x -> cast(x as double))")
+    weights = F.split(F.lit(",".join(f"{x:.5f}" for x in ratios)), ",").cast("array<double>")
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, _SPACES, "") != "")
     counted = docs.select("doc_id", _words(F.col("text")).alias("words"), lines.alias("lines"),
                           _length_without(text, _SPACES).cast("long").alias("word_chars"),
