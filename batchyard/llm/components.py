@@ -23,22 +23,26 @@ def _among_smaller(edges: DataFrame) -> DataFrame:
     return moved.unionAll(least.select("a", F.col("least").alias("b"))).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node either has one edge to a smaller node, or only edges from larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionAll(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where(
+        "down > 1 or down = 1 and up = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (a, b) of long node ids, return (node, component) where component is
     the smallest node id that the node reaches.  Nodes without edges do not appear.
 
-    Alternates two star-making steps; the number of rounds grows with the logarithm
-    of the longest path.  A node with very many neighbours is never gathered: its
-    smallest neighbour comes from partial minima, and joins can split its rows.
-    Every round is written to the shared checkpoint folder.
+    Alternates two star-making steps until every component is a star; the number of
+    rounds grows with the logarithm of the longest path.  A node with very many neighbours
+    is never gathered: its smallest neighbour comes from partial minima, and joins can
+    split its rows.  Every round is written to the shared checkpoint folder.
     """
     now = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                       .distinct(), "edges")
-    mark = None
-    while True:
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if tuple(seen) == mark or not seen[0]:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
-                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        mark = tuple(seen)
+    while not _settled(now):
         now = materialize(_among_smaller(_toward_smallest(now)), "edges")
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
+        now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -245,22 +245,21 @@ class PrefixTree:
 
 
 def link_sets(ids: list[int], sets: list[np.ndarray], sides: list[int], percent: int) -> list[tuple[int, int]]:
-    """Links that connect whatever sets link, without those that close a circle.
+    """For each set that is linked to others, its id and one that stands for its group.
 
     With sides 1 and 2, only links between the sides are looked for; side 0 is one block
     joined with itself."""
     tree = PrefixTree(percent, len(ids))
-    found = []
     for i in sorted(range(len(ids)), key=lambda i: (sides[i], len(sets[i]))):
         if sides[i] != 1:
             for j in tree.links(i, sets[i]):
                 a, b = tree.find(i), tree.find(j)
-                if a != b:
-                    tree.group[max(a, b)] = min(a, b)
-                    found.append((ids[i], ids[j]))
+                if ids[a] > ids[b]:
+                    a, b = b, a
+                tree.group[b] = a
         if sides[i] != 2:
             tree.add(i, sets[i])
-    return found
+    return [(ids[i], ids[tree.find(i)]) for i in range(len(ids)) if tree.find(i) != i]
 
 
 def _join_blocks(percent: int):
@@ -296,8 +295,9 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     described = materialize(docs.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_id long"), "sets")
     sets = described.where("n_shingles > 0")
     keys = docs.mapInArrow(_keys(words, percent), "key long, set_id long")
-    # pairs of neighbours in each run of equal keys connect all of them
-    ahead = F.lag("set_id").over(Window.partitionBy("key").orderBy("set_id"))
+    # the running first value links each set to the smallest one with its key, row by row
+    ahead = F.first("set_id").over(Window.partitionBy("key").orderBy("set_id")
+                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     edges = keys.withColumn("b", ahead).where("set_id <> b").select(F.col("set_id").alias("a"), "b")
     clusters = materialize(connected_components(edges), "clusters")
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -26,18 +26,28 @@ from batchyard.llm.words import Words, mix, split_words, text_slices, window_has
 MIN_WORDS = 35
 
 
-def _anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each full window the hash of its anchor, and the index of its first word."""
+def _anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each full window the hash and the place of its anchor, and the index of its first
+    word.  Of equal hashes in a window, the first is the anchor."""
     half, n = -(-min_words // 2), len(words.hashes)
     first = words.windows(min_words)[1] if n >= min_words else np.empty(0, np.int64)
     if not len(first):
-        return np.empty(0, np.int64), first
-    least = window_hashes(words.hashes, np.arange(n - half + 1), half)
-    width, span = min_words - half + 1, 1
+        return np.empty(0, np.int64), first, first
+    parts = window_hashes(words.hashes, np.arange(n - half + 1), half)
+    lesser = lambda a, b: np.where(parts[b] < parts[a], b, a)
+    place, width, span = np.arange(len(parts)), min_words - half + 1, 1
     while 2 * span <= width:
-        least = np.minimum(least[:-span], least[span:])
+        place = lesser(place[:-span], place[span:])
         span *= 2
-    return np.minimum(least[first], least[first + width - span]).view(np.int64), first
+    place = lesser(place[first], place[first + width - span])
+    return parts[place].view(np.int64), place, first
+
+
+def _by_text(anchors: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A text's anchors, each twice if it has several places there."""
+    new = np.r_[True, places[1:] != places[:-1]] if len(places) else np.empty(0, bool)
+    kinds, counts = np.unique(anchors[new], return_counts=True)
+    return np.repeat(kinds, np.minimum(counts, 2))
 
 
 def _describe(min_words: int):
@@ -45,7 +55,7 @@ def _describe(min_words: int):
         for batch in batches:
             for part in text_slices(batch):
                 words = split_words(part.column("text"))
-                anchors, first = _anchors(words, min_words)
+                anchors, places, first = _anchors(words, min_words)
                 cuts = np.searchsorted(first, words.bounds)
                 sequence = np.zeros(len(words.hashes) + 1, np.uint64)
                 place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], words.counts)
@@ -53,7 +63,7 @@ def _describe(min_words: int):
                 yield pa.record_batch([
                     part.column("doc_id"), pa.array(words.counts, pa.int64()),
                     pa.array((sequence[words.bounds[1:]] - sequence[words.bounds[:-1]]).view(np.int64)),
-                    pa.array([np.unique(anchors[a:b]) for a, b in zip(cuts, cuts[1:])], pa.list_(pa.int64()))],
+                    pa.array([_by_text(anchors[a:b], places[a:b]) for a, b in zip(cuts, cuts[1:])], pa.list_(pa.int64()))],
                     ["doc_id", "n_words", "sequence", "anchors"])
     return run
 
@@ -64,7 +74,7 @@ def _windows(min_words: int):
             batch = batch.filter(batch.column("live").is_valid())
             for part in text_slices(batch):
                 words = split_words(part.column("text"))
-                anchors, first = _anchors(words, min_words)
+                anchors, _, first = _anchors(words, min_words)
                 first = first[np.isin(anchors, part.column("live").flatten().to_numpy())]
                 owner = np.searchsorted(words.bounds, first, side="right") - 1
                 yield pa.record_batch([
@@ -116,7 +126,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     anchors = counted.select("doc_id", "times", F.explode("anchors").alias("anchor"))
     repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
     live = materialize(anchors.join(repeated, "anchor").groupBy("doc_id").agg(
-        F.first("times").alias("times"), F.collect_list("anchor").alias("live")), "live")
+        F.first("times").alias("times"), F.collect_set("anchor").alias("live")), "live")
     copies = materialize(long_enough.join(same.where("times > 1"), "sequence").select("doc_id").distinct(), "copies")
 
     # both joins below read the texts from one exchange
