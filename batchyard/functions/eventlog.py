@@ -81,7 +81,8 @@ LISTENER_SCHEMA = T.StructType([
     _f(CORRUPT, _S),
 ])
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Event type names, as Spark writes them in the Event field.
 APP_START = "SparkListenerApplicationStart"
@@ -143,9 +144,10 @@ def parse_lines(lines: DataFrame, fields: list[str] | tuple[str, ...] = (),
                 line_col: str = "line") -> DataFrame:
     """Add ``ev`` (the decoded event, holding ``fields``) and ``valid``.
 
-    A line is valid when it is a JSON object with a non-NULL ``Event``.  A line
+    A line is valid when it is one JSON object with a string ``Event``.  A line
     whose fields do not fit the declared types is still valid (the misfit
-    fields read as NULL); a cut or non-object line is not.
+    fields read as NULL).  Not valid are a cut line, one with text after the
+    object, single quotes or NaN, and one whose ``Event`` is not a string.
 
     The decoding sits in a generator, which filters are not pushed through,
     so each line is decoded once however many conditions later read it.
@@ -153,9 +155,14 @@ def parse_lines(lines: DataFrame, fields: list[str] | tuple[str, ...] = (),
     raw = F.col(line_col)
     decoded = F.from_json(raw, prune_schema(fields), JSON_OPTIONS)
     parsed = lines.select("*", F.explode(F.array(decoded)).alias("ev"))
-    well_formed = (F.col(f"ev.{CORRUPT}").isNull()
-                   | F.json_object_keys(raw).isNotNull())
-    valid = F.coalesce(F.col("ev.Event").isNotNull() & well_formed, F.lit(False))
+    # Spark writes Event first; only other lines, and those that the decoder found
+    # fault with or that may hold a second object, are parsed again as a whole.
+    usual = (F.col(f"ev.{CORRUPT}").isNull() & raw.rlike(r'^\{"Event":"')
+             & raw.rlike(r"\}\s*\z") & ~raw.rlike(r"\}\s*,?\s*\{"))
+    whole = F.try_parse_json(raw)
+    strict = ((F.schema_of_variant(F.try_variant_get(whole, "$.Event", "variant")) == "STRING")
+              & (F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1))
+    valid = F.coalesce(F.col("ev.Event").isNotNull() & F.when(usual, True).otherwise(strict), F.lit(False))
     return parsed.withColumn("valid", valid)
 
 

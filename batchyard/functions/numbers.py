@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, or
 # a bare fraction.  No exponent, no words, no markers like 'n/a' or '..'.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A year: exactly four ASCII digits.
-YEAR = r"^[0-9]{4}$"
+YEAR = r"^[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

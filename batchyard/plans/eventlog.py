@@ -376,40 +376,6 @@ def unfinished_apps(raw: DataFrame) -> DataFrame:
         "app_id", "last_ms", "n_open_jobs", "n_invalid_lines", "in_progress")
 
 
-def unfinished_apps(raw: DataFrame) -> DataFrame:
-    """Applications without a valid ApplicationEnd: last activity, open jobs,
-    invalid lines and whether a file is still ``.inprogress``.
-
-    Only the invalid-line count needs copies removed; the rest are
-    idempotent aggregates over all lines, folded per (app_id, job) and then
-    per app_id.
-    """
-    parsed = parse(raw, ("Job ID", "Timestamp", "Submission Time", "Completion Time",
-                         "Task Info.Finish Time"))
-    valid = F.col("valid")
-    event = F.when(valid, ev("Event"))
-    activity = F.when(valid, F.greatest(ev("Timestamp"), ev("Submission Time"),
-                                        ev("Completion Time"), ev("Task Info.Finish Time")))
-    level1 = parsed.groupBy("app_id", F.when(valid, _job_key()).alias("job_key")).agg(
-        F.max(event == E.JOB_START).alias("started"),
-        F.max(event == E.JOB_END).alias("ended"),
-        F.max(event == E.APP_END).alias("app_ended"),
-        F.max(activity).alias("last_ms"),
-        F.max(F.col("file_name").endswith(E.IN_PROGRESS)).alias("in_progress"))
-    has_job = F.col("job_key").isNotNull()
-    apps = level1.groupBy("app_id").agg(
-        F.max(F.coalesce("app_ended", F.lit(False))).alias("app_ended"),
-        F.max("last_ms").alias("last_ms"),
-        F.count_if(has_job & F.col("started") & ~F.coalesce("ended", F.lit(False)))
-        .cast("long").alias("n_open_jobs"),
-        F.max("in_progress").alias("in_progress"))
-    invalid = (parsed.filter(~valid).select("file_name", "line_no", "app_id").distinct()
-               .groupBy("app_id").agg(F.count(F.lit(1)).cast("long").alias("n_invalid_lines")))
-    return apps.filter(~F.col("app_ended")).join(invalid, "app_id", "left").select(
-        "app_id", "last_ms", "n_open_jobs",
-        F.coalesce("n_invalid_lines", F.lit(0)).cast("long").alias("n_invalid_lines"), "in_progress")
-
-
 def task_failures_by_host(raw: DataFrame) -> DataFrame:
     tasks = task_ends(raw, ("Task Info.Failed", "Task Info.Host", "Task End Reason.Reason"),
                       ev("Task Info.Failed").alias("failed"),
@@ -737,33 +703,37 @@ def eventlog_app_config(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- incremental ingestion -----------------------------------------------------
 
+def _ingested(spark: SparkSession, root: str, runs: list[int], kind: str) -> DataFrame:
+    """Rows of one kind from the committed runs, in the stored columns."""
+    folders = [f"{commits.version_path(root, v)}/lines/kind={kind}" for v in runs]
+    folders = [f for f in folders if fs.exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], CLASSIFIED_SCHEMA)
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(*folders)
+
+
 def ingest_new_lines_once(spark: SparkSession, raw: DataFrame, root: str) -> int | None:
     """One ingestion run into the table at ``root``.
 
-    Progress is a high-water line number per file, stored with each run's
-    output.  A run parses the lines above every file's mark, writes typed
-    rows, quarantined lines and its new marks into one run folder, then
-    commits it.  Returns the committed run, or None when nothing was new.  A
-    run stopped before its commit is invisible and is redone by the next run.
+    The rows of the committed runs are the record of what was ingested.  A run
+    takes every line that is not among them, in whatever order lines arrive.  A
+    quarantined line is taken again once its text has changed, as when a live
+    log's last line was half written before.  Returns the committed run, or None
+    when nothing was new.  A run stopped before its commit is invisible and is
+    redone by the next run.
     """
     done = commits.committed(spark, root)
     fresh = raw
     if done:
-        marks = spark.read.parquet(*[f"{commits.version_path(root, v)}/progress" for v in done])\
-            .groupBy("file_name").agg(F.max("line_no").alias("mark"))
-        fresh = (raw.join(marks, "file_name", "left")
-                 .filter(F.col("mark").isNull() | (F.col("line_no") > F.col("mark")))
-                 .drop("mark"))
+        key = ["file_name", "line_no"]
+        bad = _ingested(spark, root, done, "quarantine").select(*key, F.col("bad_line").alias("line"))
+        fresh = (raw.join(_ingested(spark, root, done, "events").select(*key), key, "left_anti")
+                 .join(bad, [*key, "line"], "left_anti"))
     version = (done[-1] if done else 0) + 1
     path = commits.version_path(root, version)
-    # The new lines are decoded once and written in one pass (typed rows and
-    # quarantine); the run's progress marks are read off the written rows.
+    # The new lines are decoded once and written in one pass.
     write_classified(classify_lines(fresh), f"{path}/lines")
-    written = read_classified(spark, f"{path}/lines", "events").select("file_name", "line_no")\
-        .unionByName(read_classified(spark, f"{path}/lines", "quarantine").select("file_name", "line_no"))
-    progress = written.groupBy("file_name").agg(F.max("line_no").alias("line_no"))
-    progress.write.mode("overwrite").parquet(f"{path}/progress")
-    if spark.read.parquet(f"{path}/progress").isEmpty():
+    if all(read_classified(spark, f"{path}/lines", kind).isEmpty() for kind in ("events", "quarantine")):
         fs.delete(spark, path)
         return None
     commits.commit(spark, root, version, {"run": version})
@@ -773,13 +743,7 @@ def ingest_new_lines_once(spark: SparkSession, raw: DataFrame, root: str) -> int
 def ingested_events(spark: SparkSession, root: str) -> DataFrame | None:
     """The typed rows of every committed run, read as one table."""
     runs = commits.committed(spark, root)
-    if not runs:
-        return None
-    folders = [f"{commits.version_path(root, v)}/lines/kind=events" for v in runs]
-    folders = [f for f in folders if fs.exists(spark, f)]
-    if not folders:
-        return spark.createDataFrame([], CLASSIFIED_SCHEMA).select(*PARSED_COLUMNS)
-    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(*folders).select(*PARSED_COLUMNS)
+    return _ingested(spark, root, runs, "events").select(*PARSED_COLUMNS) if runs else None
 
 
 def eventlog_incremental_ingest(spark: SparkSession, base_dir: str,

@@ -1,8 +1,9 @@
 """Predicting Spark job failures from what is known early in a job.
 
 Features of a job come from its JobStart line (stage count, planned tasks,
-widest fan-in, hour of submission) and from its first stage's first attempt
-(tasks ended and tasks failed so far).  The label is whether its JobEnd says
+widest fan-in, hour of submission) and from the tasks of its first stage that
+ended within EARLY_MS of the submission.  Nothing that is only known when a stage
+or the job ends is a feature.  The label is whether its JobEnd says
 ``JobFailed``; jobs without an end are scored but not trained on.  A logistic
 regression (Spark ML, trained on the executors) is fitted on the jobs of most
 applications; the jobs of applications whose id hashes into the held-out
@@ -22,8 +23,8 @@ from batchyard.plans.eventlog import _raw, ev, is_event, valid_events
 from batchyard.operators.partitioning import materialize
 
 FEATURES = ["n_stages", "n_tasks_planned", "max_parents", "submit_hour",
-            "first_stage_tasks", "first_stage_failed", "first_stage_attempt_failed",
-            "first_stage_attempts", "first_stage_failed_share"]
+            "first_stage_tasks", "first_stage_failed", "first_stage_failed_share"]
+EARLY_MS = 3000
 HOLDOUT_BUCKETS = 5
 
 
@@ -31,21 +32,15 @@ def _compact_events(raw: DataFrame) -> DataFrame:
     """The JobStart, JobEnd and TaskEnd lines the features need, decoded once
     into narrow typed rows (copies collapsed)."""
     fields = ("Job ID", "Submission Time", "Job Result.Result", "Stage IDs", "Stage Infos",
-              "Stage ID", "Stage Attempt ID", "Task Info.Failed", "Stage Info.Stage ID",
-              "Stage Info.Stage Attempt ID", "Stage Info.Failure Reason")
-    wanted = (is_event(E.JOB_START) | is_event(E.JOB_END) | is_event(E.TASK_END)
-              | is_event(E.STAGE_COMPLETED))
-    completed = is_event(E.STAGE_COMPLETED)
+              "Stage ID", "Stage Attempt ID", "Task Info.Failed", "Task Info.Finish Time")
+    wanted = is_event(E.JOB_START) | is_event(E.JOB_END) | is_event(E.TASK_END)
     return valid_events(raw, fields).filter(wanted).select(
         "file_name", "line_no", "app_id", ev("Event").alias("event"),
         ev("Job ID").alias("job_id"), ev("Submission Time").alias("submitted"),
         ev("Job Result.Result").alias("result"), ev("Stage IDs").alias("ids"),
-        ev("Stage Infos").alias("infos"),
-        F.when(completed, ev("Stage Info.Stage ID")).otherwise(ev("Stage ID")).alias("stage_id"),
-        F.when(completed, ev("Stage Info.Stage Attempt ID")).otherwise(ev("Stage Attempt ID"))
-        .alias("attempt"),
-        F.when(completed, ev("Stage Info.Failure Reason").isNotNull())
-        .otherwise(ev("Task Info.Failed")).alias("failed"))
+        ev("Stage Infos").alias("infos"), ev("Stage ID").alias("stage_id"),
+        ev("Stage Attempt ID").alias("attempt"), ev("Task Info.Finish Time").alias("finished"),
+        ev("Task Info.Failed").alias("failed"))
 
 
 def job_features(raw: DataFrame, events: DataFrame | None = None) -> DataFrame:
@@ -70,25 +65,19 @@ def job_features(raw: DataFrame, events: DataFrame | None = None) -> DataFrame:
         F.coalesce(F.floor((F.col("s.submitted") % 86_400_000) / 3_600_000), F.lit(0))
         .cast("double").alias("submit_hour"),
         F.array_min(F.coalesce(F.col("s.ids"), F.transform(infos, lambda s: s["Stage ID"])))
-        .alias("first_stage"))
+        .alias("first_stage"), F.col("s.submitted").alias("submitted"))
     tasks = (events.filter((event == E.TASK_END) & (F.col("attempt") == 0))
-             .select("file_name", "line_no", "app_id", "stage_id", "failed").distinct())
-    first_attempts = tasks.groupBy("app_id", "stage_id").agg(
-        F.count(F.lit(1)).cast("double").alias("first_stage_tasks"),
-        F.count_if(F.coalesce("failed", F.lit(False))).cast("double").alias("first_stage_failed"))
-    stage_runs = (events.filter(event == E.STAGE_COMPLETED)
-                  .groupBy("app_id", "stage_id").agg(
-                      F.max(F.when(F.col("attempt") == 0, F.col("failed").cast("double")))
-                      .alias("first_stage_attempt_failed"),
-                      F.count_distinct("attempt").cast("double").alias("first_stage_attempts")))
-    first_attempts = first_attempts.join(stage_runs, ["app_id", "stage_id"], "full_outer")
+             .select("file_name", "line_no", "app_id", F.col("stage_id").alias("first_stage"), "finished", "failed")
+             .distinct())
+    early = (tasks.join(jobs.select("app_id", "job_id", "first_stage", "submitted"), ["app_id", "first_stage"])
+             .filter(F.col("finished") <= F.col("submitted") + EARLY_MS)
+             .groupBy("app_id", "job_id").agg(
+                 F.count(F.lit(1)).cast("double").alias("first_stage_tasks"),
+                 F.count_if(F.coalesce("failed", F.lit(False))).cast("double").alias("first_stage_failed")))
     ends = (events.filter(event == E.JOB_END)
             .groupBy("app_id", "job_id")
             .agg(F.max(F.col("result") == "JobFailed").alias("failed")))
-    joined = (jobs.join(first_attempts, (jobs.app_id == first_attempts.app_id)
-                        & (jobs.first_stage == first_attempts.stage_id), "left")
-              .drop(first_attempts.app_id).drop("stage_id")
-              .join(ends, ["app_id", "job_id"], "left"))
+    joined = jobs.join(early, ["app_id", "job_id"], "left").join(ends, ["app_id", "job_id"], "left")
     return joined.select(
         "app_id", "job_id",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURES[:-1]],

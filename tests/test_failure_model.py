@@ -33,8 +33,10 @@ def test_features_read_the_first_stage(spark):
         '{"Event":"SparkListenerJobStart","Job ID":1,"Submission Time":3600000,"Stage IDs":[4,5],'
         '"Stage Infos":[{"Stage ID":4,"Number of Tasks":2,"Parent IDs":[]},'
         '{"Stage ID":5,"Number of Tasks":3,"Parent IDs":[4]}]}',
-        '{"Event":"SparkListenerTaskEnd","Stage ID":4,"Stage Attempt ID":0,"Task Info":{"Failed":true}}',
-        '{"Event":"SparkListenerTaskEnd","Stage ID":4,"Stage Attempt ID":0,"Task Info":{"Failed":false}}',
+        '{"Event":"SparkListenerTaskEnd","Stage ID":4,"Stage Attempt ID":0,"Task Info":{"Failed":true,"Finish Time":3601000}}',
+        '{"Event":"SparkListenerTaskEnd","Stage ID":4,"Stage Attempt ID":0,"Task Info":{"Failed":false,"Finish Time":3603000}}',
+        # ends too late to be known early in the job
+        '{"Event":"SparkListenerTaskEnd","Stage ID":4,"Stage Attempt ID":0,"Task Info":{"Failed":true,"Finish Time":3603001}}',
         '{"Event":"SparkListenerTaskEnd","Stage ID":4,"Stage Attempt ID":1,"Task Info":{"Failed":true}}',
         '{"Event":"SparkListenerJobEnd","Job ID":1,"Job Result":{"Result":"JobFailed"}}',
         '{"Event":"SparkListenerJobStart","Job ID":2,"Submission Time":0,"Stage IDs":[],"Stage Infos":[]}',
