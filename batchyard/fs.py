@@ -6,6 +6,9 @@ They go through Spark's own Hadoop client, so the same code works for
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -30,22 +33,39 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the direct children of ``folder``; empty if it is missing."""
+    """Names of the direct children of ``folder`` that are not empty files; none if
+    the folder is missing."""
     fs = _fs(spark, folder)
     hpath = _path(spark, folder)
     if not fs.exists(hpath):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)
+                  if status.isDirectory() or status.getLen() > 0)
+
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file; an existing file that is not empty is an error.
 
-def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
-    """Write a small UTF-8 file; with ``overwrite=False`` an existing file is an error."""
+    The text goes to another name first and is renamed when complete, so a stop in
+    between leaves no partial file under ``path``.
+    """
     fs = _fs(spark, path)
-    stream = fs.create(_path(spark, path), overwrite)
+    target = _path(spark, path)
+    if fs.exists(target) and fs.getFileStatus(target).getLen() > 0:
+        raise FileExistsError(path)
+    folder, name = path.rsplit("/", 1)
+    draft = _path(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    jvm = spark.sparkContext._jvm
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(draft), fs.makeQualified(target), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -68,10 +88,11 @@ def delete(spark: SparkSession, path: str) -> None:
 
 
 def holds(spark: SparkSession, folder: str, files: list[str]) -> bool:
-    """True when any of ``files`` lies inside ``folder`` (or is it)."""
+    """True when any of ``files``, as ``DataFrame.inputFiles`` gives them, lies inside
+    ``folder`` (or is it)."""
     root = qualify(spark, folder).rstrip("/")
     for name in files:
-        full = qualify(spark, name)
+        full = unquote(name).replace(":///", ":/", 1)
         if full == root or full.startswith(root + "/"):
             return True
     return False

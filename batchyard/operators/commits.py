@@ -3,8 +3,9 @@
 A writer puts each new version of a table in its own folder and, only once the
 folder is complete, creates a small marker file under ``_commits``.  Readers
 see committed versions only, so a job stopped half-way leaves nothing visible
-and its restart simply writes the same version folder again.  This works on
-any Hadoop-compatible filesystem because creating a new file is atomic.
+and its restart simply writes the same version folder again.  A marker appears
+under its name only when complete, and an empty one counts as none.  One writer at
+a time may commit to a table.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def payload(spark: SparkSession, root: str, version: int) -> dict:
 
 def commit(spark: SparkSession, root: str, version: int, info: dict | None = None) -> None:
     """Mark ``version`` complete; committing a version twice is an error."""
-    fs.write_text(spark, _marker(root, version), json.dumps(info or {}), overwrite=False)
+    fs.write_text(spark, _marker(root, version), json.dumps(info or {}))
 
 
 def write_version(df: DataFrame, root: str, version: int, info: dict | None = None,

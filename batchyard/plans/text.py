@@ -126,6 +126,21 @@ def estimate_top_words(lines: DataFrame, k: int = 100, eps: float = 0.0005) -> D
         F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("n_est"))
 
 
+def characteristic_words(lines: DataFrame, k: int = 10) -> DataFrame:
+    """(file_name, rank, word, n, n_files, score): each file's k best words by
+    ``n * ln(files / n_files)``, ties by word.  Copies of a line count once."""
+    distinct = lines.select("file_name", "line_no", "line").distinct()
+    counts = distinct.select("file_name", F.explode(words("line")).alias("word"))\
+        .groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread_over = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    files = lines.agg(F.count_distinct("file_name").alias("files"))
+    scored = counts.join(spread_over, "word").join(F.broadcast(files))\
+        .withColumn("score", F.round(F.col("n") * F.log(F.col("files") / F.col("n_files")), 6))
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)\
+        .select("file_name", "rank", "word", "n", "n_files", "score")
+
+
 # -- queries ------------------------------------------------------------------
 
 def total_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,3 +175,8 @@ def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, base_dir: str, k: int = 100,
                      eps: float = 0.0005) -> DataFrame:
     return estimate_top_words(read_table(spark, base_dir, TABLE), k, eps)
+
+
+def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most characteristic words of each text file."""
+    return characteristic_words(read_table(spark, base_dir, TABLE))

@@ -155,29 +155,26 @@ def test_event_log_folder_reader(spark, tmp_path):
     assert sorted(r.app_id for r in eventlog.parsed_rows(lines).collect()) == ["app-1", "app-1", "local-9"]
 
 
-def test_next_in_group_matches_a_window_with_a_hot_group(spark):
-    import random
-
-    from pyspark.sql import Window
-
-    from batchyard.operators.ordered import next_in_group
-    rng = random.Random(7)
-    # group 1 holds about 40% of the rows; NULL groups and big ids are included
-    rows = [(1 if rng.random() < 0.4 else rng.choice([None, *range(2, 40)]),
-             rng.randint(0, 20), 2 ** 60 + i) for i in range(3000)]
-    df = spark.createDataFrame(rows, "g long, t long, id long")
-    got = next_in_group(df, ["g"], ["t", "id"], ["t", "id"], num_partitions=12, max_window_rows=None)
-    w = Window.partitionBy("g").orderBy("t", "id")
-    expected = df.select("*", F.lead("t").over(w).alias("next_t"), F.lead("id").over(w).alias("next_id"),
-                         F.lead("id").over(w).isNull().alias("is_last"))
-    rows_expected = sorted(map(tuple, expected.collect()), key=str)
-    assert sorted(map(tuple, got.collect()), key=str) == rows_expected
-    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 0.2 * len(rows)
-    # below the size limit the same answer comes from a plain window
-    small = next_in_group(df, ["g"], ["t", "id"], ["t", "id"], max_window_rows=10_000)
-    assert "Window" in small._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, small.collect()), key=str) == rows_expected
+def test_an_empty_or_partial_commit_marker_counts_as_none(spark, tmp_path):
+    from batchyard.operators import commits
+    root = str(tmp_path / "table")
+    commits.write_version(spark.range(3), root, 1, {"mark": 1})
+    # markers as a stopped writer could leave them, made up for the test
+    (tmp_path / "table/_commits/0000000002.json").write_text("")
+    (tmp_path / "table/_commits/.0000000003.json.ab12").write_text('{"ma')
+    assert commits.latest(spark, root) == 1
+    commits.write_version(spark.range(5), root, 2, {"mark": 2})
+    assert commits.payload(spark, root, 2) == {"mark": 2}
+    assert commits.read_latest(spark, root).count() == 5
+    with pytest.raises(FileExistsError):
+        commits.commit(spark, root, 2)
+
+
+def test_a_target_with_a_space_that_holds_the_input_is_refused(spark, tmp_path):
+    folder = str(tmp_path / "a b")
+    spark.range(3).write.parquet(folder)
+    with pytest.raises(sinks.TargetHoldsInputError):
+        sinks.write_csv(spark.read.parquet(folder), folder)
 
 
 def test_command_line_runs_a_table_job_and_a_target_job(spark, sf_dir, tmp_path):

@@ -108,3 +108,21 @@ def test_sku_key_rules(spark):
     df = spark.createDataFrame([("plm-00001234 ",), ("PLM-00001234",), ("\tplm-é1",)], "sku string")
     assert [r.k for r in df.select(sku_key("sku").alias("k")).collect()] == \
         ["PLM-00001234", "PLM-00001234", "PLM-é1"]
+
+
+def test_stock_report_and_row_dump(spark, tmp_path):
+    rows = [(7, "a", "2.50", 4), (-8, "a", None, 3), (9, None, "1.00", -2), (10, "", "9.99", None)]
+    made = spark.createDataFrame(rows, "product_id long, category string, unit_price string, stock_qty int")\
+        .withColumn("unit_price", F.col("unit_price").cast("decimal(12,2)"))
+    made.write.parquet(str(tmp_path / "products.parquet"))
+    out = str(tmp_path / "report")
+    for _ in range(2):  # the second run replaces the first one's file
+        report = products.product_stock_report(spark, str(tmp_path), out)
+    got = {(r.is_total, r.category): (r.n_products, r.total_stock, str(r.stock_value)) for r in report.collect()}
+    assert got == {(False, "a"): (2, 7, "10.00"), (False, None): (1, -2, "-2.00"), (False, ""): (1, 0, "0.00"),
+                   (True, None): (4, 5, "8.00")}
+    assert len(list((tmp_path / "report").glob("part-*.csv"))) == 1
+    none = products.stock_totals(made.limit(0)).collect()
+    assert [(r.is_total, r.n_products, r.total_stock, r.stock_value) for r in none] == [(True, 0, 0, 0)]
+    lines = products.product_row_dump(spark, str(tmp_path), str(tmp_path / "dump"))
+    assert sorted(r.value for r in lines.collect()) == ["Row(num=-8)", "Row(num=10)", "Row(num=7)", "Row(num=9)"]

@@ -29,13 +29,18 @@ def test_tokens_follow_java_split(spark, lines):
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(st.tuples(CELLS, CELLS), min_size=1, max_size=20))
 def test_csv_round_trip_is_exact(spark, tmp_path_factory, rows):
-    # the exact options keep NULL apart from '' except for a cell equal to the NULL marker itself
-    rows = [r for r in rows if "\\N" not in r]
-    if not rows:
-        return
     data = [(i, a, b) for i, (a, b) in enumerate(rows)]
     df = spark.createDataFrame(data, "i long, a string, b string")
     out = str(tmp_path_factory.mktemp("rt") / "csv")
     sinks.write_csv(df, out, single_file="shuffle", **csv.ROUND_TRIP_WRITE)
     back = csv.read_csv_typed(spark, out, df.schema, **csv.ROUND_TRIP_READ)
     assert sorted(map(tuple, back.collect())) == sorted(data)
+
+
+def test_csv_round_trip_of_one_column(spark, tmp_path):
+    cells = [None, "", "\\N", " a ", "b\nc", "\"", "NULL"]
+    df = spark.createDataFrame([(c,) for c in cells], "a string")
+    out = str(tmp_path / "one")
+    sinks.write_csv(df, out, single_file="shuffle", **csv.ROUND_TRIP_WRITE)
+    back = [r.a for r in csv.read_csv_typed(spark, out, df.schema, **csv.ROUND_TRIP_READ).collect()]
+    assert sorted(back) == sorted(cells[1:])  # the NULL is a blank line

@@ -143,3 +143,10 @@ def test_distinct_words_large_vocabulary_within_five_percent(spark):
     df = spark.createDataFrame([(line,) for line in lines], "line string").repartition(8)
     got = text.estimate_distinct_words(df).collect()[0].n_distinct
     assert abs(got - 60000) <= 0.05 * 60000
+
+
+def test_characteristic_words(spark):
+    lines = spark.createDataFrame([("f", 1, "a a b"), ("f", 1, "a a b"), ("g", 1, "b c"), ("h", 1, " ")],
+                                  "file_name string, line_no long, line string")
+    got = [tuple(r) for r in text.characteristic_words(lines, k=1).orderBy("file_name").collect()]
+    assert got == [("f", 1, "a", 2, 1, 2.197225), ("g", 1, "c", 1, 1, 1.098612)]
