@@ -163,8 +163,8 @@ class PrefixTree:
     below share; looks up linked sets that are not yet in the same group.
 
     For each branch at the root it also keeps the least and greatest number of values
-    that its sets have in each of RANGES parts of the value space.  From these follows,
-    for all branches at once, how many values must differ at least."""
+    that its sets have in each residue class modulo RANGES.  From these follows, for all
+    branches at once, how many values must differ at least."""
 
     RANGES = 64
 
@@ -184,7 +184,7 @@ class PrefixTree:
         return i
 
     def _profile(self, values: np.ndarray) -> np.ndarray:
-        counts = np.bincount((values >> np.uint64(58)).astype(np.int64), minlength=self.RANGES)
+        counts = np.bincount(values % self.RANGES, minlength=self.RANGES)
         return np.minimum(counts, 32766).astype(np.int16)
 
     def add(self, i: int, values: np.ndarray) -> None:
@@ -244,12 +244,23 @@ class PrefixTree:
             stack += [(node, passed, missed) for node in children.values()]
 
 
+def rare_first(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The sets with each n-gram replaced by its rank, from the rarest n-gram on.
+
+    Passages that many sets hold then stand at the end and do not bring unlike sets
+    together in one branch of the tree."""
+    names, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(names), np.int64)
+    rank[np.lexsort((names, counts))] = np.arange(len(names))
+    return [np.sort(part) for part in np.split(rank[at], np.cumsum([len(s) for s in sets])[:-1])]
+
+
 def link_sets(ids: list[int], sets: list[np.ndarray], sides: list[int], percent: int) -> list[tuple[int, int]]:
     """For each set that is linked to others, its id and one that stands for its group.
 
     With sides 1 and 2, only links between the sides are looked for; side 0 is one block
     joined with itself."""
-    tree = PrefixTree(percent, len(ids))
+    tree, sets = PrefixTree(percent, len(ids)), rare_first(sets)
     for i in sorted(range(len(ids)), key=lambda i: (sides[i], len(sets[i]))):
         if sides[i] != 1:
             for j in tree.links(i, sets[i]):
