@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from batchyard.operators.partitioning import materialize
 from batchyard.sources.tables import read_table
 
-__all__ = ["materialize", "parts_for", "read_table", "text_bytes"]
+__all__ = ["materialize", "number_rows", "parts_for", "read_table", "text_bytes"]
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a column ``_row`` that is never null and different in each row."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
 
 
 def text_bytes(docs: DataFrame) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.llm import ngram_join, packing, quality_classifier, substring_dedup, toxicity
-from batchyard.llm.storage import materialize, read_table
+from batchyard.llm.storage import materialize, number_rows, read_table
 
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -32,8 +32,14 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    return _keep(docs, ngram_join.ngram_groups(docs).where("doc_id = component_id"))
+    """One row of each group of near copies, that with the smallest doc_id; of rows with the
+    same doc_id too, only one stays."""
+    rows = number_rows(docs)
+    groups = ngram_join.ngram_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
