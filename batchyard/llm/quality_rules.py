@@ -21,7 +21,6 @@ BROADCAST_ROWS = 2_000_000
 _BETWEEN = "[\\x20\\x09-\\x0D]+"
 _SPACES = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
-_PLACE = (1 << 20) - 1
 
 
 def _words(text: Column) -> Column:
@@ -60,12 +59,12 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     return [math.log(a / b) + shift for a, b in zip(among, everywhere)]
 
 
-def _repeated_places(grams: Column, sorted_: Column) -> Column:
-    """Places of the values that occur twice or more; ``sorted_`` holds value bits and place."""
-    value = lambda i: F.get(grams, F.get(sorted_, i).bitwiseAND(F.lit(_PLACE)).cast("int"))
+def _repeated_places(sorted_: Column) -> Column:
+    """Places of the values that occur twice or more; ``sorted_`` holds (value, place)."""
+    value = lambda i: F.get(sorted_, i)["value"]
     return F.sort_array(F.transform(
         F.filter(sorted_, lambda x, i: F.coalesce(value(i) == value(i - 1), F.lit(False))
-                 | F.coalesce(value(i) == value(i + 1), F.lit(False))), lambda x: x.bitwiseAND(F.lit(_PLACE))))
+                 | F.coalesce(value(i) == value(i + 1), F.lit(False))), lambda x: x["place"]))
 
 
 def rate(docs: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATIO) -> DataFrame:
@@ -95,8 +94,8 @@ def rate(docs: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATIO)
     windows = hashed.select("*", grams.alias("grams")).withColumn("ratio", total / F.greatest(2 * n - 1, F.lit(1)))
     several = F.size(F.array_distinct("grams")) < F.size("grams")
     placed = windows.withColumn("sorted", F.when(several, F.sort_array(F.transform(
-        "grams", lambda x, i: F.shiftleft(x, 20).bitwiseOR(i.cast("long"))))))
-    repeated = placed.withColumn("places", F.when(F.col("sorted").isNotNull(), _repeated_places(F.col("grams"), F.col("sorted"))))
+        "grams", lambda x, i: F.struct(x.alias("value"), i.alias("place"))))))
+    repeated = placed.withColumn("places", F.when(F.col("sorted").isNotNull(), _repeated_places(F.col("sorted"))))
     covered = F.aggregate(F.zip_with("places", F.slice("places", 2, F.greatest(F.size("places"), F.lit(1))),
                                      lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3))),
                           F.lit(0).cast("long"), lambda s, x: s + x)

@@ -71,6 +71,13 @@ def test_rule_counts_equal_brute_force(spark):
         assert not (failed and r.kept)
 
 
+def test_repeats_far_apart_in_a_very_long_text(spark):
+    text = " ".join(map(str, range(1_100_000))) + " 0 1 2"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = quality_rules.rate(docs, [0.0] * quality_rules.BUCKETS).first()
+    assert (row.n_words, row.n_repeat_words, row.base_failed) == (1_100_003, 6, False)
+
+
 def test_models_on_unseen_labels(spark, sf_dir):
     sf_dir = f"{sf_dir}/../sf0.1"  # enough toxic documents to hold some out
     docs, labels = spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet")
