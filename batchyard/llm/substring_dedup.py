@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.llm.storage import materialize, read_table
+from batchyard.llm.storage import materialize, number_rows, read_table
 from batchyard.llm.words import Words, mix, split_words, text_slices, window_hashes
 
 MIN_WORDS = 35
@@ -61,10 +61,10 @@ def _describe(min_words: int):
                 place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], words.counts)
                 np.cumsum(mix(words.hashes + mix(place.astype(np.uint64), 3), 5), out=sequence[1:])
                 yield pa.record_batch([
-                    part.column("doc_id"), pa.array(words.counts, pa.int64()),
+                    part.column("_row"), pa.array(words.counts, pa.int64()),
                     pa.array((sequence[words.bounds[1:]] - sequence[words.bounds[:-1]]).view(np.int64)),
                     pa.array([_by_text(anchors[a:b], places[a:b]) for a, b in zip(cuts, cuts[1:])], pa.list_(pa.int64()))],
-                    ["doc_id", "n_words", "sequence", "anchors"])
+                    ["_row", "n_words", "sequence", "anchors"])
     return run
 
 
@@ -78,9 +78,9 @@ def _windows(min_words: int):
                 first = first[np.isin(anchors, part.column("live").flatten().to_numpy())]
                 owner = np.searchsorted(words.bounds, first, side="right") - 1
                 yield pa.record_batch([
-                    part.column("doc_id").take(pa.array(owner)), part.column("times").take(pa.array(owner)),
+                    part.column("_row").take(pa.array(owner)), part.column("times").take(pa.array(owner)),
                     pa.array(window_hashes(words.hashes, first, min_words).view(np.int64)),
-                    pa.array((first - words.bounds[owner]).astype(np.int32))], ["doc_id", "times", "window", "start"])
+                    pa.array((first - words.bounds[owner]).astype(np.int32))], ["_row", "times", "window", "start"])
     return run
 
 
@@ -102,43 +102,49 @@ def _remove(min_words: int):
                     spots = (a + np.flatnonzero(keep)).tolist()
                     kept.append(b" ".join([raw[s:e] for s, e in zip(words.starts[spots].tolist(), words.ends[spots].tolist())]))
                     removed.append(b - a - len(spots))
-                yield pa.record_batch([part.column("doc_id"), pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64()),
-                                       pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+                yield pa.record_batch([part.column("_row"), part.column("doc_id"), pa.array(words.counts, pa.int64()),
+                                       pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
+                                      ["_row", "doc_id", "n_words", "n_removed", "kept"])
     return run
 
 
-def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Return (doc_id, n_words, n_removed, kept) for each row of ``docs`` (doc_id, text).
-
-    A word goes if it lies in a window of ``min_words`` words of one document whose word
-    sequence starts anywhere else too, in the same document or another; windows are judged
-    on the texts as given.  ``kept`` joins the other words by single spaces.  A null or
-    blank text has no words and keeps an empty text.  Repeated rows are copies of each
-    other; apart from these, ``doc_id`` must be unique.
-    """
-    docs = docs.select("doc_id", "text")
+def remove_from_rows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``remove_repeats`` for rows that ``number_rows`` has stored; ``_row`` stays."""
+    docs = docs.select("_row", "doc_id", "text")
     described = materialize(docs.mapInArrow(
-        _describe(min_words), "doc_id long, n_words long, sequence long, anchors array<long>"), "anchors")
+        _describe(min_words), "_row long, n_words long, sequence long, anchors array<long>"), "anchors")
     long_enough = described.where(F.col("n_words") >= min_words)
     same = long_enough.groupBy("sequence").agg(F.least(F.count("*"), F.lit(2)).cast("int").alias("times"),
-                                               F.min("doc_id").alias("first"))
-    counted = long_enough.join(same, "sequence").where("doc_id <=> first").dropDuplicates(["doc_id"])
-    anchors = counted.select("doc_id", "times", F.explode("anchors").alias("anchor"))
+                                               F.min("_row").alias("first"))
+    counted = long_enough.join(same, "sequence").where("_row = first")
+    anchors = counted.select("_row", "times", F.explode("anchors").alias("anchor"))
     repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
-    live = materialize(anchors.join(repeated, "anchor").groupBy("doc_id").agg(
+    live = materialize(anchors.join(repeated, "anchor").groupBy("_row").agg(
         F.first("times").alias("times"), F.collect_set("anchor").alias("live")), "live")
-    copies = materialize(long_enough.join(same.where("times > 1"), "sequence").select("doc_id").distinct(), "copies")
+    copies = materialize(long_enough.join(same.where("times > 1"), "sequence").select("_row"), "copies")
 
     # both joins below read the texts from one exchange
-    windows = docs.join(live, "doc_id", "left").mapInArrow(
-        _windows(min_words), "doc_id long, times int, window long, start int")
+    windows = docs.join(live, "_row", "left").mapInArrow(
+        _windows(min_words), "_row long, times int, window long, start int")
     twice = windows.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window")
-    starts = (windows.where("times = 1").join(twice, "window").groupBy("doc_id")
+    starts = (windows.where("times = 1").join(twice, "window").groupBy("_row")
               .agg(F.collect_list("start").alias("starts")))
     marks = starts.withColumn("copied", F.lit(False)).unionByName(
-        copies.select("doc_id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copied")))
-    return docs.join(marks, "doc_id", "left").mapInArrow(
-        _remove(min_words), "doc_id long, n_words long, n_removed long, kept string")
+        copies.select("_row", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copied")))
+    return docs.join(marks, "_row", "left").mapInArrow(
+        _remove(min_words), "_row long, doc_id long, n_words long, n_removed long, kept string")
+
+
+def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Return (doc_id, n_words, n_removed, kept) for each row of ``docs`` (doc_id, text).
+
+    A word goes if it lies in a window of ``min_words`` words of one document whose word
+    sequence starts anywhere else too, in the same document or another; windows are judged
+    on the texts as given.  ``kept`` joins the other words by single spaces.  A null or
+    blank text has no words and keeps an empty text.  Rows count as documents of their own,
+    also where ``doc_id`` is null or occurs twice, so repeated rows are copies of each other.
+    """
+    return remove_from_rows(number_rows(docs.select("doc_id", "text")), min_words).drop("_row")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

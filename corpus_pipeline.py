@@ -7,6 +7,8 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +16,24 @@ from batchyard.llm import ngram_join, packing, quality_classifier, substring_ded
 from batchyard.llm.storage import materialize, number_rows, read_table
 
 
-def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` returns.  It gets their texts with a number for
+    each row as doc_id, so rows whose own doc_id is null or not unique are judged alone."""
+    rows = number_rows(docs)
+    kept = judge(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic."""
     model = toxicity.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return _keep(docs, toxicity.toxicity(docs, model).where("not toxic"))
+    return _keep(docs, lambda rows: toxicity.toxicity(rows, model).where("not toxic"))
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality_classifier.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return _keep(docs, quality_classifier.quality(docs, model).where("predicted = 1"))
+    return _keep(docs, lambda rows: quality_classifier.quality(rows, model).where("predicted = 1"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +50,10 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur elsewhere too.  Texts that lose words have
     single spaces between the others; documents that lose all their words go."""
-    found = substring_dedup.remove_repeats(docs).where("n_removed > 0").select(
-        "doc_id", F.col("kept").alias("_kept")).dropDuplicates(["doc_id"])
+    rows = number_rows(docs)
+    found = substring_dedup.remove_from_rows(rows).where("n_removed > 0").select("_row", F.col("kept").alias("_kept"))
     text = F.coalesce("_kept", "text")
-    return (docs.join(found, "doc_id", "left").where("_kept is null or _kept <> ''")
+    return (rows.join(found, "_row", "left").where("_kept is null or _kept <> ''")
             .withColumn("text", text)
             .withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long")))
             .select(docs.columns))

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from batchyard.llm import substring_dedup
 
 
 def made_up_text(name, n):
@@ -16,3 +17,19 @@ def test_one_of_repeated_rows_stays(spark):
     long, short, other = made_up_text("a", 60), made_up_text("b", 10), made_up_text("c", 50)
     rows = [(1, long), (1, long), (2, short), (2, short), (3, other), (4, long)]
     assert deduplicated(spark, rows) == [(1, long), (2, short), (3, other)]
+
+
+def test_rows_without_doc_id_are_documents_too(spark, small_dir):
+    texts = [made_up_text(name, 60) for name in "abc"]
+    shared = made_up_text("s", 40)
+    rows = [(None, texts[0]), (None, texts[1] + " " + shared), (None, texts[0]), (5, texts[2] + " " + shared)]
+    assert deduplicated(spark, rows) == sorted([(None, texts[0]), (None, texts[1]), (5, texts[2])], key=str)
+    docs = spark.createDataFrame([(None, texts[0], 1), (7, texts[1], 1)], "doc_id long, text string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.reject_toxic(spark, docs, small_dir).collect()} == {None, 7}
+
+
+def test_repeats_among_rows_without_doc_id(spark):
+    text = made_up_text("a", 60)
+    docs = spark.createDataFrame([(None, text), (None, text), (None, made_up_text("b", 40))], "doc_id long, text string")
+    rows = substring_dedup.remove_repeats(docs).collect()
+    assert sorted((r.n_words, r.n_removed) for r in rows) == [(40, 0), (60, 60), (60, 60)]
