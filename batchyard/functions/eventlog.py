@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 _L = T.LongType()
 _S = T.StringType()
 _B = T.BooleanType()
@@ -78,11 +76,9 @@ LISTENER_SCHEMA = T.StructType([
     _f("description", _S),
     _f("physicalPlanDescription", _S),
     _f("time", _L),
-    _f(CORRUPT, _S),
 ])
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Event type names, as Spark writes them in the Event field.
 APP_START = "SparkListenerApplicationStart"
@@ -119,9 +115,8 @@ def app_id_from_path(file_name: Column | str) -> Column:
 
 
 def prune_schema(paths: list[str] | tuple[str, ...]) -> T.StructType:
-    """The part of ``LISTENER_SCHEMA`` holding ``paths`` (dotted field names),
-    plus ``Event`` and the corrupt-record column.  Jackson skips every other
-    field without building values for it."""
+    """The part of ``LISTENER_SCHEMA`` holding ``paths`` (dotted field names) and
+    ``Event``.  Jackson skips every other field without building values for it."""
     wanted = ["Event", *paths]
 
     def keep(schema: T.StructType, prefixes: list[list[str]]) -> T.StructType:
@@ -136,34 +131,34 @@ def prune_schema(paths: list[str] | tuple[str, ...]) -> T.StructType:
                 fields.append(T.StructField(field.name, keep(field.dataType, below), True))
         return T.StructType(fields)
 
-    pruned = keep(LISTENER_SCHEMA, [w.split(".") for w in wanted])
-    return pruned.add(T.StructField(CORRUPT, _S, True))
+    return keep(LISTENER_SCHEMA, [w.split(".") for w in wanted])
 
 
 def parse_lines(lines: DataFrame, fields: list[str] | tuple[str, ...] = (),
                 line_col: str = "line") -> DataFrame:
     """Add ``ev`` (the decoded event, holding ``fields``) and ``valid``.
 
-    A line is valid when it is one JSON object with a string ``Event``.  A line
-    whose fields do not fit the declared types is still valid (the misfit
-    fields read as NULL).  Not valid are a cut line, one with text after the
-    object, single quotes or NaN, and one whose ``Event`` is not a string.
+    A line is valid when it is one whole JSON object with a string ``Event``.  A line
+    whose fields do not fit the declared types is still valid (the misfit fields read as
+    NULL).  Not valid are a cut line, one with anything before or after the object, single
+    quotes or NaN, and one whose ``Event`` is not a string.
+
+    A decoder stops at the end of an object and does not see what follows.  The line is
+    therefore decoded as the first of two elements of an array: whatever follows the object
+    breaks the array or changes the number of its elements.
 
     The decoding sits in a generator, which filters are not pushed through,
     so each line is decoded once however many conditions later read it.
     """
     raw = F.col(line_col)
-    decoded = F.from_json(raw, prune_schema(fields), JSON_OPTIONS)
-    parsed = lines.select("*", F.explode(F.array(decoded)).alias("ev"))
-    # Spark writes Event first; only other lines, and those that the decoder found
-    # fault with or that may hold a second object, are parsed again as a whole.
-    usual = (F.col(f"ev.{CORRUPT}").isNull() & raw.rlike(r'^\{"Event":"')
-             & raw.rlike(r"\}\s*\z") & ~raw.rlike(r"\}\s*,?\s*\{"))
-    whole = F.try_parse_json(raw)
-    strict = ((F.schema_of_variant(F.try_variant_get(whole, "$.Event", "variant")) == "STRING")
-              & (F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1))
-    valid = F.coalesce(F.col("ev.Event").isNotNull() & F.when(usual, True).otherwise(strict), F.lit(False))
-    return parsed.withColumn("valid", valid)
+    pair = F.from_json(F.concat(F.lit("["), raw, F.lit(",{}]")), T.ArrayType(prune_schema(fields)), JSON_OPTIONS)
+    parsed = lines.select("*", F.explode(F.array(pair)).alias("_pair"))
+    ev = F.get("_pair", F.lit(0))
+    # Spark writes Event first; for other lines the type of Event is looked up.
+    text_event = raw.rlike(r'^\s*\{\s*"Event"\s*:\s*"') | (F.schema_of_variant(
+        F.try_variant_get(F.try_parse_json(raw), "$.Event", "variant")) == "STRING")
+    valid = F.coalesce((F.size("_pair") == 2) & ev["Event"].isNotNull() & text_event, F.lit(False))
+    return parsed.withColumns({"ev": ev, "valid": valid}).drop("_pair")
 
 
 def with_app_id(lines: DataFrame, file_col: str = "file_name") -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _col(c: Column | str) -> Column:
@@ -34,3 +37,15 @@ def email_key(email: Column | str) -> Column:
 def sku_key(sku: Column | str) -> Column:
     """SKU compared without ASCII case and surrounding white space."""
     return ascii_upper(strip_space(sku))
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text in composed Unicode form (NFC), which no SQL function gives."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+
+def loose_key(text: Column | str) -> Column:
+    """Text compared without case, Unicode form and surrounding white space; NULL if
+    nothing is left of it."""
+    return F.nullif(F.lower(strip_space(composed(_col(text)))), F.lit(""))

@@ -621,7 +621,7 @@ def stage_critical_path(raw: DataFrame) -> DataFrame:
 
 # -- queries ------------------------------------------------------------------
 
-def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
+def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw lines, spread over all cores when the input has few splits:
     decoding JSON is the CPU-heavy step of every event-log job."""
     return spread(read_table(spark, base_dir, TABLE), LINE_KEY)
@@ -632,73 +632,73 @@ def eventlog_parse(spark: SparkSession, base_dir: str, target: str | None = None
     ``<target>/kind=events`` and invalid lines to ``<target>/kind=quarantine``;
     return the typed rows read back."""
     target = target or session.scratch_path(spark, "eventlog-parsed")
-    write_classified(classify_lines(_raw(spark, base_dir)), target)
+    write_classified(classify_lines(raw_lines(spark, base_dir)), target)
     return read_classified(spark, target, "events")
 
 
 def eventlog_job_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return job_summary(_raw(spark, base_dir))
+    return job_summary(raw_lines(spark, base_dir))
 
 
 def eventlog_stage_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stage_metrics(_raw(spark, base_dir))
+    return stage_metrics(raw_lines(spark, base_dir))
 
 
 def eventlog_app_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return app_summary(_raw(spark, base_dir))
+    return app_summary(raw_lines(spark, base_dir))
 
 
 def eventlog_task_failures_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
-    return task_failures_by_host(_raw(spark, base_dir))
+    return task_failures_by_host(raw_lines(spark, base_dir))
 
 
 def eventlog_stragglers(spark: SparkSession, base_dir: str, factor: float = 3.0,
                         min_tasks: int = 5) -> DataFrame:
-    return stragglers(_raw(spark, base_dir), factor, min_tasks)
+    return stragglers(raw_lines(spark, base_dir), factor, min_tasks)
 
 
 def eventlog_executor_usage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return executor_usage(_raw(spark, base_dir))
+    return executor_usage(raw_lines(spark, base_dir))
 
 
 def eventlog_job_shuffle_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return job_shuffle_bytes(_raw(spark, base_dir))
+    return job_shuffle_bytes(raw_lines(spark, base_dir))
 
 
 def eventlog_stage_retries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stage_retries(_raw(spark, base_dir))
+    return stage_retries(raw_lines(spark, base_dir))
 
 
 def eventlog_daily_job_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_job_counts(_raw(spark, base_dir))
+    return daily_job_counts(raw_lines(spark, base_dir))
 
 
 def eventlog_stage_runtime_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stage_runtime_quantiles(_raw(spark, base_dir))
+    return stage_runtime_quantiles(raw_lines(spark, base_dir))
 
 
 def eventlog_stage_critical_path(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stage_critical_path(_raw(spark, base_dir))
+    return stage_critical_path(raw_lines(spark, base_dir))
 
 
 def eventlog_stage_skew(spark: SparkSession, base_dir: str, min_tasks: int = 5) -> DataFrame:
-    return stage_skew(_raw(spark, base_dir), min_tasks)
+    return stage_skew(raw_lines(spark, base_dir), min_tasks)
 
 
 def eventlog_task_runtime_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return task_runtime_model(_raw(spark, base_dir))
+    return task_runtime_model(raw_lines(spark, base_dir))
 
 
 def eventlog_unfinished_apps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return unfinished_apps(_raw(spark, base_dir))
+    return unfinished_apps(raw_lines(spark, base_dir))
 
 
 def eventlog_sql_durations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sql_durations(_raw(spark, base_dir))
+    return sql_durations(raw_lines(spark, base_dir))
 
 
 def eventlog_app_config(spark: SparkSession, base_dir: str) -> DataFrame:
-    return app_config(_raw(spark, base_dir))
+    return app_config(raw_lines(spark, base_dir))
 
 
 # -- incremental ingestion -----------------------------------------------------
@@ -750,7 +750,7 @@ def eventlog_incremental_ingest(spark: SparkSession, base_dir: str,
                                 target: str | None = None) -> DataFrame:
     """Ingest until a run finds nothing new; return the ingested table."""
     target = target or session.scratch_path(spark, "eventlog-ingest")
-    raw = _raw(spark, base_dir)
+    raw = raw_lines(spark, base_dir)
     while ingest_new_lines_once(spark, raw, target) is not None:
         pass
     table = ingested_events(spark, target)

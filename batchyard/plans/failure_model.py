@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions import eventlog as E
-from batchyard.plans.eventlog import _raw, ev, is_event, valid_events
+from batchyard.plans.eventlog import raw_lines, ev, is_event, valid_events
 from batchyard.operators.partitioning import materialize
 
 FEATURES = ["n_stages", "n_tasks_planned", "max_parents", "submit_hour",
@@ -125,4 +125,4 @@ def failure_predictions(raw: DataFrame, reg_param: float = 0.01) -> DataFrame:
 
 
 def eventlog_job_failure_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return failure_predictions(_raw(spark, base_dir))
+    return failure_predictions(raw_lines(spark, base_dir))

@@ -14,6 +14,13 @@ LINES = [
     ('{"Event":"X"}{"Event":"Y"}', False),
     ('{"Event":"X"} , {"Event":"Y"}', False),
     ("{'Event':'X'}", False),
+    ('{"Event":"SparkListenerJobEnd","Job ID":1}ob ID":1}', False),
+    ('{"Event":"X"} junk}', False),
+    ('{"Event":"X"}}', False),
+    ('{"Event":"X"}]}', False),
+    ('{"Event":"X"}],[{}', False),
+    ('[]', False),
+    ('', False),
     ('{"Event":"X","v":NaN}', False),
     ('{"Event":"X"', False),
     ('["Event"]', False),
