@@ -86,6 +86,13 @@ TASK_FAILURES_BY_HOST_SQL = _EVENTS_SQL + (
     "count(*)::BIGINT AS n_failed, count(DISTINCT app_id)::BIGINT AS n_apps FROM e "
     "WHERE event = 'SparkListenerTaskEnd' AND (j->>'$.\"Task Info\".Failed')::BOOLEAN GROUP BY 1, 2")
 
+HOST_FAILURE_WINDOWS_SQL = _EVENTS_SQL + (
+    ", t AS (SELECT (j->>'$.\"Task Info\".\"Finish Time\"')::BIGINT AS finish, j->>'$.\"Task Info\".Host' AS host, "
+    "coalesce((j->>'$.\"Task Info\".Failed')::BOOLEAN, false) AS failed FROM e WHERE event = 'SparkListenerTaskEnd') "
+    "SELECT finish - finish % 600000 AS window_ms, host, count(*)::BIGINT AS n_tasks, "
+    "(count(*) FILTER (WHERE failed))::BIGINT AS n_failed FROM t "
+    "WHERE finish IS NOT NULL AND host IS NOT NULL GROUP BY 1, 2")
+
 DAILY_JOB_COUNTS_SQL = _EVENTS_SQL + (
     ", ends AS (SELECT app_id, (j->>'$.\"Job ID\"')::BIGINT AS job_id, "
     "arg_min(j->>'$.\"Job Result\".Result', (j->>'$.\"Completion Time\"')::BIGINT) AS result, "

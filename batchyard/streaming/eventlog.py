@@ -1,18 +1,20 @@
-"""Job and stage tables kept current while event-log lines arrive.
+"""Job, stage and host tables kept current while event-log lines arrive.
 
-Input files hold (file_name, line_no, line) rows.  Per-key aggregates live in
-the stream's state store; every batch appends the rows of the keys it changed
-to the target's change log, and the table is the newest row per key.
+Input files hold (file_name, line_no, line) rows.  Starts and ends of jobs, which copies
+do not change, live in the stream's state store; every batch appends the rows of the jobs it
+changed to the target's change log.  Counts of tasks are totals over distinct lines, which
+need no state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions import eventlog as E
 from batchyard.plans.eventlog import JOB_FIELDS, LINE_KEY, ev, is_event, valid_events
-from batchyard.streaming.tables import BATCH_COL, append_changes, compact_changes, current_rows
+from batchyard.streaming.line_totals import current_totals, run_totals
+from batchyard.streaming.tables import append_changes, compact_changes, current_rows
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -72,27 +74,49 @@ def job_summary_table(spark: SparkSession, target: str) -> DataFrame:
         "app_id", "job_id", (F.col("completed") - F.col("submitted")).alias("duration_ms"), "result")
 
 
+def _task_ends(spark: SparkSession, source_dir: str, max_files_per_trigger: int, fields: tuple[str, ...]) -> DataFrame:
+    return valid_events(_lines(spark, source_dir, max_files_per_trigger), fields).filter(is_event(E.TASK_END))
+
+
+def _flag(field: str) -> Column:
+    return F.coalesce(ev(field), F.lit(False)).cast("long")
+
+
 def run_stage_metrics(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                       max_files_per_trigger: int = 1, compact_every: int = 10) -> None:
     """Keep per-stage-attempt counts; a (file_name, line_no) seen again,
     in the same or a later batch, counts once."""
     fields = ("Stage ID", "Stage Attempt ID", "Task Info.Failed", "Task Metrics.Executor Run Time")
-    tasks = (valid_events(_lines(spark, source_dir, max_files_per_trigger), fields)
-             .filter(is_event(E.TASK_END))
-             .select("file_name", "line_no", "app_id",
-                     ev("Stage ID").alias("stage_id"), ev("Stage Attempt ID").alias("attempt"),
-                     ev("Task Info.Failed").alias("failed"),
-                     ev("Task Metrics.Executor Run Time").alias("run"))
-             .dropDuplicates(LINE_KEY))
-    stages = tasks.groupBy("app_id", "stage_id", "attempt").agg(
-        F.count(F.lit(1)).cast("long").alias("n_tasks"),
-        F.count_if(F.coalesce(F.col("failed"), F.lit(False))).cast("long").alias("n_failed"),
-        F.coalesce(F.sum("run"), F.lit(0)).cast("long").alias("run_ms"))
-    _run(spark, stages, STAGE_KEYS, target, checkpoint, compact_every)
+    tasks = _task_ends(spark, source_dir, max_files_per_trigger, fields).select(
+        *LINE_KEY, "app_id", ev("Stage ID").alias("stage_id"), ev("Stage Attempt ID").alias("attempt"),
+        F.lit(1).cast("long").alias("n_tasks"), _flag("Task Info.Failed").alias("n_failed"),
+        F.coalesce(ev("Task Metrics.Executor Run Time"), F.lit(0)).alias("run_ms"))
+    run_totals(tasks, STAGE_KEYS, target, checkpoint, compact_every)
 
 
 def stage_metrics_table(spark: SparkSession, target: str) -> DataFrame:
-    rows = current_rows(spark, target, STAGE_KEYS)
-    if rows is None:
-        return spark.createDataFrame([], STAGE_METRICS_SCHEMA)
-    return rows.drop(BATCH_COL)
+    rows = current_totals(spark, target, STAGE_KEYS)
+    return spark.createDataFrame([], STAGE_METRICS_SCHEMA) if rows is None else rows
+
+
+HOST_KEYS = ["window_ms", "host"]
+HOST_WINDOWS_SCHEMA = "window_ms bigint, host string, n_tasks bigint, n_failed bigint"
+
+
+def run_host_windows(spark: SparkSession, source_dir: str, target: str, checkpoint: str, window_ms: int = 600_000,
+                     max_files_per_trigger: int = 1, fold_every: int = 10) -> None:
+    """Keep the tasks that ended on each host, and those that failed, in windows of
+    ``window_ms`` by their finish time.  A line counts in its own window however late it
+    comes, and once however often it comes.  Killed tasks are not failed."""
+    finish, host = ev("Task Info.Finish Time"), ev("Task Info.Host")
+    fields = ("Task Info.Finish Time", "Task Info.Host", "Task Info.Failed")
+    tasks = (_task_ends(spark, source_dir, max_files_per_trigger, fields)
+             .filter(finish.isNotNull() & host.isNotNull())
+             .select(*LINE_KEY, (finish - F.pmod(finish, F.lit(window_ms))).alias("window_ms"), host.alias("host"),
+                     F.lit(1).cast("long").alias("n_tasks"), _flag("Task Info.Failed").alias("n_failed")))
+    run_totals(tasks, HOST_KEYS, target, checkpoint, fold_every)
+
+
+def host_windows_table(spark: SparkSession, target: str) -> DataFrame:
+    rows = current_totals(spark, target, HOST_KEYS)
+    return spark.createDataFrame([], HOST_WINDOWS_SCHEMA) if rows is None else rows

@@ -114,3 +114,28 @@ def test_change_log_compaction_keeps_the_newest_rows(spark, tmp_path):
     assert tables.append_changes(spark, root, 2, rows([(2, "d"), (3, "e")]))
     got = sorted((r.k, r.v) for r in tables.current_rows(spark, root, ["k"]).collect())
     assert got == [(1, "c"), (2, "d"), (3, "e")]
+
+
+def test_host_windows_take_late_lines_and_copies(spark, tmp_path):
+    # made-up task ends; minute 9 belongs to the first ten minutes, minute 10 to the next
+    def line(n, minute, host="h", failed="false"):
+        info = f'"Host":"{host}","Finish Time":{minute * 60_000},"Failed":{failed}'
+        return "app", n, f'{{"Event":"SparkListenerTaskEnd","Task Info":{{{info}}}}}'
+
+    arrivals = [[line(1, 10), line(2, 25, failed="true"), line(2, 25, failed="true")],
+                [line(3, 9), line(1, 10), ("app", 4, '{"Event":"SparkListenerTaskEnd"}')],
+                [line(5, 1, "H", "true"), line(3, 9), line(6, 11)]]
+    folder, target, ckpt = (str(tmp_path / name) for name in ("in", "out", "ckpt"))
+    for k, rows in enumerate(arrivals):  # each start finds one new file
+        spark.createDataFrame(rows, stream_eventlog.LINES_SCHEMA).coalesce(1).write.parquet(f"{folder}/{k}")
+        stream_eventlog.run_host_windows(spark, folder, target, ckpt, fold_every=2)
+    got = sorted(tuple(r) for r in stream_eventlog.host_windows_table(spark, target).collect())
+    assert got == [(0, "H", 1, 1), (0, "h", 1, 0), (600_000, "h", 2, 0), (1_200_000, "h", 1, 1)]
+
+
+def test_host_windows_match_sql(spark, sf_dir, tmp_path):
+    raw = read_table(spark, sf_dir, eventlog.TABLE)
+    folder, target = str(tmp_path / "lines"), str(tmp_path / "hosts")
+    raw.repartition(3).write.parquet(folder)
+    stream_eventlog.run_host_windows(spark, folder, target, str(tmp_path / "ckpt"))
+    assert_matches_sql(stream_eventlog.host_windows_table(spark, target), sf_dir, eventlog.HOST_FAILURE_WINDOWS_SQL)
