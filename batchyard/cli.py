@@ -10,8 +10,9 @@ there; a target holding the input is refused).  Jobs that maintain their own
 target (daily refresh, incremental export, merges, ingestion) use
 ``--output`` as that target.  ``--as-of`` sets the daily refresh's run time.
 File jobs (``clean_indicators``, ``crud_people``, ``word_count``,
-``export_table``) read a CSV file, a text folder or a JDBC table named by
-``--input``; the database password is read from the environment variable
+``export_table`` and others) read a CSV file, a folder or a JDBC table named by
+``--input``; ``import_event_logs`` and ``list_files`` turn a real folder into the table that the
+event-log and landing-folder jobs read; the database password is read from the environment variable
 named by ``--password-env``, never from the command line.
 """
 
@@ -23,8 +24,9 @@ import sys
 
 from batchyard.operators import aggregates
 from batchyard.operators.sinks import check_target
-from batchyard.plans import eventlog, failure_model, files, indicators, people, products, text
+from batchyard.plans import eventlog, eventlog_runs, failure_model, files, indicators, people, products, text
 from batchyard.session import build_session
+from batchyard.sources.files import list_files, read_event_log_lines
 from batchyard.sources.jdbc import connection_properties
 
 # Jobs whose result is a table the command writes to --output.
@@ -47,12 +49,14 @@ TABLE_JOBS = {
     "people_change_history": people.people_change_history,
     "people_without_edits": people.people_without_edits,
     "people_shared_emails": people.people_shared_emails,
+    "people_duplicate_groups": people.people_duplicate_groups,
     "append_people_inserts": people.append_people_inserts,
     "product_sku_conflicts": products.product_sku_conflicts,
     "file_manifest": files.file_manifest,
     "latest_file_versions": files.latest_file_versions,
     "folder_size_rollup": files.folder_size_rollup,
     "landing_batch_status": files.landing_batch_status,
+    "landing_total_bytes": files.landing_total_bytes,
     "eventlog_job_summary": eventlog.eventlog_job_summary,
     "eventlog_stage_metrics": eventlog.eventlog_stage_metrics,
     "eventlog_app_summary": eventlog.eventlog_app_summary,
@@ -70,6 +74,9 @@ TABLE_JOBS = {
     "eventlog_unfinished_apps": eventlog.eventlog_unfinished_apps,
     "eventlog_sql_durations": eventlog.eventlog_sql_durations,
     "eventlog_app_config": eventlog.eventlog_app_config,
+    "eventlog_hourly_load": eventlog_runs.eventlog_hourly_load,
+    "eventlog_slower_runs": eventlog_runs.eventlog_slower_runs,
+    "eventlog_missed_days": eventlog_runs.eventlog_missed_days,
 }
 
 # Jobs that write and maintain their own target folder.
@@ -85,16 +92,28 @@ TARGET_JOBS = {
 
 # Jobs over files or a database rather than Parquet tables: --input is a CSV
 # file or folder, a text folder, or (for export_table) the JDBC table name.
-FILE_JOBS = ["clean_indicators", "crud_people", "word_count", "export_table"]
+FILE_JOBS = ["clean_indicators", "clean_indicators_folder", "crud_people", "word_count", "export_table",
+             "import_event_logs", "list_files"]
+
+# Tables made from a folder: the other jobs read them as listener_events.parquet and
+# file_listing.parquet.
+FOLDER_TABLES = {"import_event_logs": read_event_log_lines, "list_files": list_files}
 
 
 def run_file_job(spark, job: str, source: str, output: str, url: str | None = None,
                  user: str | None = None, password_env: str | None = None,
                  driver: str | None = None, partition_column: str | None = None,
-                 num_partitions: int | None = None) -> None:
+                 num_partitions: int | None = None, columns: list[str] | None = None,
+                 marker: str = indicators.UNITS_MARKER) -> None:
     """Run a job that reads files or a database table."""
+    renames = dict(column.rsplit("=", 1) for column in columns or [])
     if job == "clean_indicators":
-        indicators.clean_indicators_file(spark, source, output, read_options={}, write_options={})
+        indicators.clean_indicators_file(spark, source, output, read_options={}, write_options={},
+                                         columns=renames or indicators.TABLE_COLUMNS, marker=marker)
+    elif job == "clean_indicators_folder":
+        indicators.clean_indicators_folder(spark, source, output, renames or indicators.PUBLISHED_COLUMNS, marker=marker)
+    elif job in FOLDER_TABLES:
+        FOLDER_TABLES[job](spark, source).write.mode("overwrite").parquet(output)
     elif job == "crud_people":
         people.crud_people_csv(spark, source, output, read_options={}, write_options={})
     elif job == "word_count":
@@ -143,13 +162,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--driver", default=None, help="JDBC driver class for export_table")
     parser.add_argument("--partition-column", default=None, help="integral column for parallel reads")
     parser.add_argument("--num-partitions", type=int, default=None, help="parallel JDBC reads")
+    parser.add_argument("--column", action="append", metavar="HEADER=NAME",
+                        help="column to keep when cleaning indicators, and its new name; repeat for each, the "
+                             "one with the year first")
+    parser.add_argument("--marker", default=indicators.UNITS_MARKER, help="text in the first column of rows to drop")
     args = parser.parse_args(argv)
     spark = build_session(f"batchyard-{args.job}")
     try:
         if args.job in FILE_JOBS:
             run_file_job(spark, args.job, args.input, args.output, args.url, args.user,
                          args.password_env, args.driver, args.partition_column,
-                         args.num_partitions)
+                         args.num_partitions, args.column, args.marker)
         else:
             run(spark, args.job, args.input, args.output, args.as_of)
     finally:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.paths import (base_name, epoch_micros, epoch_seconds, folder_prefixes,
                                        is_hidden)
+from batchyard.operators import aggregates
 from batchyard.sources.tables import read_table
 
 TABLE = "file_listing"
@@ -41,6 +42,8 @@ LATEST_FILE_VERSIONS_SQL = (
     "SELECT base AS base_name, path, modification_time, length, n_versions::BIGINT AS n_versions "
     "FROM r WHERE rn = 1")
 
+LANDING_TOTAL_BYTES_SQL = "SELECT sum(length)::DECIMAL(38, 0) AS total_bytes FROM file_listing"
+
 SUCCESS_MARKER = "_SUCCESS"
 
 LANDING_BATCH_STATUS_SQL = (
@@ -122,3 +125,8 @@ def folder_size_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_batch_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completeness report of every landing batch folder."""
     return batch_status(read_table(spark, base_dir, TABLE))
+
+
+def landing_total_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes of all files in the landing folders, hidden and empty ones included."""
+    return aggregates.sum_reduce(read_table(spark, base_dir, TABLE), "length", "total_bytes", exact_decimal=True)

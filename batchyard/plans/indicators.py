@@ -9,6 +9,8 @@ ingested twice.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,12 @@ from batchyard.sources.tables import read_table
 TABLE = "indicator_rows"
 UNITS_MARKER = "Units"
 KEPT_COLUMNS = ["description", "population", "unemployment_rate"]
-RENAMES = {"description": "year"}
+# Columns to keep and their names in the result; the first one holds the year or the marker.
+# The second mapping is for files as statistical offices publish them.
+TABLE_COLUMNS = {"description": "year", "population": "population", "unemployment_rate": "unemployment_rate"}
+PUBLISHED_COLUMNS = {"Description": "year", "Population (GB+NI)": "population",
+                     "Unemployment rate": "unemployment_rate"}
 NUMBER_COLUMNS = ["population", "unemployment_rate", "gdp_growth", "cpi", "bank_rate"]
-CLEAN_SCHEMA = "year string, population string, unemployment_rate string"
 
 # DuckDB statements over ``indicator_rows`` stating the exact results.
 CLEAN_INDICATORS_SQL = (
@@ -31,6 +36,8 @@ CLEAN_INDICATORS_SQL = (
     "WHERE description IS DISTINCT FROM 'Units' AND description IS NOT NULL "
     "AND population IS NOT NULL AND unemployment_rate IS NOT NULL")
 
+CLEAN_INDICATOR_FOLDER_SQL = CLEAN_INDICATORS_SQL.replace("SELECT ", "SELECT file_name AS source_file, ", 1)
+
 UNITS_ROWS_SQL = (
     "SELECT description, population, unemployment_rate FROM indicator_rows "
     "WHERE description = 'Units'")
@@ -77,13 +84,14 @@ UNEMPLOYMENT_YEARLY_CHANGE_SQL = (
 
 # -- building blocks --------------------------------------------------------
 
-def clean_rows(raw: DataFrame) -> DataFrame:
-    """Keep year, population and unemployment rate; drop Units rows (exact
-    match, NULL descriptions stay for the NULL step) and incomplete rows."""
-    kept = transforms.select_columns(raw, KEPT_COLUMNS)
-    no_units = transforms.drop_equal_null_safe(kept, "description", UNITS_MARKER)
+def clean_rows(raw: DataFrame, columns: Mapping[str, str] = TABLE_COLUMNS, key: str | None = None,
+               marker: str = UNITS_MARKER, carried: Sequence[str] = ()) -> DataFrame:
+    """Keep ``carried`` and ``columns`` (old name: new name); drop the rows whose ``key``, by
+    default the first of ``columns``, is exactly ``marker``, and rows with a NULL."""
+    kept = transforms.select_columns(raw, [*carried, *columns])
+    no_units = transforms.drop_equal_null_safe(kept, key or next(iter(columns)), marker)
     complete = transforms.drop_nulls(no_units)
-    return transforms.rename_columns(complete, RENAMES)
+    return transforms.rename_columns(complete, columns)
 
 
 def units_rows(raw: DataFrame) -> DataFrame:
@@ -149,19 +157,34 @@ def yearly_change(data: DataFrame) -> DataFrame:
 # -- queries ------------------------------------------------------------------
 
 def clean_indicators_file(spark: SparkSession, source: str, target: str,
-                          read_options: dict | None = None,
-                          write_options: dict | None = None) -> DataFrame:
-    """Clean an indicator CSV (header, all strings) into one CSV file.
+                          read_options: dict | None = None, write_options: dict | None = None,
+                          columns: Mapping[str, str] = TABLE_COLUMNS, key: str | None = None,
+                          marker: str = UNITS_MARKER) -> DataFrame:
+    """Clean an indicator CSV (header, all strings) into one CSV file; see ``clean_rows``.
 
     The target folder is replaced; a target holding the source is refused.
     Returns the written file read back as strings.
     """
     read_options = dict(read_options if read_options is not None else csv.ROUND_TRIP_READ)
     write_options = dict(write_options if write_options is not None else csv.ROUND_TRIP_WRITE)
-    raw = csv.read_csv_strings(spark, source, **read_options)
-    sinks.write_csv(clean_rows(raw), target, header=True, mode="overwrite",
-                    single_file="shuffle", **write_options)
-    return csv.read_csv_typed(spark, target, CLEAN_SCHEMA, **read_options)
+    cleaned = clean_rows(csv.read_csv_strings(spark, source, **read_options), columns, key, marker)
+    sinks.write_csv(cleaned, target, header=True, mode="overwrite", single_file="shuffle", **write_options)
+    return csv.read_csv_typed(spark, target, cleaned.schema, **read_options)
+
+
+def clean_indicators_folder(spark: SparkSession, source: str, target: str,
+                            columns: Mapping[str, str] = PUBLISHED_COLUMNS, key: str | None = None,
+                            marker: str = UNITS_MARKER) -> DataFrame:
+    """Clean all indicator CSV files under ``source``, whatever the order of their columns, into
+    CSV part files with a header, and keep each row's source file.
+
+    The target folder is replaced; a target holding a source file is refused.
+    Returns the written rows read back as strings.
+    """
+    raw = csv.read_csv_folder(spark, source, list(columns), "source_file", **csv.ROUND_TRIP_READ)
+    cleaned = clean_rows(raw, columns, key, marker, carried=["source_file"])
+    sinks.write_csv(cleaned, target, header=True, mode="overwrite", **csv.ROUND_TRIP_WRITE)
+    return csv.read_csv_typed(spark, target, cleaned.schema, **csv.ROUND_TRIP_READ)
 
 
 def indicator_units_rows(spark: SparkSession, base_dir: str) -> DataFrame:

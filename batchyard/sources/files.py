@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from batchyard import fs
+
 LISTING_COLUMNS = ["path", "modification_time", "length"]
 
 
@@ -50,30 +52,39 @@ def uri_path(path: Column) -> Column:
     return F.array_join(F.concat(F.array(head), rest), "/")
 
 
+def file_in(spark: SparkSession, root: str) -> Column:
+    """Path of a row's source file relative to the folder ``root`` that is being read, as the
+    file is named; for ``root`` itself, if that is a file, its name."""
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
+    folder = re.sub(scheme, "", fs.qualify(spark, root)).strip("/") + "/"
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.regexp_replace(F.url_decode(encoded), scheme, "")
+    return F.when(path.startswith(folder), F.substr(path, F.lit(len(folder) + 1)))\
+        .otherwise(F.regexp_extract(path, "[^/]*$", 0))
+
+
 def read_event_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Event-log files under ``log_dir`` as (file_name, line_no, line).
+    """Event-log files at any depth under ``log_dir`` as (file_name, line_no, line).
 
-    Files are read as ordinary splittable text, so a large log is spread over
+    Plain logs, those of running applications and the parts of rolled logs are read in one
+    scan.  Files are read as ordinary splittable text, so a large log is spread over
     many tasks.  Lines are numbered without gathering a file anywhere: within
     one split the rows arrive in file order with consecutive row ids, and each
     split's first line number is one plus the line counts of the earlier splits
     of the same file, taken from a small per-split table.
-    ``file_name`` is the path relative to ``log_dir``.
+    ``file_name`` is the path relative to ``log_dir``.  Only a line feed ends a line.
     """
-    root = log_dir.rstrip("/") + "/"
-    rows = (spark.read.option("recursiveFileLookup", "true").text(log_dir)
-            .select(F.col("_metadata.file_path").alias("path"),
+    rows = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(log_dir)
+            .select(file_in(spark, log_dir).alias("file_name"),
                     F.col("_metadata.file_block_start").alias("block"),
                     F.monotonically_increasing_id().alias("row_id"),
                     F.col("value").alias("line")))
-    splits = rows.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"),
-                                               F.min("row_id").alias("first_id"))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("path", "block", "first_id",
+    splits = rows.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"),
+                                                    F.min("row_id").alias("first_id"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "block", "first_id",
                             F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    relative = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split(":", 1)[-1]), "")
-    numbered = rows.join(offsets, ["path", "block"])
-    return numbered.select(
-        relative.alias("file_name"),
+    return rows.join(offsets, ["file_name", "block"]).select(
+        "file_name",
         (F.col("before") + F.col("row_id") - F.col("first_id") + 1).cast("long").alias("line_no"),
         "line")

@@ -69,22 +69,38 @@ SMALL_CSV = (
 )
 
 
-def test_clean_pipeline_on_a_wide_file(spark, tmp_path):
-    from batchyard.operators import sinks, transforms
-    from batchyard.sources import csv
+CLEANED = [("1901", "110", "4.5"), ("1903", "1,300", "6.25")]
+
+
+def test_clean_a_published_file(spark, tmp_path):
+    from batchyard import cli
     src = tmp_path / "macro.csv"
     src.write_text(SMALL_CSV)
-    raw = csv.read_csv_strings(spark, str(src))
-    kept = transforms.select_columns(raw, ["Description", "Population (GB+NI)", "Unemployment rate"])
-    no_units = transforms.drop_equal_null_safe(kept, "Description", "Units")
-    renamed = transforms.rename_columns(transforms.drop_nulls(no_units), {
-        "Description": "year", "Population (GB+NI)": "population",
-        "Unemployment rate": "unemployment_rate"})
-    out = str(tmp_path / "clean")
-    sinks.write_csv(renamed, out, single_file="shuffle")
+    got = indicators.clean_indicators_file(spark, str(src), str(tmp_path / "clean"), columns=indicators.PUBLISHED_COLUMNS)
+    assert got.columns == ["year", "population", "unemployment_rate"]
+    assert sorted(tuple(r) for r in got.collect()) == CLEANED
+    out = str(tmp_path / "by-command")
+    cli.run_file_job(spark, "clean_indicators", str(src), out, columns=[
+        "Description=year", "Population (GB+NI)=population", "Unemployment rate=unemployment_rate"])
     assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == 1
-    back = csv.read_csv_strings(spark, out).collect()
-    assert sorted(tuple(r) for r in back) == [("1901", "110", "4.5"), ("1903", "1,300", "6.25")]
+    assert sorted(tuple(r) for r in spark.read.csv(out, header=True).collect()) == CLEANED
+    other = indicators.clean_indicators_file(spark, str(src), str(tmp_path / "other"), key="Notes", marker="no rate",
+                                             columns={"Description": "year", "Notes": "notes"})
+    assert sorted(tuple(r) for r in other.collect()) == [("1903", "quoted comma"), ("Units", "text")]
+
+
+def test_clean_a_folder_whose_columns_change_places(spark, tmp_path):
+    folder = tmp_path / "macro files"
+    (folder / "a+b 100%").mkdir(parents=True)
+    (folder / "one.csv").write_text(SMALL_CSV)
+    (folder / "a+b 100%" / "zwei é.csv").write_text(  # made-up values
+        'Notes,Unemployment rate,Description,"Population (GB+NI)"\n"a ""note"",\nin two lines",7,1950,9\n,%,Units,000s\n')
+    got = indicators.clean_indicators_folder(spark, str(folder), str(tmp_path / "clean"))
+    assert sorted(tuple(r) for r in got.collect()) == [("a+b 100%/zwei é.csv", "1950", "9", "7"),
+                                                       *[("one.csv", *row) for row in CLEANED]]
+    (folder / "bad.csv").write_text("Description,Notes\n1901,x\n")
+    with pytest.raises(Exception, match="no column Population"):
+        indicators.clean_indicators_folder(spark, str(folder), str(tmp_path / "clean"))
 
 
 def test_clean_file_round_trip_and_refusal(spark, tmp_path):

@@ -145,12 +145,14 @@ def test_event_log_folder_reader(spark, tmp_path):
     rolled.mkdir(parents=True)
     (rolled / "events_1_app-1").write_text('{"Event":"A"}\n{"Event":"B"}\n')
     (tmp_path / "logs" / "local-9.inprogress").write_text('{"Event":"C"}\n{"Eve')
+    (tmp_path / "logs" / "my log+1 %41").write_text('a\r\n\nb\n')
     lines = files.read_event_log_lines(spark, str(tmp_path / "logs"))
     got = sorted(tuple(r) for r in lines.collect())
     assert got == [("eventlog_v2_app-1/events_1_app-1", 1, '{"Event":"A"}'),
                    ("eventlog_v2_app-1/events_1_app-1", 2, '{"Event":"B"}'),
                    ("local-9.inprogress", 1, '{"Event":"C"}'),
-                   ("local-9.inprogress", 2, '{"Eve')]
+                   ("local-9.inprogress", 2, '{"Eve'),
+                   ("my log+1 %41", 1, "a\r"), ("my log+1 %41", 2, ""), ("my log+1 %41", 3, "b")]
     from batchyard.plans import eventlog
     assert sorted(r.app_id for r in eventlog.parsed_rows(lines).collect()) == ["app-1", "app-1", "local-9"]
 
