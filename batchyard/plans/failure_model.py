@@ -1,13 +1,16 @@
 """Predicting Spark job failures from what is known early in a job.
 
-Features of a job come from its JobStart line (stage count, planned tasks,
-widest fan-in, hour of submission) and from the tasks of its first stage that
-ended within EARLY_MS of the submission.  Nothing that is only known when a stage
-or the job ends is a feature.  The label is whether its JobEnd says
-``JobFailed``; jobs without an end are scored but not trained on.  A logistic
-regression (Spark ML, trained on the executors) is fitted on the jobs of most
+Features of a job come from its JobStart line (stage count, planned tasks, widest fan-in,
+hour of submission), from the executor memory that its application asked for, from the
+application's jobs that had ended by the submission, and from the tasks of the job's first
+stage that ended within EARLY_MS of it.  Nothing that is known only later is a feature.
+
+The label is whether the JobEnd says ``JobFailed``.  A job that has ended within EARLY_MS
+leaves nothing to predict, and one without an end has no label: both are scored, but
+neither trained on nor fit for measuring; ``running`` tells the jobs that were still running.  A
+logistic regression (Spark ML, trained on the executors) is fitted on the jobs of most
 applications; the jobs of applications whose id hashes into the held-out
-fifth are kept for measuring accuracy, so no application is seen in both.
+fifth are kept for measuring, so no application is seen in both.
 """
 
 from __future__ import annotations
@@ -15,16 +18,17 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchyard.functions import eventlog as E
 from batchyard.plans.eventlog import raw_lines, ev, is_event, valid_events
 from batchyard.operators.partitioning import materialize
 
-FEATURES = ["n_stages", "n_tasks_planned", "max_parents", "submit_hour",
-            "first_stage_tasks", "first_stage_failed", "first_stage_failed_share"]
+FEATURES = ["n_stages", "n_tasks_planned", "max_parents", "submit_hour", "executor_memory",
+            "earlier_jobs", "earlier_failed_share", "first_stage_tasks", "first_stage_failed", "first_stage_failed_share"]
 EARLY_MS = 3000
+DEFAULT_MEMORY_MB = 1024  # what Spark gives an executor if nothing is asked for
 HOLDOUT_BUCKETS = 5
 
 
@@ -32,20 +36,42 @@ def _compact_events(raw: DataFrame) -> DataFrame:
     """The JobStart, JobEnd and TaskEnd lines the features need, decoded once
     into narrow typed rows (copies collapsed)."""
     fields = ("Job ID", "Submission Time", "Job Result.Result", "Stage IDs", "Stage Infos",
-              "Stage ID", "Stage Attempt ID", "Task Info.Failed", "Task Info.Finish Time")
-    wanted = is_event(E.JOB_START) | is_event(E.JOB_END) | is_event(E.TASK_END)
+              "Stage ID", "Stage Attempt ID", "Task Info.Failed", "Task Info.Finish Time",
+              "Completion Time", "Spark Properties")
+    wanted = is_event(E.JOB_START) | is_event(E.JOB_END) | is_event(E.TASK_END) | is_event(E.ENV_UPDATE)
     return valid_events(raw, fields).filter(wanted).select(
         "file_name", "line_no", "app_id", ev("Event").alias("event"),
         ev("Job ID").alias("job_id"), ev("Submission Time").alias("submitted"),
         ev("Job Result.Result").alias("result"), ev("Stage IDs").alias("ids"),
         ev("Stage Infos").alias("infos"), ev("Stage ID").alias("stage_id"),
         ev("Stage Attempt ID").alias("attempt"), ev("Task Info.Finish Time").alias("finished"),
-        ev("Task Info.Failed").alias("failed"))
+        ev("Task Info.Failed").alias("failed"), ev("Completion Time").alias("completed"),
+        F.try_element_at(ev("Spark Properties"), F.lit("spark.executor.memory")).alias("memory"))
+
+
+def _megabytes(memory: str) -> Column:
+    """An executor memory setting such as ``512m`` or ``2g``; NULL in any other form."""
+    number = F.regexp_extract(memory, r"^(\d{1,9})[mMgG]?$", 1).try_cast("double")
+    return F.when(F.lower(memory).endswith("g"), number * 1024).otherwise(number)
+
+
+def _earlier_jobs(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """(app_id, job_id, earlier_jobs, earlier_failed_share): the application's jobs that had
+    ended when a job was submitted.  One running sum over starts and ends gives both."""
+    moments = ends.select("app_id", F.lit(None).cast("long").alias("job_id"), F.col("completed").alias("at"),
+                          F.lit(1).alias("done"), F.col("failed").cast("int").alias("failed")).unionAll(
+        starts.select("app_id", "job_id", F.col("submitted").alias("at"), F.lit(0), F.lit(0)))
+    so_far = Window.partitionBy("app_id").orderBy("at")
+    return (moments.withColumns({"done": F.sum("done").over(so_far), "failed": F.sum("failed").over(so_far)})
+            .filter(F.col("job_id").isNotNull())
+            .select("app_id", "job_id", F.col("done").cast("double").alias("earlier_jobs"),
+                    (F.col("failed") / F.greatest("done", F.lit(1))).alias("earlier_failed_share")))
 
 
 def job_features(raw: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """One row per (app_id, job_id) with a JobStart: the features and the
-    label (1 failed, 0 succeeded, NULL without an end).  ``events`` may be a
+    label (1 failed, 0 succeeded, NULL without an end), and whether it was still running
+    after EARLY_MS.  ``events`` may be a
     stored copy of ``_compact_events(raw)``."""
     events = events if events is not None else _compact_events(raw)
     event = F.col("event")
@@ -76,15 +102,21 @@ def job_features(raw: DataFrame, events: DataFrame | None = None) -> DataFrame:
                  F.count_if(F.coalesce("failed", F.lit(False))).cast("double").alias("first_stage_failed")))
     ends = (events.filter(event == E.JOB_END)
             .groupBy("app_id", "job_id")
-            .agg(F.max(F.col("result") == "JobFailed").alias("failed")))
-    joined = jobs.join(early, ["app_id", "job_id"], "left").join(ends, ["app_id", "job_id"], "left")
+            .agg(F.max(F.col("result") == "JobFailed").alias("failed"), F.min("completed").alias("completed")))
+    memory = (events.filter(event == E.ENV_UPDATE).groupBy("app_id")
+              .agg(F.max(_megabytes("memory")).alias("executor_memory")))
+    earlier = _earlier_jobs(jobs, ends.filter("completed is not null"))
+    joined = (jobs.join(early, ["app_id", "job_id"], "left").join(ends, ["app_id", "job_id"], "left")
+              .join(earlier, ["app_id", "job_id"]).join(memory, "app_id", "left")
+              .withColumn("executor_memory", F.log2(F.coalesce("executor_memory", F.lit(DEFAULT_MEMORY_MB)))))
     return joined.select(
         "app_id", "job_id",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURES[:-1]],
         F.when(F.col("first_stage_tasks") > 0,
                F.col("first_stage_failed") / F.col("first_stage_tasks"))
         .otherwise(F.lit(0.0)).alias("first_stage_failed_share"),
-        F.col("failed").cast("int").alias("label"))
+        F.col("failed").cast("int").alias("label"),
+        F.coalesce(F.col("completed") > F.col("submitted") + EARLY_MS, F.lit(True)).alias("running"))
 
 
 def is_holdout(app_id) -> F.Column:
@@ -92,7 +124,7 @@ def is_holdout(app_id) -> F.Column:
 
 
 def failure_predictions(raw: DataFrame, reg_param: float = 0.01) -> DataFrame:
-    """(app_id, job_id, holdout, label, p_fail, predicted) for every job.
+    """(app_id, job_id, holdout, label, p_fail, predicted, running) for every job.
 
     Fitting is one Spark ML job over the training jobs; the model then
     scores every job, held-out and unlabelled ones included.
@@ -105,14 +137,14 @@ def failure_predictions(raw: DataFrame, reg_param: float = 0.01) -> DataFrame:
                        "failure-model-features")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     vectors = assembler.transform(data)
-    train = vectors.filter(~F.col("holdout") & F.col("label").isNotNull())
+    train = vectors.filter(~F.col("holdout") & F.col("running") & F.col("label").isNotNull())
     classes = [r["label"] for r in train.select("label").distinct().collect()]
     if len(classes) < 2:
         # Nothing to learn from: no ended jobs, or every training job ended alike.
         rate = float(classes[0]) if classes else None
         return data.select("app_id", "job_id", "holdout", "label",
                            F.lit(rate).cast("double").alias("p_fail"),
-                           F.lit(None if rate is None else int(rate)).cast("int").alias("predicted"))
+                           F.lit(None if rate is None else int(rate)).cast("int").alias("predicted"), "running")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features").fit(train)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                                maxIter=100, family="binomial").fit(
@@ -121,7 +153,7 @@ def failure_predictions(raw: DataFrame, reg_param: float = 0.01) -> DataFrame:
     return scored.select(
         "app_id", "job_id", "holdout", "label",
         vector_to_array("probability")[1].alias("p_fail"),
-        F.col("prediction").cast("int").alias("predicted"))
+        F.col("prediction").cast("int").alias("predicted"), "running")
 
 
 def eventlog_job_failure_model(spark: SparkSession, base_dir: str) -> DataFrame:

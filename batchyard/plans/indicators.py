@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from batchyard import session
 from batchyard.functions.numbers import blank, is_year, parse_plain_number, trim_spaces
 from batchyard.operators import aggregates, inspection, sinks, transforms
+from batchyard.operators.partitioning import materialize
 from batchyard.sources import csv
 from batchyard.sources.tables import read_table
 
@@ -99,14 +100,17 @@ def units_rows(raw: DataFrame) -> DataFrame:
         transforms.filter_equals(raw, "description", UNITS_MARKER), KEPT_COLUMNS)
 
 
-def split_data_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed data rows, quarantined rows) after collapsing copied rows.
+def distinct_rows(raw: DataFrame) -> DataFrame:
+    return transforms.dedupe_copies(raw.select("file_name", "row_no", "description", *NUMBER_COLUMNS))
+
+
+def split_data_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed data rows, quarantined rows) of ``distinct_rows``.
 
     A data row's trimmed description is four ASCII digits; numbers are
     parsed after trimming spaces and removing ',' separators, NULL when not a
     plain decimal number.
     """
-    rows = transforms.dedupe_copies(raw.select("file_name", "row_no", "description", *NUMBER_COLUMNS))
     data_flag = is_year("description")
     data = rows.filter(data_flag).select(
         "file_name", "row_no",
@@ -207,7 +211,9 @@ def validate_indicators(spark: SparkSession, base_dir: str, target: str | None =
     """Write typed data rows to ``<target>/data`` and the rest to
     ``<target>/quarantine``; return the data rows read back."""
     target = target or session.scratch_path(spark, "validate-indicators")
-    data, quarantine = split_data_rows(read_table(spark, base_dir, TABLE))
+    # stored, so that copies are removed once for both outputs
+    rows = materialize(distinct_rows(read_table(spark, base_dir, TABLE)), "indicator-rows")
+    data, quarantine = split_data_rows(rows)
     data.write.mode("overwrite").parquet(f"{target}/data")
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/data")
@@ -218,5 +224,5 @@ def indicator_file_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unemployment_yearly_change(spark: SparkSession, base_dir: str) -> DataFrame:
-    data, _ = split_data_rows(read_table(spark, base_dir, TABLE))
+    data, _ = split_data_rows(distinct_rows(read_table(spark, base_dir, TABLE)))
     return yearly_change(data)

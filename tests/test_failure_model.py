@@ -27,6 +27,30 @@ def test_failure_model_beats_the_majority_on_held_out_apps(spark, scale):
     assert accuracy >= baseline
 
 
+def test_failing_jobs_rank_first_on_held_out_apps(spark):
+    """A constant model ranks them no better than chance: 0.5."""
+    raw = read_table(spark, os.path.join(data_root(), "sf0.1"), "listener_history")
+    rows = failure_model.failure_predictions(raw).filter("holdout and running and label is not null").collect()
+    failed, fine = ([r.p_fail for r in rows if r.label == label] for label in (1, 0))
+    assert len(failed) > 50 and len(fine) > 50
+    ranked = sum((a > b) + (a == b) / 2 for a in failed for b in fine) / len(failed) / len(fine)
+    assert ranked > 0.6
+
+
+def test_only_what_was_known_counts(spark):
+    # made-up jobs of one application: job 2 starts after job 1 failed, while job 3 is running
+    start = '{"Event":"SparkListenerJobStart","Job ID":%d,"Submission Time":%d}'
+    end = '{"Event":"SparkListenerJobEnd","Job ID":%d,"Completion Time":%d,"Job Result":{"Result":"%s"}}'
+    lines = [start % (1, 0), end % (1, 2000, "JobFailed"), start % (3, 1000), end % (3, 9000, "JobSucceeded"),
+             start % (2, 5000), '{"Event":"SparkListenerEnvironmentUpdate","Spark Properties":{"spark.executor.memory":"2G"}}']
+    raw = spark.createDataFrame([("app-1", i, line) for i, line in enumerate(lines)],
+                                "file_name string, line_no long, line string")
+    got = {r.job_id: r for r in failure_model.job_features(raw).collect()}
+    assert {i: (r.earlier_jobs, r.earlier_failed_share, r.running) for i, r in got.items()} == {
+        1: (0, 0, False), 2: (1, 1, True), 3: (0, 0, True)}
+    assert {r.executor_memory for r in got.values()} == {11.0}
+
+
 def test_features_read_the_first_stage(spark):
     # made-up event-log lines for one application with two jobs
     lines = [

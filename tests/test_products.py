@@ -99,6 +99,15 @@ def test_by_category_round_trip(spark, base, tmp_path):
     assert len(folders) == n[0][0]
 
 
+def test_odd_categories_have_folders_of_their_own(spark, tmp_path):
+    categories = [None, "", '"', '""x', "a/b c=%", "__HIVE_DEFAULT", " "]
+    rows = spark.createDataFrame(list(enumerate(categories)), "product_id long, category string")
+    rows.write.parquet(str(tmp_path / "products.parquet"))
+    got = products.export_products_by_category(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [r.category for r in got.orderBy("product_id").collect()] == categories
+    assert len([d for d in os.listdir(tmp_path / "out") if d.startswith("category=")]) == len(categories)
+
+
 def test_sku_conflicts_match_sql(spark, base):
     assert_matches_sql(products.product_sku_conflicts(spark, base), base, products.PRODUCT_SKU_CONFLICTS_SQL)
 
