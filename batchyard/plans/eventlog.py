@@ -16,6 +16,8 @@ rows once (``stored``), so no branch decodes the logs again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -719,23 +721,50 @@ def _ingested(spark: SparkSession, root: str, runs: list[int], kind: str) -> Dat
     return spark.read.schema(CLASSIFIED_SCHEMA).parquet(*folders)
 
 
+def _file_marks(raw: DataFrame) -> DataFrame:
+    """(file_name, n_lines, mark) for each file; ``mark`` sums up which lines are there."""
+    return raw.select(*LINE_KEY).distinct().groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.bit_xor(F.xxhash64("line_no")).alias("mark"))
+
+
+def _changed_files(spark: SparkSession, marks: DataFrame, root: str, runs: list[int], bad: DataFrame) -> DataFrame:
+    """Names of files whose lines are not those of the last run that read them, and of files
+    with ``bad`` lines, which may be complete by now."""
+    folders = [(v, f"{commits.version_path(root, v)}/files") for v in runs]
+    known = [spark.read.parquet(f).withColumn("run", F.lit(v)) for v, f in folders if fs.exists(spark, f)]
+    changed = marks
+    if known:
+        last = reduce(DataFrame.unionByName, known).groupBy("file_name").agg(
+            F.max_by(F.struct("n_lines", "mark"), "run").alias("last"))
+        changed = marks.join(last, "file_name", "left").filter(
+            ~F.struct("n_lines", "mark").eqNullSafe(F.col("last")))
+    return changed.select("file_name").union(bad.select("file_name")).distinct()
+
+
 def ingest_new_lines_once(spark: SparkSession, raw: DataFrame, root: str) -> int | None:
     """One ingestion run into the table at ``root``.
 
-    The rows of the committed runs are the record of what was ingested.  A run
-    takes every line that is not among them, in whatever order lines arrive.  A
-    quarantined line is taken again once its text has changed, as when a live
+    Line numbers alone tell which files are new or have other lines than before; only
+    their text is read, so a run without news reads none.  Of these files, a run takes
+    every line that is not among the rows of the committed runs, in whatever order lines
+    arrive.  A quarantined line is taken again once its text has changed, as when a live
     log's last line was half written before.  Returns the committed run, or None
     when nothing was new.  A run stopped before its commit is invisible and is
     redone by the next run.
     """
     done = commits.committed(spark, root)
+    marks = materialize(_file_marks(raw), "file-marks")
     fresh = raw
     if done:
-        key = ["file_name", "line_no"]
-        bad = _ingested(spark, root, done, "quarantine").select(*key, F.col("bad_line").alias("line"))
-        fresh = (raw.join(_ingested(spark, root, done, "events").select(*key), key, "left_anti")
-                 .join(bad, [*key, "line"], "left_anti"))
+        bad = _ingested(spark, root, done, "quarantine").select(*LINE_KEY, F.col("bad_line").alias("line"))
+        changed = materialize(_changed_files(spark, marks, root, done, bad), "changed-files")
+        if changed.isEmpty():
+            return None
+        events = _ingested(spark, root, done, "events").select(*LINE_KEY)
+        fresh = (raw.join(changed, "file_name", "left_semi")
+                 .join(events.join(changed, "file_name", "left_semi"), LINE_KEY, "left_anti")
+                 .join(bad, [*LINE_KEY, "line"], "left_anti"))
+        marks = marks.join(changed, "file_name", "left_semi")
     version = (done[-1] if done else 0) + 1
     path = commits.version_path(root, version)
     # The new lines are decoded once and written in one pass.
@@ -743,6 +772,7 @@ def ingest_new_lines_once(spark: SparkSession, raw: DataFrame, root: str) -> int
     if all(read_classified(spark, f"{path}/lines", kind).isEmpty() for kind in ("events", "quarantine")):
         fs.delete(spark, path)
         return None
+    marks.write.mode("overwrite").parquet(f"{path}/files")
     commits.commit(spark, root, version, {"run": version})
     return version
 

@@ -1,5 +1,7 @@
 """Inputs that look almost right: lines and cells made up for these tests."""
 
+from pyspark.sql import functions as F
+
 from batchyard.functions.numbers import is_year, parse_plain_number
 from batchyard.plans import eventlog
 
@@ -54,3 +56,17 @@ def test_ingestion_takes_late_and_completed_lines(spark, tmp_path):
         assert eventlog.ingest_new_lines_once(spark, _raw(spark, rows), root) is None
     got = sorted((r.line_no, r.event) for r in eventlog.ingested_events(spark, root).collect())
     assert got == [(1, "E1"), (2, "E2"), (3, "E3")]
+
+
+def test_a_run_without_news_reads_no_text(spark, tmp_path):
+    root, event = str(tmp_path / "table"), '{"Event":"E"}'
+    rows = [("a", 1, event), ("a", 1, event), ("b", 1, event)]
+    assert eventlog.ingest_new_lines_once(spark, _raw(spark, rows), root)
+    # reading the text would fail
+    unread = F.concat("line", F.raise_error(F.lit("text was read")))
+    again = _raw(spark, rows).withColumn("line", unread)
+    assert eventlog.ingest_new_lines_once(spark, again, root) is None
+    # another part of a known file, with as many lines as before
+    assert eventlog.ingest_new_lines_once(spark, _raw(spark, [("a", 7, event)]), root)
+    assert sorted((r.file_name, r.line_no) for r in eventlog.ingested_events(spark, root).collect()) == [
+        ("a", 1), ("a", 7), ("b", 1)]
