@@ -1,29 +1,10 @@
-"""Partitioning helpers."""
+"""Stored intermediates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, keys: list[str] | None = None,
-           min_partitions: int | None = None) -> DataFrame:
-    """Spread a DataFrame read in fewer partitions than the cluster has cores.
-
-    A large input arrives in many splits and is returned unchanged; only an
-    input of few splits (a single small file, one row group) gets a
-    repartition, so CPU-heavy work after it uses every core.
-
-    With ``keys`` (near-unique columns) rows are hash-partitioned on them:
-    deterministic without a sort, and a later de-duplication on those keys
-    finds its input already clustered.  Without keys the placement is
-    round-robin.  Neither can be skewed by a hot value.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
 def materialize(df: DataFrame, label: str = "stored") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and
     return it read back.
