@@ -31,6 +31,8 @@ from batchyard.llm.storage import materialize, read_table
 from batchyard.llm.words import mix, split_words, text_slices
 
 BLOCK = 2000
+# Sets that have to share a range before one of them may leave it out.
+CROWD = 4
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,21 +74,24 @@ def _size_classes(percent: int, most: int) -> np.ndarray:
     return np.array(tops)
 
 
-def _ranges(tops: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each size class, how many ranges its sets are cut into, and how many of these
-    may be empty: rarely exceeded by the smallest sets that are cut this way."""
+def _ranges(tops: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each size class, how many ranges its sets are cut into, how many of these may be
+    empty (rarely exceeded by the smallest sets that are cut this way), and how many a set
+    may leave out (at most 255)."""
     differ = 2 * tops * (100 - percent) // (100 + percent) + 1
+    spared = np.minimum(2 + differ // 4, 255)
     smallest = np.r_[0, 0, tops[:-2]][: len(tops)] + 1
-    expected = differ * np.exp(-smallest / differ)
+    expected = (differ + spared) * np.exp(-smallest / (differ + spared))
     spare = 3 + np.ceil(expected + 4 * np.sqrt(expected)).astype(np.int64)
-    return differ + spare, spare
+    return differ + spare + spared, spare, spared
 
 
 def shared_range_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the contents of each set's ranges, with the number of the set.
 
-    Linked sets have at least one key in common.  Each set is cut as its own size class
-    and as the next one ask, so that neighbours in size are cut alike.  Some ranges are
+    Each set is cut as its own size class and as the next one ask, so that neighbours in size
+    are cut alike.  The lowest byte of a key says how many keys of this cut the set may leave
+    out; linked sets have more than that in common.  Some ranges are
     empty by chance.  These are left out, which the number of ranges allows for; only a set
     with more of them than that has keys for its empty ranges as well."""
     sizes = np.diff(bounds)
@@ -94,7 +99,8 @@ def shared_range_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tu
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     tops = _size_classes(percent, int(sizes.max()))
     own = np.searchsorted(tops, sizes)
-    ranges, spares = _ranges(tops, percent)
+    ranges, spares, spared = _ranges(tops, percent)
+    marked = lambda k, key: key & ~np.uint64(255) | spared[k].astype(np.uint64)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     total = np.zeros(len(grams) + 1, np.uint64)
     np.cumsum(mix(grams, 11), out=total[1:])
@@ -106,12 +112,14 @@ def shared_range_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tu
         start = np.flatnonzero(np.r_[True, (which[1:] != which[:-1]) | (owner[1:] != owner[:-1])])
         end = np.r_[start[1:], len(grams)]
         salt = lambda k, w: mix(k.astype(np.uint64) << np.uint64(40) | w.astype(np.uint64), 13)
-        keys.append(mix(total[end] - total[start] + salt(kind[owner[start]], which[start]), 17))
+        kinds = kind[owner[start]]
+        keys.append(marked(kinds, mix(total[end] - total[start] + salt(kinds, which[start]), 17)))
         sets.append(owner[start])
         empty = parts - np.bincount(owner[start], minlength=len(sizes))
         for i in np.flatnonzero((empty > spares[kind]) & (sizes > 0)):
             none = np.setdiff1d(np.arange(parts[i]), which[bounds[i]:bounds[i + 1]])
-            keys.append(mix(salt(np.full(len(none), kind[i]), none), 17))
+            kinds = np.full(len(none), kind[i])
+            keys.append(marked(kinds, mix(salt(kinds, none), 17)))
             sets.append(np.full(len(none), i))
     return np.concatenate(keys), np.concatenate(sets)
 
@@ -306,6 +314,11 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     described = materialize(docs.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_id long"), "sets")
     sets = described.where("n_shingles > 0")
     keys = docs.mapInArrow(_keys(words, percent), "key long, set_id long")
+    shared = keys.withColumn("crowd", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("crowd > 1")
+    # most crowded first; any order will do that is the same for all sets, and copies rank alike
+    spared = F.col("key").bitwiseAND(255)
+    place = F.dense_rank().over(Window.partitionBy("set_id", spared).orderBy(F.desc("crowd"), "key"))
+    keys = shared.withColumn("place", place).where((F.col("place") > spared) | (F.col("crowd") < CROWD))
     # the running first value links each set to the smallest one with its key, row by row
     ahead = F.first("set_id").over(Window.partitionBy("key").orderBy("set_id")
                                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))

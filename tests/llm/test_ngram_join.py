@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from batchyard.llm import ngram_join
 from batchyard.llm.ngram_join import ngram_groups
 
 
@@ -65,3 +66,19 @@ def test_empty_table_and_repeated_rows(spark):
     assert ngram_groups(spark.createDataFrame([], schema)).collect() == []
     twice = spark.createDataFrame([(5, "a b c d e f")] * 2 + [(3, "A b c d e f")], schema)
     assert sorted(map(tuple, ngram_groups(twice).collect())) == [(3, 2, 3), (5, 2, 3), (5, 2, 3)]
+
+
+def test_a_passage_that_many_unlike_texts_share(spark, monkeypatch):
+    tiles = []
+    monkeypatch.setattr("batchyard.llm.ngram_join.materialize",
+                        lambda df, label, keep=ngram_join.materialize: tiles.append((label, keep(df, label))) or tiles[-1][1])
+    rng = random.Random(8)
+    words = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    passage = words(60)
+    rows = [(i, f"{words(90)} {passage} {words(90)}") for i in range(0, 3000, 2)]
+    rows += [(i + 1, f"{text} end") for i, text in rows[:50]]  # a near copy each
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_groups(docs).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+    candidates = next(df for label, df in tiles if label == "clusters")
+    assert candidates.groupBy("component").count().agg({"count": "max"}).first()[0] < 150
