@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.llm.storage import read_table
+from batchyard.llm.storage import materialize, read_table
 from batchyard.llm.words import split_letters, text_slices
 
 GRADES = 3
@@ -40,6 +40,27 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                    pa.array(counts, pa.list_(pa.int64()))], ["toxic", "kinds", "counts"])
 
 
+def _only(words: np.ndarray):
+    """The same rows with no other words than ``words`` (ascending)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds, counts = [], []
+            for kind, count in zip(batch.column("kinds"), batch.column("counts")):
+                kind, count = kind.values.to_numpy(), count.values.to_numpy()
+                kept = np.isin(kind, words)
+                kinds.append(kind[kept])
+                counts.append(count[kept])
+            yield pa.record_batch([batch.column("toxic"), pa.array(kinds, pa.list_(pa.int64())),
+                                   pa.array(counts, pa.list_(pa.int64()))], ["toxic", "kinds", "counts"])
+    return run
+
+
+def _typical(in_toxic, in_texts, n_toxic, n_clean, log=np.log):
+    """Whether words are common in toxic texts and much rarer in clean ones, and their log odds."""
+    odds = log((in_toxic + 0.5) / (n_toxic + 1)) - log((in_texts - in_toxic + 0.5) / (n_clean + 1))
+    return (in_toxic >= 2) & (in_toxic >= 0.005 * n_toxic) & (odds > 1), odds
+
+
 class OrdinalModel:
     """Weights of hashed words (ascending) and the ordered thresholds."""
 
@@ -86,8 +107,7 @@ def fit(toxic: np.ndarray, kinds: list[np.ndarray], counts: list[np.ndarray], st
     counts = np.concatenate(counts)
     in_toxic = np.bincount(column, toxic[owner], minlength=len(names))
     n_toxic, n_clean = toxic.sum(), (~toxic).sum()
-    odds = np.log((in_toxic + 0.5) / (n_toxic + 1)) - np.log((in_texts - in_toxic + 0.5) / (n_clean + 1))
-    common = (in_toxic >= max(2, 0.005 * n_toxic)) & (odds > 1)
+    common, odds = _typical(in_toxic, in_texts, n_toxic, n_clean)
     grade = _grades(toxic, owner, column, counts, np.where(common, odds, 0))
     kept = common[column]
     owner, column = owner[kept], (np.cumsum(common) - 1)[column[kept]]
@@ -110,13 +130,24 @@ def fit(toxic: np.ndarray, kinds: list[np.ndarray], counts: list[np.ndarray], st
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> OrdinalModel:
-    """Fit on at most ``sample_rows`` labelled documents, chosen by a hash of doc_id."""
+    """Fit on at most ``sample_rows`` labelled documents, chosen by a hash of doc_id.
+
+    Only the uses of words that are typical of toxic texts come to the driver; no other word
+    has a part in the model."""
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
-            .mapInArrow(_distinct_words, "toxic int, kinds array<long>, counts array<long>").toArrow())
-    split = lambda name: [np.asarray(x.values) for x in rows.column(name)]
-    return fit(rows.column("toxic").to_numpy() > 0, split("kinds"), split("counts"))
+    schema = "toxic int, kinds array<long>, counts array<long>"
+    # sample_rows bounds what is broadcast
+    rows = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+                       .mapInArrow(_distinct_words, schema), "labelled-words")
+    n_toxic, n_clean = rows.agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") <= 0)).first()
+    words = rows.select("toxic", F.explode("kinds").alias("kind")).groupBy("kind").agg(
+        F.count_if(F.col("toxic") > 0).alias("in_toxic"), F.count(F.lit(1)).alias("in_texts"))
+    typical, _ = _typical(F.col("in_toxic"), F.col("in_texts"), n_toxic, n_clean, F.log)
+    names = words.where(typical).select("kind").toArrow().column("kind").to_numpy()
+    found = rows.mapInArrow(_only(np.sort(names)), schema).toArrow()
+    split = lambda name: [np.asarray(x.values) for x in found.column(name)]
+    return fit(found.column("toxic").to_numpy() > 0, split("kinds"), split("counts"))
 
 
 def _score(model: OrdinalModel):
