@@ -8,14 +8,14 @@ stochastic gradient descent, one document at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.llm.storage import read_table
+from batchyard.llm.storage import read_table, rows_by_verdict
 from batchyard.llm.words import char_ngrams, split_words, sums_by_text, text_slices
 
 BUCKETS = 1 << 17
@@ -97,11 +97,12 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     return fit(texts, rows.column("quality").to_numpy())
 
 
-def _score(model: AveragedVectors):
+def _score(model: AveragedVectors, carried: Sequence[str] = ("doc_id",), name: str = "score"):
+    """``carried`` columns of each row, and the score of its text as ``name``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                yield pa.record_batch([part.column("doc_id"), pa.array(model.score(part.column("text")))], ["doc_id", "score"])
+                yield pa.record_batch([*(part.column(c) for c in carried), pa.array(model.score(part.column("text")))], [*carried, name])
     return run
 
 
@@ -114,6 +115,11 @@ def quality(docs: DataFrame, model: AveragedVectors, keep_from: float = KEEP_FRO
                          (F.col("score") >= keep_from).cast("int").alias("predicted"))
 
 
+def good_rows(docs: DataFrame, model: AveragedVectors, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``docs`` that the model predicts to be good, with all their columns."""
+    return rows_by_verdict(docs, lambda columns, name: _score(model, columns, name), lambda v: v >= keep_from)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labelled ones."""
     docs = read_table(spark, base_dir, "documents")

@@ -11,14 +11,14 @@ documents of the sample by how often they use words that are typical of toxic on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.llm.storage import materialize, read_table
+from batchyard.llm.storage import materialize, read_table, rows_by_verdict
 from batchyard.llm.words import split_letters, text_slices
 
 GRADES = 3
@@ -150,7 +150,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     return fit(found.column("toxic").to_numpy() > 0, split("kinds"), split("counts"))
 
 
-def _score(model: OrdinalModel):
+def _score(model: OrdinalModel, carried: Sequence[str] = ("doc_id",), name: str = "severity"):
+    """``carried`` columns of each row, and the severity of its text as ``name``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
@@ -163,7 +164,7 @@ def _score(model: OrdinalModel):
                 pairs = np.unique(words.text_index()[hit] * max(1, len(model.kinds)) + spot[hit])
                 sums = np.bincount(pairs // max(1, len(model.kinds)), model.weights[pairs % max(1, len(model.kinds))],
                                    minlength=part.num_rows) if len(pairs) else np.zeros(part.num_rows)
-                yield pa.record_batch([part.column("doc_id"), pa.array(model.severity(sums))], ["doc_id", "severity"])
+                yield pa.record_batch([*(part.column(c) for c in carried), pa.array(model.severity(sums))], [*carried, name])
     return run
 
 
@@ -177,6 +178,11 @@ def toxicity(docs: DataFrame, model: OrdinalModel, reject_from: float = REJECT_F
     return scored.withColumn("toxic", F.col("severity") >= reject_from)
 
 
+def clean_rows(docs: DataFrame, model: OrdinalModel, reject_from: float = REJECT_FROM) -> DataFrame:
+    """The rows of ``docs`` that are not toxic, with all their columns."""
+    return rows_by_verdict(docs, lambda columns, name: _score(model, columns, name), lambda v: v < reject_from)
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected severity of every document, learnt from the labelled ones."""
     docs = read_table(spark, base_dir, "documents")

@@ -7,8 +7,6 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +14,16 @@ from batchyard.llm import ngram_join, packing, quality_classifier, substring_ded
 from batchyard.llm.storage import materialize, number_rows, read_table
 
 
-def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` returns.  It gets their texts with a number for
-    each row as doc_id, so rows whose own doc_id is null or not unique are judged alone."""
-    rows = number_rows(docs)
-    kept = judge(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
-
-
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic."""
     model = toxicity.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return _keep(docs, lambda rows: toxicity.toxicity(rows, model).where("not toxic"))
+    return toxicity.clean_rows(docs, model)
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality_classifier.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return _keep(docs, lambda rows: quality_classifier.quality(rows, model).where("predicted = 1"))
+    return quality_classifier.good_rows(docs, model)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

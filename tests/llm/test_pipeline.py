@@ -1,5 +1,7 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from batchyard.llm import substring_dedup
+from batchyard.llm import quality_classifier, substring_dedup, toxicity
 
 
 def made_up_text(name, n):
@@ -33,3 +35,17 @@ def test_repeats_among_rows_without_doc_id(spark):
     docs = spark.createDataFrame([(None, text), (None, text), (None, made_up_text("b", 40))], "doc_id long, text string")
     rows = substring_dedup.remove_repeats(docs).collect()
     assert sorted((r.n_words, r.n_removed) for r in rows) == [(40, 0), (60, 60), (60, 60)]
+
+
+def test_judging_stages_keep_rows_as_they_are(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumn("_score", F.lit("mine"))
+    docs = docs.unionAll(docs.limit(5))
+    for stage, judged in ((corpus_pipeline.reject_toxic, lambda labels: toxicity.toxicity(
+            docs, toxicity.fit_on_labels(docs, labels)).where("not toxic")),
+            (corpus_pipeline.reject_low_quality, lambda labels: quality_classifier.quality(
+                docs, quality_classifier.fit_on_labels(docs, labels)).where("predicted = 1"))):
+        kept = stage(spark, docs, small_dir)
+        assert kept.schema == docs.schema and kept.exceptAll(docs).isEmpty()
+        expected = judged(spark.read.parquet(f"{small_dir}/labels.parquet")).select("doc_id").collect()
+        assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in expected) != []
+        assert stage(spark, docs.limit(0), small_dir).collect() == []
