@@ -2,7 +2,7 @@
 
 A word is a longest run of characters other than space, tab, line feed,
 vertical tab, form feed and carriage return.  Texts are handled in slices of a
-few megabytes, each holding at least one whole text, so memory stays bounded
+megabyte, each holding at least one whole text, so memory stays bounded
 however many rows a batch holds.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
