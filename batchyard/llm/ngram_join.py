@@ -31,8 +31,6 @@ from batchyard.llm.storage import materialize, read_table
 from batchyard.llm.words import mix, split_words, text_slices
 
 BLOCK = 2000
-# Sets that have to share a range before one of them may leave it out.
-CROWD = 4
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -318,7 +316,7 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     # most crowded first; any order will do that is the same for all sets, and copies rank alike
     spared = F.col("key").bitwiseAND(255)
     place = F.dense_rank().over(Window.partitionBy("set_id", spared).orderBy(F.desc("crowd"), "key"))
-    keys = shared.withColumn("place", place).where((F.col("place") > spared) | (F.col("crowd") < CROWD))
+    keys = shared.withColumn("place", place).where(F.col("place") > spared)
     # the running first value links each set to the smallest one with its key, row by row
     ahead = F.first("set_id").over(Window.partitionBy("key").orderBy("set_id")
                                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
