@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -39,20 +42,59 @@ class PieceMemory:
         return b"".join(map(self._new.__getitem__, pieces))
 
 
+class _WordIds(dict):
+    """Ids of words, each worked out by the tokenizer's merges when first asked for.
+
+    About 2 * ``remembered`` words are kept, as in PieceMemory."""
+
+    def __init__(self, tokenizer, remembered: int = 400_000):
+        super().__init__()
+        self._merge, self._spell = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._remembered, self._old = remembered, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._old.get(word)
+        if ids is None:
+            tokens = self._merge(word if word.isascii() else self._spell(word)[0][0])
+            ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        self[word] = ids
+        return ids
+
+    def ids(self, words: list[str]) -> bytes:
+        if len(self) > self._remembered:
+            self._old = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, words))
+
+
 class WordTokenizer:
     """Gives the same ids as the tokenizer on the whole text.
 
-    The tokenizer drops white space and treats each word alone, so a text is cut at
-    spaces and line feeds, and each distinct piece is encoded once."""
+    The tokenizer lower-cases a text, drops white space and treats each run of letters,
+    digit or run of other signs alone, so each distinct one is encoded once.  A text in
+    which ASCII and the letters of Latin-1 are all there is gets cut into these words
+    here; any other text is cut at spaces and line feeds, and the tokenizer does the rest.
+    Files of tokenizers that cut words in another way are refused with a ValueError."""
+
+    SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    _LATIN = re.compile("[ \t\n\x0b\x0c\r!-~À-ÖØ-öø-ÿ]*")
+    _LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
+        cuts = (parts["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        if steps != ["NFC", "Replace", "Lowercase"] or cuts[0].get("pattern") != {"Regex": self.SPLIT}:
+            raise ValueError(f"{path} does not cut texts into lower-case words")
         self._tokenizer = Tokenizer.from_file(path)
         special = self._tokenizer.get_added_tokens_decoder()
         self._mark_id, self._mark = next((i, t.content) for i, t in special.items() if not t.normalized)
-        self._memory = PieceMemory(self._learn)
+        self._special = [t.content for t in special.values()]
+        self._memory, self._words = PieceMemory(self._learn), _WordIds(self._tokenizer)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -71,7 +113,10 @@ class WordTokenizer:
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; none for a null text."""
-        return self._memory.ids((text or "").replace("\n", " ").split(" "))
+        text = text or ""
+        if self._LATIN.fullmatch(text) and not any(s in text for s in self._special):
+            return self._words.ids(self._LATIN_WORDS.findall(text.lower()))
+        return self._memory.ids(text.replace("\n", " ").split(" "))
 
 
 def open_tokenizer(path: str) -> WordTokenizer:
