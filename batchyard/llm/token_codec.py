@@ -30,48 +30,52 @@ BLOCK = 2048
 SEGMENT_IDS = 3_000_000
 PART_BYTES = 24_000_000
 END = 2
-_MAGIC = b"TIDS1"
-_HEAD = struct.Struct("<5sIQII")
+_MAGIC = b"TIDS2"
+_HEAD = struct.Struct("<5s?IQII")
 _U = np.uint64
 _LOW_WORD, _FULL = _U(0xFFFFFFFF), _U(0xFFFFFFFFFFFFFFFF)
 
 
 class _Mixer:
-    """Predictions and their weights in each block, after the ids seen so far."""
+    """Predictions and their weights in each block, after the ids seen so far.
+
+    An entry of ``seen1`` or ``seen2`` is an id times 4 plus how sure it is (0 to 3).  A
+    weight holds how often order 2, order 1 and neither was right, in 20 bits each."""
+
+    FIELD = 20
+    MASK = (1 << FIELD) - 1
 
     def __init__(self, blocks: int):
-        lane = np.arange(blocks)
+        lane, sure = np.arange(blocks), np.arange(16)
         self.row1, self.row2, self.row = lane * 1024, lane * 4096, lane * 16
-        self.next1, self.next2 = np.zeros(blocks * 1024, np.uint16), np.zeros(blocks * 4096, np.uint16)
-        self.sure1, self.sure2 = np.zeros(blocks * 1024, np.uint8), np.zeros(blocks * 4096, np.uint8)
-        sure = np.arange(16)
-        self.right2 = np.tile(1 + 12 * (sure >> 2), blocks).astype(np.int32)
-        self.right1 = np.tile(1 + 6 * (sure & 3), blocks).astype(np.int32)
-        self.wrong = np.full(blocks * 16, 12, np.int32)
+        self.seen1, self.seen2 = np.zeros(blocks * 1024, np.int32), np.zeros(blocks * 4096, np.int32)
+        self.weights = np.tile(1 + 12 * (sure >> 2) | (1 + 6 * (sure & 3)) << self.FIELD | 12 << 2 * self.FIELD, blocks)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
 
     def predict(self, n: int):
         """Ids that orders 2 and 1 predict, and the shares of 4096 that they get."""
         last = self.last[:n]
-        self.at1 = self.row1[:n] + ((last * 40503 >> 6) & 1023)
-        self.at2 = self.row2[:n] + ((last * 2654435761 + self.before[:n] * 40503 >> 9) & 4095)
-        self.id1, self.id2 = self.next1[self.at1], self.next2[self.at2]
-        self.now1, self.now2 = self.sure1[self.at1], self.sure2[self.at2]
-        self.at = self.row[:n] + (self.now2 * np.uint8(4) + self.now1)
-        two, one = self.right2[self.at], self.right1[self.at] * (self.id1 != self.id2)
-        total = two + one + self.wrong[self.at]
-        return self.id2, self.id1, 1 + two * 4000 // total, np.where(one > 0, 1 + one * 4000 // total, 0)
+        mixed = last * 40503
+        self.at1 = self.row1[:n] + (mixed >> 6 & 1023)
+        self.at2 = self.row2[:n] + (last * 2654435761 + self.before[:n] >> 9 & 4095)
+        self.before[:n] = mixed
+        self.entry1, self.entry2 = self.seen1.take(self.at1), self.seen2.take(self.at2)
+        self.sure1, self.sure2 = self.entry1 & 3, self.entry2 & 3
+        self.id1, self.id2 = self.entry1 >> 2, self.entry2 >> 2
+        self.at = self.row[:n] + (self.sure2 * 4 + self.sure1)
+        self.weight = self.weights.take(self.at)
+        apart = self.id1 != self.id2
+        two = (self.weight & self.MASK).astype(np.float32)
+        one = (self.weight >> self.FIELD & self.MASK).astype(np.float32) * apart
+        share = np.float32(4000) / (two + one + (self.weight >> 2 * self.FIELD).astype(np.float32))
+        return self.id2, self.id1, (two * share).astype(np.int64) + 1, (one * share).astype(np.int64) + apart
 
     def learn(self, n: int, ids: np.ndarray, hit2: np.ndarray, hit1: np.ndarray) -> None:
-        self.right2[self.at] += hit2 * np.int32(24)
-        self.right1[self.at] += hit1 * np.int32(24)
-        self.wrong[self.at] += ~(hit2 | hit1) * np.int32(24)
-        hit1 = ids == self.id1
-        for at, hit, old, sure, nexts, sures in ((self.at2, hit2, self.id2, self.now2, self.next2, self.sure2),
-                                                 (self.at1, hit1, self.id1, self.now1, self.next1, self.sure1)):
-            nexts[at] = np.where(sure > 0, old, ids)
-            sures[at] = np.where(hit, np.minimum(sure + np.uint8(1), 3), sure - (sure > 0))
-        self.before[:n] = self.last[:n]
+        self.weights[self.at] = self.weight + (np.int64(24) << self.FIELD * (2 - hit1 - 2 * hit2.astype(np.int64)))
+        fresh = ids << 2
+        for seen, at, entry, sure, hit in ((self.seen2, self.at2, self.entry2, self.sure2, hit2),
+                                           (self.seen1, self.at1, self.entry1, self.sure1, ids == self.id1)):
+            seen[at] = np.where(hit, entry + (sure < 3), np.where(sure > 0, entry - 1, fresh))
         self.last[:n] = ids
 
 
@@ -82,6 +86,16 @@ def _frequencies(counts: np.ndarray) -> np.ndarray:
     return share
 
 
+def _narrow(low: np.ndarray, wide: np.ndarray, hit2: np.ndarray, hit1: np.ndarray,
+            f2: np.ndarray, f1: np.ndarray, first: np.ndarray, share: np.ndarray) -> None:
+    """Take each block's range to the part of its id: order 2's, then order 1's, then order 0's."""
+    part, both = wide >> _U(28), f2 + f1
+    f0 = 4096 - both
+    start = np.where(hit2, 0, np.where(hit1, f2 << 16, (both << 16) + first * f0))
+    low += part * start.view(_U)
+    np.multiply(part, np.where(hit2, f2 << 16, np.where(hit1, f1 << 16, share * f0)).view(_U), out=wide)
+
+
 def _renew(low: np.ndarray, wide: np.ndarray) -> np.ndarray:
     """Blocks that need a new word; narrows a range that lies across two first words."""
     k = np.flatnonzero(wide <= _LOW_WORD)
@@ -92,19 +106,33 @@ def _renew(low: np.ndarray, wide: np.ndarray) -> np.ndarray:
     return k
 
 
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids, the place of each id among them, and their counts."""
+    if not len(ids) or ids.max() >= 1 << 22:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)  # no sorting where ids are as small as a vocabulary's
+    names = np.flatnonzero(counts)
+    place = np.zeros(len(counts), np.int32)
+    place[names] = np.arange(len(names))
+    return names, place.take(ids), counts[names]
+
+
 def encode_segment(doc_ids: list[int | None], docs: list[np.ndarray]) -> bytes:
-    """Code the ids of some documents; at most 65,535 distinct ids."""
-    ids = np.concatenate([np.asarray(d, np.uint32) for d in docs]) if docs else np.empty(0, np.uint32)
-    names, ids_at, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    if len(names) > 65_535:
-        raise ValueError("a segment holds at most 65,535 distinct ids")
+    """Code the ids of some documents.  Where there are more distinct ids than order 0 has
+    shares, each id is coded as two halves."""
+    ids = np.concatenate([np.asarray(d, "<u4") for d in docs]) if docs else np.empty(0, "<u4")
+    names, ids_at, counts = _distinct(ids)
+    halves = len(names) > 65_536
+    if halves:
+        ids = ids.view("<u2")
+        names, ids_at, counts = _distinct(ids)
     blocks = -(-len(ids) // BLOCK)
     words = np.zeros((blocks, BLOCK + 2), "<u4")
     filled = np.zeros(blocks, np.int64)
     if blocks:
         share = _frequencies(counts)
         first = np.r_[0, np.cumsum(share)]
-        steps = np.zeros((blocks, BLOCK), np.uint16)
+        steps = np.zeros((blocks, BLOCK), np.int32)
         steps.reshape(-1)[: len(ids)] = ids_at + 1  # 0 stands for no prediction
         steps = np.ascontiguousarray(steps.T)
         mixer, low, wide = _Mixer(blocks), np.zeros(blocks, _U), np.full(blocks, _FULL)
@@ -115,13 +143,7 @@ def encode_segment(doc_ids: list[int | None], docs: list[np.ndarray]) -> bytes:
             id2, id1, f2, f1 = mixer.predict(n)
             hit2 = now == id2
             hit1 = (now == id1) & ~hit2
-            f0, known = 4096 - f2 - f1, now.astype(np.int64) - 1
-            miss = ~(hit2 | hit1)
-            start = np.where(miss, (f2 + f1 << 16) + first[known] * f0, np.where(hit1, f2 << 16, 0))
-            width = np.where(miss, share[known] * f0, np.where(hit1, f1, f2) << 16)
-            part = wide[:n] >> _U(28)
-            low[:n] += part * start.astype(_U)
-            wide[:n] = part * width.astype(_U)
+            _narrow(low[:n], wide[:n], hit2, hit1, f2, f1, first.take(now - 1), share.take(now - 1))
             k = _renew(low[:n], wide[:n])
             words[k, filled[k]] = low[k] >> _U(32)
             filled[k] += 1
@@ -137,12 +159,12 @@ def encode_segment(doc_ids: list[int | None], docs: list[np.ndarray]) -> bytes:
         np.array([len(d) for d in docs], "<i8").tobytes(), names.astype("<u4").tobytes(), counts.astype("<i8").tobytes(),
         filled.astype("<i8").tobytes(), np.array(sums, "<u4").tobytes()]))
     body = b"".join(words[i, : filled[i]].tobytes() for i in range(blocks))
-    return _HEAD.pack(_MAGIC, len(docs), len(ids), len(names), len(table)) + table + body
+    return _HEAD.pack(_MAGIC, halves, len(docs), len(ids), len(names), len(table)) + table + body
 
 
 def decode_segment(data: bytes) -> tuple[list[int | None], list[np.ndarray]]:
     """The documents of a segment; raises ValueError if a block does not match its checksum."""
-    magic, n_docs, n_ids, n_names, size = _HEAD.unpack_from(data)
+    magic, halves, n_docs, n_ids, n_names, size = _HEAD.unpack_from(data)
     if magic != _MAGIC:
         raise ValueError("not a segment of token ids")
     table, blocks = zlib.decompress(data[_HEAD.size : _HEAD.size + size]), -(-n_ids // BLOCK)
@@ -152,11 +174,11 @@ def decode_segment(data: bytes) -> tuple[list[int | None], list[np.ndarray]]:
         fields.append(np.frombuffer(table, kind, n, at))
         at += fields[-1].nbytes
     there, doc_ids, lengths, names, counts, filled, sums = fields
-    ids = np.zeros((BLOCK, blocks), np.uint16)
+    ids = np.zeros((BLOCK, blocks), np.int32)
     if blocks:
         share = _frequencies(counts)
         first = np.r_[0, np.cumsum(share)]
-        by_slot = np.repeat(np.arange(n_names), share)
+        by_slot = np.repeat(np.arange(n_names, dtype=np.int32), share)
         words = np.frombuffer(data, "<u4", offset=_HEAD.size + size).astype(_U)
         words = np.append(words, _U(0))
         read = np.cumsum(filled) - filled + 2
@@ -172,12 +194,9 @@ def decode_segment(data: bytes) -> tuple[list[int | None], list[np.ndarray]]:
             hit2 = which < f2
             miss = which >= f2 + f1
             hit1 = ~(hit2 | miss)
-            known = by_slot[np.where(miss, (spot - (f2 + f1 << 16)) // f0, 0)]
-            now = np.where(miss, known + 1, np.where(hit1, id1, id2)).astype(np.uint16)
-            start = np.where(miss, (f2 + f1 << 16) + first[known] * f0, np.where(hit1, f2 << 16, 0))
-            width = np.where(miss, share[known] * f0, np.where(hit1, f1, f2) << 16)
-            low[:n] += part * start.astype(_U)
-            wide[:n] = part * width.astype(_U)
+            known = by_slot.take(np.where(miss, (spot - (f2 + f1 << 16)) // f0, 0))
+            now = np.where(miss, known + 1, np.where(hit1, id1, id2))
+            _narrow(low[:n], wide[:n], hit2, hit1, f2, f1, first.take(known), share.take(known))
             k = _renew(low[:n], wide[:n])
             code[k] = code[k] << _U(32) | words[np.minimum(read[k], len(words) - 1)]
             read[k] += 1
@@ -189,6 +208,8 @@ def decode_segment(data: bytes) -> tuple[list[int | None], list[np.ndarray]]:
     for i in range(blocks):
         if zlib.crc32(flat[i * BLOCK : (i + 1) * BLOCK].tobytes()) != sums[i]:
             raise ValueError(f"block {i} is damaged")
+    if halves:
+        flat = flat.astype("<u2").view("<u4")
     return ([d if ok else None for d, ok in zip(doc_ids.tolist(), there)], np.split(flat, np.cumsum(lengths)[:-1]) if n_docs else [])
 
 

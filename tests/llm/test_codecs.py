@@ -1,3 +1,4 @@
+import functools
 import os
 import random
 import zlib
@@ -11,9 +12,14 @@ from batchyard.llm.tokenize import default_tokenizer, open_tokenizer
 ODD_TEXTS = [None, "", " \n", "a", "It's  ONE\ttwo 33 <|endoftext|>x", "é ́x ΑΣ 漢字▁😀", "and&&& a$$$ " * 1500]
 
 
-def reference_ids(text):
+@functools.cache
+def whole_tokenizer():
     from tokenizers import Tokenizer
-    return Tokenizer.from_file(default_tokenizer()).encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(default_tokenizer())
+
+
+def reference_ids(text):
+    return whole_tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
 def test_word_tokenizer_equals_whole_text():
@@ -21,9 +27,22 @@ def test_word_tokenizer_equals_whole_text():
         assert np.frombuffer(open_tokenizer(default_tokenizer()).encode(text), "<u4").tolist() == reference_ids(text)
 
 
+def test_words_of_made_up_signs_equal_whole_text():
+    rng = random.Random(1)
+    for signs in ("ab'stdmrevl ''12¤éÉßÿ×÷À!?.[`{~_<|>\n\t\r\x0b", "aΣσ ǅİ'S1²\x1c\x85\xa0e\u0301.漢"):
+        for _ in range(1500):
+            text = "".join(rng.choice(signs) for _ in range(40))
+            assert np.frombuffer(open_tokenizer(default_tokenizer()).encode(text), "<u4").tolist() == reference_ids(text)
+
+
+def test_other_kinds_of_tokenizers_are_refused():
+    with pytest.raises(ValueError):
+        open_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def test_segments_round_trip_and_report_damage():
     rng = np.random.default_rng(0)
-    for docs in ([], [[2]], [[], [7] * 5000, []], [rng.integers(0, 2**32, 3000), rng.integers(0, 9, 9000)]):
+    for docs in ([], [[2]], [[], [7] * 5000, []], [range(70_000), [2**32 - 1]], [rng.integers(0, 2**32, 3000), rng.integers(0, 9, 9000)]):
         docs = [np.array(d, np.uint32) for d in docs]
         ids = [None if i == 1 else i for i in range(len(docs))]
         data = token_codec.encode_segment(ids, docs)
