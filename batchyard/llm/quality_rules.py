@@ -73,8 +73,8 @@ def rate(docs: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATIO)
     Columns: doc_id, n_words, word_chars (characters in words), n_symbols (characters of
     ``#*$%&|<>``), n_dup_lines (lines with a word that equal an earlier line),
     n_repeat_words (words in 3-word windows found twice or more in the text), base_failed
-    (under 50 words, or more than half of them repeated), ratio (the mean log ratio) and
-    kept.  A null or empty text has no words and fails.
+    (under 50 words, or more than half of them repeated), kept and ratio (the mean log
+    ratio).  A null or empty text has no words and fails.
     """
     text = F.coalesce("text", F.lit(""))
     weights = F.split(F.lit(",".join(f"{x:.5f}" for x in ratios)), ",").cast("array<double>")
@@ -102,7 +102,7 @@ def rate(docs: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATIO)
     base = repeated.withColumn("n_repeat_words", F.coalesce(F.when(F.size("places") > 0, covered), F.lit(0).cast("long")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return base.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                       failed.alias("base_failed"), "ratio", (~failed & (F.col("ratio") >= least_ratio)).alias("kept"))
+                       failed.alias("base_failed"), (~failed & (F.col("ratio") >= least_ratio)).alias("kept"), "ratio")
 
 
 def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
