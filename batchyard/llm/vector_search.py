@@ -54,21 +54,32 @@ def _blocks(every: int):
     return run
 
 
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers; ValueError where one may not fit 64 bits."""
+    longest = [float(np.sqrt((x * x).sum(axis=1).max(initial=0))) for x in (queries, vectors)]
+    # no partial sum of an inner product exceeds the product of the lengths
+    if longest[0] * longest[1] < 2**52:
+        return (queries @ vectors.T).astype(np.int64)
+    if max(longest) >= 2**62 or longest[0] * longest[1] >= 2**62:
+        raise ValueError("components are too large for scores of 64 bits")
+    return queries.astype(np.int64) @ vectors.astype(np.int64).T
+
+
 def best_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, top: int):
     """(query, vec_id, score) of the best ``top`` rows for each query; ties go to smaller ids."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    scores = (queries @ vectors.T).astype(np.int64)
-    n = len(ids)
-    keys = scores * n - np.arange(n)
-    keys[query_ids[:, None] == ids[None, :]] = np.iinfo(np.int64).min
+    scores = _products(queries, vectors)
+    n, own = len(ids), np.iinfo(np.int64).min
+    scores[query_ids[:, None] == ids[None, :]] = own
+    chosen = scores != own
     if n > top:
-        best = np.argpartition(keys, n - top, axis=1)[:, n - top :]
-    else:
-        best = np.broadcast_to(np.arange(n), keys.shape)
-    found = np.take_along_axis(keys, best, 1) != np.iinfo(np.int64).min
-    row, column = np.nonzero(found)
-    column = best[row, column]
+        least = np.partition(scores, n - top, axis=1)[:, n - top, None]
+        chosen &= scores >= least
+        for k in np.flatnonzero(chosen.sum(axis=1) > top):  # more rows tie for the last places than there are
+            tied = np.flatnonzero(chosen[k] & (scores[k] == least[k]))
+            chosen[k, tied[len(tied) - (chosen[k].sum() - top) :]] = False
+    row, column = np.nonzero(chosen)
     return query_ids[row], ids[column], scores[row, column]
 
 
@@ -89,17 +100,20 @@ def nearest(embeddings: DataFrame, every: int = 20, top: int = TOP, scale: float
 
     Queries are the rows whose vec_id is divisible by ``every``; they are compared with
     all rows but their own.  Components become ``floor(scale * x)``, and the score is the
-    inner product of these whole numbers, exact while it stays below 2**53.  Equal
-    scores rank by vec_id.  Vectors that are null or hold a null, NaN or infinite
-    component take no part; vectors of another length are not compared.
+    inner product of these whole numbers; a ValueError says if it may not fit 64 bits.
+    Equal scores rank by vec_id.  Vectors that are null or hold a null, NaN or infinite
+    component take no part, nor do rows without a vec_id; vectors of another length are
+    not compared.  Rows with one vec_id are ranked together, as one query.
     """
     shards = materialize(embeddings.select("vec_id", "embedding").mapInArrow(
         _whole_numbers(scale), "dim int, ids binary, vectors binary"), "shards")
     blocks = shards.mapInArrow(_blocks(every), "dim int, query_ids binary, queries binary")
-    # a shard has a number of its own, so that one length does not meet in one task
-    numbered = materialize(shards.withColumn("shard", F.monotonically_increasing_id()), "numbered")
-    asked = blocks.join(numbered.select("dim", "shard"), "dim")
-    tiles = asked.join(numbered.drop("dim"), "shard")
+    # every shard is in one of as many slots as there are shards, and every block goes to
+    # each slot once, so that vectors of one length do not meet in one task
+    slots = max(1, shards.count())
+    placed = shards.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)))
+    asked = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))))
+    tiles = asked.join(placed, ["dim", "slot"])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (tiles.select("dim", "query_ids", "queries", "ids", "vectors")
             .mapInArrow(_search(top), "query_id long, vec_id long, score long")

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from batchyard.llm import language_model, quality_classifier, quality_rules, substring_dedup, toxicity, vector_search
 from batchyard.llm.quality_classifier import held_out
@@ -54,6 +55,21 @@ def test_nearest_equal_brute_force(spark):
     assert sorted(map(tuple, vector_search.nearest(table).collect())) == expected
 
 
+def test_nearest_with_large_scores_and_many_ties(spark):
+    high = 2.0 ** 22
+    rows = [(i, [high + (i % 7 == 3), high]) for i in range(1, 200)] + [(0, [high, 0.0])]
+    whole = {i: [int(64 * x) for x in v] for i, v in rows}
+    expected = []
+    for q in range(0, 200, 20):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:20]
+        expected += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    table = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<double>, slot int")
+    assert sorted(map(tuple, vector_search.nearest(table).collect())) == expected
+    assert vector_search.nearest(table.limit(0)).collect() == []
+    with pytest.raises(ValueError):
+        vector_search.best_in_tile(*[np.array([0]), np.full((1, 2), 2.0**40)] * 2, 20)
+
+
 def test_rule_counts_equal_brute_force(spark):
     rows = made_up_texts(7) + [(950, "# a|b\na b c\na b c\n\n \n a b c"), (951, "x y x y x y z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -66,7 +82,7 @@ def test_rule_counts_equal_brute_force(spark):
         repeated = {k + j for k, x in enumerate(windows) if count[x] > 1 for j in range(3)}
         lines = [x for x in text.split("\n") if WORD.search(x)]
         failed = len(w) < 50 or 100 * len(repeated) > 50 * len(w)
-        assert tuple(r)[1:7] == (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)),
+        assert r.__fields__[7:] == ["kept", "ratio"] and tuple(r)[1:7] == (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)),
                                  len(lines) - len(set(lines)), len(repeated), failed)
         assert not (failed and r.kept)
 
