@@ -127,8 +127,8 @@ def _describe(words: int):
         for batch in batches:
             for part in text_slices(batch):
                 grams, bounds = shingle_sets(part.column("text"), words)
-                yield pa.record_batch([part.column("doc_id"), pa.array(np.diff(bounds), pa.int64()),
-                                       pa.array(set_ids(grams, bounds))], ["doc_id", "n_shingles", "set_id"])
+                yield pa.record_batch([part.column("doc_id"), part.column("doc_key"), pa.array(np.diff(bounds), pa.int64()),
+                                       pa.array(set_ids(grams, bounds))], ["doc_id", "doc_key", "n_shingles", "set_id"])
     return run
 
 
@@ -306,10 +306,12 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     (only A-Z are lowered).  ``component_id`` is the smallest doc_id that the document
     reaches over links.  A null, empty or blank text has an empty set and is a
     component of its own.  Repeated rows are copies of each other; an empty table gives
-    an empty result.
+    an empty result.  Rows without a doc_id link others as well; their component_id is
+    null if they reach no doc_id.
     """
-    docs = docs.select("doc_id", "text")
-    described = materialize(docs.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_id long"), "sets")
+    # finds the texts of chosen sets again; texts that come along by chance are left out there
+    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.xxhash64("text")).alias("doc_key"))
+    described = materialize(docs.mapInArrow(_describe(words), "doc_id long, doc_key long, n_shingles long, set_id long"), "sets")
     sets = described.where("n_shingles > 0")
     keys = docs.mapInArrow(_keys(words, percent), "key long, set_id long")
     shared = keys.withColumn("crowd", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("crowd > 1")
@@ -323,10 +325,10 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     edges = keys.withColumn("b", ahead).where("set_id <> b").select(F.col("set_id").alias("a"), "b")
     clusters = materialize(connected_components(edges), "clusters")
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    first = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    first = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("doc_key").alias("doc_key"))
     members = (first.join(clusters, first.set_id == clusters.node).join(sizes, "component")
-               .select("doc_id", "set_id", F.col("component").alias("cluster"), "blocks"))
-    chosen = docs.join(members, "doc_id")
+               .select("doc_key", "set_id", F.col("component").alias("cluster"), "blocks"))
+    chosen = docs.join(members, "doc_key")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     tiles = (chosen.mapInArrow(_members(words), "cluster long, blocks int, set_id long, grams binary")
              .withColumn("block", block)

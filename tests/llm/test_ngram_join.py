@@ -68,6 +68,16 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted(map(tuple, ngram_groups(twice).collect())) == [(3, 2, 3), (5, 2, 3), (5, 2, 3)]
 
 
+def test_rows_without_ids_link_others(spark):
+    words = [str(i) for i in range(100)]
+    changed = lambda n: " ".join(["x"] * n + words[n:])
+    # 3 and 7 are alike only by way of the text between them, which has no id
+    rows = [(3, changed(0)), (None, changed(10)), (7, changed(18)), (None, "a b c d e f"), (None, "a b c d e f"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id, r.component_id) for r in ngram_groups(docs, 4, 85).collect()), key=str)
+    assert got == sorted([(3, 3), (None, 3), (7, 3), (None, None), (None, None), (None, None)], key=str)
+
+
 def test_a_passage_that_many_unlike_texts_share(spark, monkeypatch):
     tiles = []
     monkeypatch.setattr("batchyard.llm.ngram_join.materialize",
