@@ -44,11 +44,12 @@ class _Mixer:
 
     FIELD = 20
     MASK = (1 << FIELD) - 1
+    GAINS = np.array([24 << 2 * FIELD, 24 << FIELD, 24])
 
     def __init__(self, blocks: int):
         lane, sure = np.arange(blocks), np.arange(16)
-        self.row1, self.row2, self.row = lane * 1024, lane * 4096, lane * 16
-        self.seen1, self.seen2 = np.zeros(blocks * 1024, np.int32), np.zeros(blocks * 4096, np.int32)
+        self.row1, self.row2, self.row = lane * 256, lane * 1024, lane * 16
+        self.seen1, self.seen2 = np.zeros(blocks * 256, np.int32), np.zeros(blocks * 1024, np.int32)
         self.weights = np.tile(1 + 12 * (sure >> 2) | (1 + 6 * (sure & 3)) << self.FIELD | 12 << 2 * self.FIELD, blocks)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
 
@@ -56,8 +57,8 @@ class _Mixer:
         """Ids that orders 2 and 1 predict, and the shares of 4096 that they get."""
         last = self.last[:n]
         mixed = last * 40503
-        self.at1 = self.row1[:n] + (mixed >> 6 & 1023)
-        self.at2 = self.row2[:n] + (last * 2654435761 + self.before[:n] >> 9 & 4095)
+        self.at1 = self.row1[:n] + (mixed >> 6 & 255)
+        self.at2 = self.row2[:n] + (last * 2654435761 + self.before[:n] >> 9 & 1023)
         self.before[:n] = mixed
         self.entry1, self.entry2 = self.seen1.take(self.at1), self.seen2.take(self.at2)
         self.sure1, self.sure2 = self.entry1 & 3, self.entry2 & 3
@@ -71,11 +72,11 @@ class _Mixer:
         return self.id2, self.id1, (two * share).astype(np.int64) + 1, (one * share).astype(np.int64) + apart
 
     def learn(self, n: int, ids: np.ndarray, hit2: np.ndarray, hit1: np.ndarray) -> None:
-        self.weights[self.at] = self.weight + (np.int64(24) << self.FIELD * (2 - hit1 - 2 * hit2.astype(np.int64)))
+        self.weights[self.at] = self.weight + self.GAINS.take(hit1 + 2 * hit2.view(np.uint8))
         fresh = ids << 2
         for seen, at, entry, sure, hit in ((self.seen2, self.at2, self.entry2, self.sure2, hit2),
                                            (self.seen1, self.at1, self.entry1, self.sure1, ids == self.id1)):
-            seen[at] = np.where(hit, entry + (sure < 3), np.where(sure > 0, entry - 1, fresh))
+            seen[at] = np.where(hit, entry + (sure < 3), fresh)
         self.last[:n] = ids
 
 
