@@ -1,10 +1,9 @@
 """Format conversations as training examples, one for each assistant turn.
 
 An example's text is all turns before the reply and the reply itself; only the reply is
-trainable.  The texts of one conversation's examples all begin alike, so every formatted
-turn is stored once, and an example is the beginning of its conversation's text up to its
-reply.  Storage thus grows with the conversations, not with the square of their length;
-``example_texts`` writes the texts out.
+trainable.  ``format_turns`` formats each turn once and ``example_texts`` makes the examples
+from them, each with its whole text.  The texts of one conversation thus grow with the
+square of its number of turns.
 
 A turn is ``<|im_start|>role``, a line feed, the text, ``<|im_end|>`` and a line feed.
 Inside roles and texts ``<|`` becomes ``<\\|``, and one backslash more where there are
@@ -13,11 +12,8 @@ some already, so no text can open or close a turn and ``unescape`` gives it back
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +24,6 @@ END = "<|im_end|>"
 REPLIES = "assistant"
 
 _ESCAPED = re.compile(r"<(\\*)\\\|")
-_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*)" + re.escape(END) + "\n", re.DOTALL)
-_DESCRIBED = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
-                        ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
-                        ("n_examples", pa.int64())])
 
 
 def escape(text: Column) -> Column:
@@ -51,8 +43,13 @@ def _escape_role(role: Column) -> Column:
     return escape(role)
 
 
-def _unescape_role(role: str) -> str:
-    return unescape(role).replace("%0A", "\n").replace("%25", "%")
+def _unescaped(text: Column) -> Column:
+    """``unescape`` for a column."""
+    return F.regexp_replace(text, _ESCAPED.pattern, "<$1|")
+
+
+def _unescaped_role(role: Column) -> Column:
+    return F.replace(F.replace(_unescaped(role), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
 def format_turns(conversations: DataFrame) -> DataFrame:
@@ -82,50 +79,47 @@ def format_turns(conversations: DataFrame) -> DataFrame:
                     (F.col("loss_start") + F.length("escaped")).alias("loss_end")))
 
 
-def example_texts(turns: DataFrame) -> DataFrame:
-    """Return (conv_id, example, text, loss_start, loss_end) for each reply among formatted
-    ``turns``, with all turns before it written out.  The result grows with the square of a
-    conversation's length."""
-    so_far = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    text = F.array_join(F.collect_list("piece").over(so_far), "")
-    return turns.withColumn("text", text).where("loss_start is not null").select(
-        "conv_id", "example", "text", "loss_start", "loss_end")
-
-
-def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each conversation, from its turns in order.  Holds one turn at a time."""
-    now, done = None, []
-
-    def described() -> tuple:
-        conv_id, n, turns, chars, loss, size, examples = now
-        return conv_id, n, turns.hexdigest(), chars, loss.hexdigest(), size, examples
-
-    for batch in batches:
-        columns = ("conv_id", "start", "piece", "loss_start", "loss_end")
-        for conv_id, start, piece, low, high in zip(*(batch.column(name).to_pylist() for name in columns)):
-            if now is None or now[0] != conv_id:
-                done += [described()] if now else []
-                now = [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
-            role, text = _TURN.fullmatch(piece).groups()
-            now[1] += 1
-            now[2].update(f"{_unescape_role(role)}\n{unescape(text)}\n".encode())
-            now[5] += len(piece)
-            if low is not None:
-                trained = unescape(piece[low - start:high - start])
-                now[3] += len(trained)
-                now[4].update(trained.encode())
-                now[6] += 1
-        if done:
-            yield pa.record_batch([pa.array(*column) for column in zip(zip(*done), _DESCRIBED.types)], schema=_DESCRIBED)
-            done = []
-    if now:
-        yield pa.record_batch([pa.array([x], kind) for x, kind in zip(described(), _DESCRIBED.types)], schema=_DESCRIBED)
+def example_texts(turns: DataFrame, rest: bool = False) -> DataFrame:
+    """Return (conv_id, example, text, loss_start, loss_end, is_whole) for each reply among
+    formatted ``turns``, with all turns before it written out.
+
+    ``is_whole`` marks the text that holds its whole conversation.  With ``rest``, a conversation
+    that ends with another turn than a reply has one more row, with its whole text and no loss span.
+    """
+    order = Window.partitionBy("conv_id").orderBy("position")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_reply, is_whole = F.col("loss_start").isNotNull(), F.col("is_whole")
+    return (turns.withColumns({"text": F.array_join(F.collect_list("piece").over(so_far), ""),
+                               "is_whole": F.lead("position").over(order).isNull()})
+            .where(is_reply | is_whole if rest else is_reply)
+            .select("conv_id", F.when(is_reply, F.col("example")).alias("example"), "text",
+                    "loss_start", "loss_end", "is_whole"))
+
+
+def _turns_in(text: Column) -> Column:
+    """Role, line feed, text and line feed of every turn in a formatted text, as they were given."""
+    def read(piece: Column) -> Column:
+        role = F.substring_index(piece, "\n", 1)
+        text = F.substr(piece, F.length(role) + 2)
+        return F.concat(_unescaped_role(F.substr(role, F.lit(len(START) + 1))), F.lit("\n"), _unescaped(text), F.lit("\n"))
+
+    pieces = F.split(text, re.escape(f"{END}\n"))
+    return F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), read)
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
-    """Format ``conversations``, store the turns and examples, and describe each conversation
-    as read back from them: its turns, the text under the loss mask and the characters stored."""
-    stored = materialize(format_turns(conversations), "chat-examples")
-    return (stored.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-            .mapInArrow(_read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                                    "loss_sha256 string, formatted_chars long, n_examples long"))
+    """Format ``conversations``, store the examples, and describe each conversation as read
+    back from them: its turns, the text under the loss mask and the characters stored."""
+    examples = example_texts(format_turns(conversations), rest=True)
+    stored = materialize(examples, "chat-examples", compression="zstd")  # it finds what examples share
+    trained = _unescaped(F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
+    turns = F.when(F.col("is_whole"), _turns_in(F.col("text")))
+    read = stored.select("conv_id", F.length("text").cast("long").alias("chars"), F.size(turns).cast("long").alias("n"),
+                         F.sha2(F.array_join(turns, ""), 256).alias("turns"),
+                         F.when(F.col("example").isNotNull(), F.struct("example", trained.alias("text"))).alias("reply"))
+    replies = F.array_join(F.transform(F.array_sort(F.collect_list("reply")), lambda r: r["text"]), "")
+    return (read.groupBy("conv_id")
+            .agg(F.max("n").alias("n_turns"), F.max("turns").alias("turns_sha256"), replies.alias("trained"),
+                 F.sum("chars").alias("formatted_chars"), F.count("reply").alias("n_examples"))
+            .select("conv_id", "n_turns", "turns_sha256", F.length("trained").cast("long").alias("loss_chars"),
+                    F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars", "n_examples"))

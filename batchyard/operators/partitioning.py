@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def materialize(df: DataFrame, label: str = "stored") -> DataFrame:
+def materialize(df: DataFrame, label: str = "stored", **options: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and
-    return it read back.
+    return it read back.  ``options`` are those of the Parquet writer.
 
     For an intermediate that several branches of a job read: it is computed
     once (unlike an RDD checkpoint of an unpersisted plan, which computes it
@@ -17,5 +17,5 @@ def materialize(df: DataFrame, label: str = "stored") -> DataFrame:
     from batchyard.session import scratch_path
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.parquet(path)

@@ -52,5 +52,13 @@ def test_every_reply_is_an_example_with_all_turns_before_it(spark):
         assert text.endswith(trained + "<|im_end|>\n")
 
 
+def test_stored_examples_hold_all_turns_before_their_reply(spark):
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "assistant", "c"), (1, 3, "user", "d")]
+    sizes = [len(f"<|im_start|>{role}\n{text}<|im_end|>\n") for _, _, role, text in turns]
+    found = chat_format.formatted_conversations(table(spark, [*turns, (2, 0, "assistant", "e")])).collect()
+    assert {r.conv_id: (r.n_turns, r.n_examples, r.formatted_chars) for r in found} == {
+        1: (4, 2, sum(sum(sizes[:k]) for k in (2, 3, 4))), 2: (1, 1, sizes[1])}
+
+
 def test_no_conversations(spark):
     assert chat_format.formatted_conversations(table(spark).limit(0)).collect() == []
