@@ -52,12 +52,13 @@ def uri_path(path: Column) -> Column:
     return F.array_join(F.concat(F.array(head), rest), "/")
 
 
-def file_in(spark: SparkSession, root: str) -> Column:
+def file_in(spark: SparkSession, root: str, file_path: str = "_metadata.file_path") -> Column:
     """Path of a row's source file relative to the folder ``root`` that is being read, as the
-    file is named; for ``root`` itself, if that is a file, its name."""
+    file is named; for ``root`` itself, if that is a file, its name.  The column ``file_path``
+    has the source file as Spark gives it."""
     scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
     folder = re.sub(scheme, "", fs.qualify(spark, root)).strip("/") + "/"
-    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    encoded = F.replace(F.col(file_path), F.lit("+"), F.lit("%2B"))
     path = F.regexp_replace(F.url_decode(encoded), scheme, "")
     return F.when(path.startswith(folder), F.substr(path, F.lit(len(folder) + 1)))\
         .otherwise(F.regexp_extract(path, "[^/]*$", 0))
@@ -71,20 +72,19 @@ def read_event_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     many tasks.  Lines are numbered without gathering a file anywhere: within
     one split the rows arrive in file order with consecutive row ids, and each
     split's first line number is one plus the line counts of the earlier splits
-    of the same file, taken from a small per-split table.
+    of the same file, taken from a table with one row per split.  That table goes to every
+    executor, so the lines themselves are never shuffled; it is about as long as the list
+    of files that Spark keeps for any scan.
     ``file_name`` is the path relative to ``log_dir``.  Only a line feed ends a line.
     """
     rows = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(log_dir)
-            .select(file_in(spark, log_dir).alias("file_name"),
+            .select(F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_block_start").alias("block"),
                     F.monotonically_increasing_id().alias("row_id"),
                     F.col("value").alias("line")))
-    splits = rows.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"),
-                                                    F.min("row_id").alias("first_id"))
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file_name", "block", "first_id",
-                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return rows.join(offsets, ["file_name", "block"]).select(
-        "file_name",
-        (F.col("before") + F.col("row_id") - F.col("first_id") + 1).cast("long").alias("line_no"),
-        "line")
+    splits = rows.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "block", file_in(spark, log_dir, "path").alias("file_name"),
+                            (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first_id") + 1).alias("offset"))
+    return rows.join(F.broadcast(offsets), ["path", "block"]).select(
+        "file_name", (F.col("offset") + F.col("row_id")).cast("long").alias("line_no"), "line")

@@ -234,3 +234,16 @@ def test_command_line_file_jobs(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "wc")).collect()[0].n_words == 6
     with pytest.raises(SystemExit):
         cli.run_file_job(spark, "export_table", "T", str(tmp_path / "x"))
+
+
+def test_event_log_lines_are_numbered_without_a_shuffle_of_the_lines(spark, tmp_path):
+    from batchyard.sources import files as file_sources
+    (tmp_path / "app-1").write_text("a\nb\n")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = file_sources.read_event_log_lines(spark, str(tmp_path))
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, lines.collect())) == [("app-1", 1, "a"), ("app-1", 2, "b")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
