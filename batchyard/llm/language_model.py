@@ -66,7 +66,9 @@ class Lexicon:
         values = words.hashes.view(np.int64)
         entries, counts = np.full(len(values), self.rare, np.int32), np.zeros(len(values), np.int64)
         if len(self.hashes):
-            spot = np.searchsorted(self.hashes, values)
+            order = np.argsort(values)  # in order, near values are near in memory
+            spot = np.empty(len(values), np.int64)
+            spot[order] = np.searchsorted(self.hashes, values[order])
             spot[spot == len(self.hashes)] = 0
             hit = self.hashes[spot] == values
             entries[hit], counts[hit] = self.entries[spot[hit]], self.counts[spot[hit]]
@@ -102,18 +104,43 @@ def _descend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: n
     total = np.add.reduceat(slopes.take(order, axis=0).view(np.complex64), first).view(np.float32)
     rows = rows.take(first)
     squares[rows] += np.einsum("ij,ij->i", total, total)
-    table[rows] -= total * (rate / np.sqrt(1 + squares[rows]))[:, None]
-
-
-def _log_sums(predicted: np.ndarray, vectors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Log of the sum of exponentials of each prediction's scores."""
-    out, step = np.empty(len(predicted), np.float32), max(1, (1 << 20) // len(vectors))
-    for at in range(0, len(predicted), step):
-        scores = predicted[at : at + step] @ vectors.T
-        scores += offsets
+    total *= (rate / np.sqrt(1 + squares[rows]))[:, None]
+    table[rows] -= total
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    """The logistic function, in place."""
+    np.clip(x, -30, 30, out=x)
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
+def _with_offsets(vectors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Vectors that give scores plus offsets as logs to base 2, which are the fastest to raise."""
+    table = vectors.astype(np.float32)
+    table[:, -1] += offsets
+    table *= np.float32(1 / np.log(2))
+    return table
+
+
+def _log_sums(predicted: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Log to base 2 of the sum of each prediction's powers of 2."""
+    step = max(64, (1 << 16) // len(table))  # scores that stay in a core's cache
+    sums, ones = np.empty(len(predicted), np.float32), np.ones(len(table), np.float32)
+    room = np.empty((min(step, len(predicted)), len(table)), np.float32)
+    with np.errstate(over="ignore", under="ignore", divide="ignore"):
+        for at in range(0, len(predicted), step):
+            part = predicted[at : at + step]
+            scores = np.matmul(part, table.T, out=room[: len(part)])
+            sums[at : at + step] = np.exp2(scores, out=scores) @ ones
+        out = np.log2(sums)
+    far = np.flatnonzero(~((sums > 1e-30) & (sums < 1e30)))  # beyond what a plain sum holds
+    for at in range(0, len(far), step):
+        rows = far[at : at + step]
+        scores = predicted[rows] @ table.T
         most = scores.max(axis=1)
-        scores -= most[:, None]
-        out[at : at + step] = np.log(np.exp(scores, out=scores).sum(axis=1)) + most
+        out[rows] = np.log2(np.exp2(scores - most[:, None]).sum(axis=1)) + most
     return out
 
 
@@ -123,10 +150,12 @@ class LogBilinear:
     def __init__(self, lexicon: Lexicon, before: np.ndarray, after: np.ndarray, classes: np.ndarray, places: np.ndarray):
         self.lexicon = lexicon
         self.before, self.after, self.classes, self.places = before, after, classes.astype(np.float32), places.astype(np.float32)
+        self.tables = None
 
     def predict(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        out = self.before.take(one, axis=0) * self.places[0]
-        out += self.before.take(two, axis=0) * self.places[1]
+        """Predictions from the vectors of the entries before."""
+        out = one * self.places[0]
+        out += two * self.places[1]
         out[:, -1] = 1
         return out
 
@@ -139,39 +168,47 @@ class LogBilinear:
         spots = ahead[:, None] + (rng.random((len(now), NOISE_WORDS), np.float32) * 0.999999 * sizes[kinds][:, None]).astype(np.int64)
         words = np.c_[now, now[np.argsort(kinds, kind="stable")][spots]]
         shares = np.cumsum(np.exp(lexicon.log_class.astype(np.float64)))
-        sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+        self.tables = None
         self.before, self.after = (x.astype(np.float32, copy=False) for x in (self.before, self.after))
         order = rng.permutation(len(now))
         for at in range(0, len(order), EXAMPLES):
             pick = order[at : at + EXAMPLES]
             a, b, own, chosen = one[pick], two[pick], kinds[pick], words.take(pick, axis=0)
-            predicted = self.predict(a, b)
+            vector_a, vector_b = self.before.take(a, axis=0), self.before.take(b, axis=0)
+            predicted = self.predict(vector_a, vector_b)
             drawn = np.searchsorted(shares[:-1], rng.random(NOISE_CLASSES), side="right")
             vectors, true = self.classes[drawn], self.classes.take(own, axis=0)
             # offsets are the logs of the noise's shares, which cancel
-            noise = sigmoid(predicted @ vectors.T - np.float32(np.log(NOISE_CLASSES)))
-            miss = sigmoid(np.einsum("ij,ij->i", predicted, true) - np.float32(np.log(NOISE_CLASSES))) - 1
+            noise = _sigmoid(predicted @ vectors.T - np.float32(np.log(NOISE_CLASSES)))
+            miss = _sigmoid(np.einsum("ij,ij->i", predicted, true) - np.float32(np.log(NOISE_CLASSES))) - 1
             inside = self.after.take(chosen, axis=0)
-            slope = sigmoid(np.einsum("ij,ikj->ik", predicted, inside) - np.float32(np.log(NOISE_WORDS)))
+            slope = _sigmoid(np.einsum("ij,ikj->ik", predicted, inside) - np.float32(np.log(NOISE_WORDS)))
             slope[:, 0] -= 1
             back = noise @ vectors + miss[:, None] * true + np.einsum("ik,ikj->ij", slope, inside)
             back[:, -1] = 0
             _descend(self.classes, squares[2], np.r_[drawn, own], np.r_[noise.T @ predicted, miss[:, None] * predicted], RATE)
             _descend(self.after, squares[1], chosen.ravel(), (slope[:, :, None] * predicted[:, None, :]).reshape(-1, SIZE), RATE)
-            turn = np.stack([np.einsum("ij,ij->j", back, self.before.take(x, axis=0)) for x in (a, b)]) / np.float32(len(pick))
+            turn = np.stack([np.einsum("ij,ij->j", back, x) for x in (vector_a, vector_b)]) / np.float32(len(pick))
             _descend(self.before, squares[0], np.r_[a, b], np.r_[back * self.places[0], back * self.places[1]], RATE)
             self.places -= RATE * turn
 
     def log_probabilities(self, now: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         """Natural log of each entry's probability after the two before it."""
-        lexicon, predicted, kinds = self.lexicon, self.predict(one, two), self.lexicon.classes[now]
-        out = np.einsum("ij,ij->i", predicted, self.classes[kinds] + self.after[now])
-        out += lexicon.log_class[kinds] + lexicon.log_inside[now] - _log_sums(predicted, self.classes, lexicon.log_class)
-        order = np.argsort(kinds, kind="stable")
-        cuts = np.searchsorted(kinds[order], np.arange(len(self.classes) + 1))
+        lexicon = self.lexicon
+        if self.tables is None:
+            self.tables = _with_offsets(self.classes, lexicon.log_class), _with_offsets(self.after, lexicon.log_inside)
+        classes, entries = self.tables
+        order = np.argsort(lexicon.classes[now], kind="stable")
+        now = now[order]
+        kinds = lexicon.classes[now]
+        predicted = self.predict(self.before.take(one[order], axis=0), self.before.take(two[order], axis=0))
+        found = np.einsum("ij,ij->i", predicted, classes[kinds] + entries[now]) - _log_sums(predicted, classes)
+        cuts = np.searchsorted(kinds, np.arange(len(classes) + 1))
         for k in np.flatnonzero(np.diff(cuts)).tolist():
-            rows, own = order[cuts[k] : cuts[k + 1]], slice(lexicon.bounds[k], lexicon.bounds[k + 1])
-            out[rows] -= _log_sums(predicted[rows], self.after[own].astype(np.float32), lexicon.log_inside[own])
+            own = slice(cuts[k], cuts[k + 1])
+            found[own] -= _log_sums(predicted[own], entries[lexicon.bounds[k] : lexicon.bounds[k + 1]])
+        out = np.empty_like(found)
+        out[order] = found * np.float32(np.log(2))
         return out
 
 
