@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from batchyard.llm.storage import parts_for, read_table, text_bytes
 from batchyard.llm.tokenize import default_tokenizer, open_tokenizer
+from batchyard.llm.words import text_slices
 from batchyard.session import scratch_path
 
 BLOCK = 2048
 SEGMENT_IDS = 3_000_000
 PART_BYTES = 24_000_000
+TEXT_BYTES = 4_000_000
 END = 2
 _MAGIC = b"TIDS2"
 _HEAD = struct.Struct("<5s?IQII")
@@ -195,7 +197,7 @@ def decode_segment(data: bytes) -> tuple[list[int | None], list[np.ndarray]]:
             hit2 = which < f2
             miss = which >= f2 + f1
             hit1 = ~(hit2 | miss)
-            known = by_slot.take(np.where(miss, (spot - (f2 + f1 << 16)) // f0, 0))
+            known = by_slot.take(np.where(miss, (spot - (f2 + f1 << 16)) / f0, 0).astype(np.int64))  # exact: below 2**28
             now = np.where(miss, known + 1, np.where(hit1, id1, id2))
             _narrow(low[:n], wide[:n], hit2, hit1, f2, f1, first.take(known), share.take(known))
             k = _renew(low[:n], wide[:n])
@@ -205,7 +207,7 @@ def decode_segment(data: bytes) -> tuple[list[int | None], list[np.ndarray]]:
             wide[k] <<= _U(32)
             mixer.learn(n, now, hit2, hit1)
             ids[t, :n] = now
-    flat = names[np.maximum(ids.T.reshape(-1)[:n_ids].astype(np.int64) - 1, 0)] if n_ids else np.empty(0, "<u4")
+    flat = names.take(ids.T.reshape(-1)[:n_ids] - 1) if n_ids else np.empty(0, "<u4")
     for i in range(blocks):
         if zlib.crc32(flat[i * BLOCK : (i + 1) * BLOCK].tobytes()) != sums[i]:
             raise ValueError(f"block {i} is damaged")
@@ -216,16 +218,16 @@ def decode_segment(data: bytes) -> tuple[list[int | None], list[np.ndarray]]:
 
 def _write(tokenizer: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, tail, part = open_tokenizer(tokenizer).encode, np.array([end], "<u4"), TaskContext.get().partitionId()
+        encode, tail, part = open_tokenizer(tokenizer).encode_all, np.array([end], "<u4"), TaskContext.get().partitionId()
         number, doc_ids, docs, held = 0, [], [], 0
 
         def segment():
             return pa.record_batch([pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([held], pa.int64()),
                                     pa.array([encode_segment(doc_ids, docs)], pa.binary())], ["part", "number", "n_ids", "segment"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(np.frombuffer(encode(text.as_py()), "<u4"), tail)
+        for texts in (texts for batch in batches for texts in text_slices(batch, limit=TEXT_BYTES)):
+            for doc_id, ids in zip(texts.column("doc_id").to_pylist(), encode(texts.column("text"))):
+                ids = np.append(ids, tail)
                 doc_ids.append(doc_id)
                 docs.append(ids)
                 held += len(ids)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _OPEN: dict[str, WordTokenizer] = {}
 
@@ -51,19 +52,23 @@ class _WordIds(dict):
         super().__init__()
         self._merge, self._spell = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
         self._remembered, self._old = remembered, {}
+        self._bytes = [i.to_bytes(4, "little") for i in range(max(tokenizer.get_vocab().values()) + 1)]
 
     def __missing__(self, word: str) -> bytes:
         ids = self._old.get(word)
         if ids is None:
-            tokens = self._merge(word if word.isascii() else self._spell(word)[0][0])
-            ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            own = self._bytes
+            ids = b"".join([own[t.id] for t in self._merge(word if word.isascii() else self._spell(word)[0][0])])
         self[word] = ids
         return ids
 
-    def ids(self, words: list[str]) -> bytes:
+    def make_room(self) -> None:
         if len(self) > self._remembered:
             self._old = dict(self)
             self.clear()
+
+    def ids(self, words: list[str]) -> bytes:
+        self.make_room()
         return b"".join(map(self.__getitem__, words))
 
 
@@ -111,10 +116,34 @@ class WordTokenizer:
             if self._mark in piece:
                 yield piece, self._ids(piece).tobytes()
 
+    def _is_latin(self, text: str) -> bool:
+        return self._LATIN.fullmatch(text) is not None and not any(s in text for s in self._special)
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text of a column, as ``encode`` gives them.  What stands between white
+        space is cut into words once, however often the column holds it."""
+        values = [t or "" for t in texts.to_pylist()]
+        latin = [self._is_latin(t) for t in values]
+        lists = pc.ascii_split_whitespace(pc.utf8_lower(pa.array([t for t, ok in zip(values, latin) if ok], pa.large_string())))
+        pieces = lists.flatten().dictionary_encode()
+        self._words.make_room()
+        known, cut = self._words.__getitem__, self._LATIN_WORDS.findall
+        found = [known(p) if p.isalpha() else b"".join(map(known, cut(p))) for p in pieces.dictionary.to_numpy(zero_copy_only=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = pieces.indices.to_numpy()
+        counts = sizes[which]
+        ends = np.append(0, np.cumsum(counts))
+        at = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts)
+        at += np.arange(len(at))
+        ids = np.frombuffer(b"".join(found), "<u4").take(at)
+        stops = ends[np.cumsum(pc.list_value_length(lists).to_numpy())].tolist()
+        parts = iter([ids[a:b] for a, b in zip([0, *stops], stops)])
+        return [next(parts) if ok else np.frombuffer(self.encode(t), "<u4") for t, ok in zip(values, latin)]
+
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; none for a null text."""
         text = text or ""
-        if self._LATIN.fullmatch(text) and not any(s in text for s in self._special):
+        if self._is_latin(text):
             return self._words.ids(self._LATIN_WORDS.findall(text.lower()))
         return self._memory.ids(text.replace("\n", " ").split(" "))
 

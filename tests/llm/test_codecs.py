@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from batchyard.llm import packing, sentencepiece, token_codec
@@ -27,6 +28,12 @@ def test_word_tokenizer_equals_whole_text():
         assert np.frombuffer(open_tokenizer(default_tokenizer()).encode(text), "<u4").tolist() == reference_ids(text)
 
 
+@pytest.mark.parametrize("texts", [ODD_TEXTS, [], [None], ["  ÀÉ b,b\x0bc's\x0c ", "b,b 12 b", ""]])
+def test_columns_of_texts_equal_whole_texts(texts):
+    got = open_tokenizer(default_tokenizer()).encode_all(pa.array(texts, pa.string()))
+    assert [ids.tolist() for ids in got] == [reference_ids(t) for t in texts]
+
+
 def test_words_of_made_up_signs_equal_whole_text():
     rng = random.Random(1)
     for signs in ("ab'stdmrevl ''12¤éÉßÿ×÷À!?.[`{~_<|>\n\t\r\x0b", "aΣσ ǅİ'S1²\x1c\x85\xa0e\u0301.漢"):
