@@ -30,83 +30,77 @@ from batchyard.session import scratch_path
 BLOCK = 2048
 SEGMENT_IDS = 3_000_000
 PART_BYTES = 24_000_000
-TEXT_BYTES = 4_000_000
+TEXT_BYTES = 12_000_000
 END = 2
-_MAGIC = b"TIDS2"
+_MAGIC = b"TIDS3"
 _HEAD = struct.Struct("<5s?IQII")
 _U = np.uint64
 _LOW_WORD, _FULL = _U(0xFFFFFFFF), _U(0xFFFFFFFFFFFFFFFF)
+_ONE, _TWO = np.uint32(1), np.uint8(2)
 
 
 class _Mixer:
     """Predictions and their weights in each block, after the ids seen so far.
 
-    An entry of ``seen1`` or ``seen2`` is an id times 4 plus how sure it is (0 to 3).  A
-    weight holds how often order 2, order 1 and neither was right, in 20 bits each."""
+    An entry of ``seen`` is an id times 4 plus how sure it is (0 to 3).  Each block has 256
+    rows of 8 entries.  The last id names the row, which starts with order 1's entry; the id
+    before it names one of the others, order 2's, so both come with one memory access.
 
-    FIELD = 20
-    MASK = (1 << FIELD) - 1
-    GAINS = np.array([24 << 2 * FIELD, 24 << FIELD, 24])
+    A weight holds the shares that order 2 and order 1 have earned, in 16 bits each: every
+    id takes 1/32 of both and gives GAIN to the one that was right."""
+
+    GAIN = 2000
+    GAINS = np.array([GAIN, GAIN << 16, 0], np.uint32)
+    SURER = np.array([1, 2, 3, 3, 0], np.int32)
 
     def __init__(self, blocks: int):
-        lane, sure = np.arange(blocks), np.arange(16)
-        self.row1, self.row2, self.row = lane * 256, lane * 1024, lane * 16
-        self.seen1, self.seen2 = np.zeros(blocks * 256, np.int32), np.zeros(blocks * 1024, np.int32)
-        self.weights = np.tile(1 + 12 * (sure >> 2) | (1 + 6 * (sure & 3)) << self.FIELD | 12 << 2 * self.FIELD, blocks)
-        self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-
-    def predict(self, n: int):
-        """Ids that orders 2 and 1 predict, and the shares of 4096 that they get."""
-        last = self.last[:n]
-        mixed = last * 40503
-        self.at1 = self.row1[:n] + (mixed >> 6 & 255)
-        self.at2 = self.row2[:n] + (last * 2654435761 + self.before[:n] >> 9 & 1023)
-        self.before[:n] = mixed
-        self.entry1, self.entry2 = self.seen1.take(self.at1), self.seen2.take(self.at2)
-        self.sure1, self.sure2 = self.entry1 & 3, self.entry2 & 3
-        self.id1, self.id2 = self.entry1 >> 2, self.entry2 >> 2
-        self.at = self.row[:n] + (self.sure2 * 4 + self.sure1)
-        self.weight = self.weights.take(self.at)
-        apart = self.id1 != self.id2
-        two = (self.weight & self.MASK).astype(np.float32)
-        one = (self.weight >> self.FIELD & self.MASK).astype(np.float32) * apart
-        share = np.float32(4000) / (two + one + (self.weight >> 2 * self.FIELD).astype(np.float32))
-        return self.id2, self.id1, (two * share).astype(np.int64) + 1, (one * share).astype(np.int64) + apart
-
-    def learn(self, n: int, ids: np.ndarray, hit2: np.ndarray, hit1: np.ndarray) -> None:
-        self.weights[self.at] = self.weight + self.GAINS.take(hit1 + 2 * hit2.view(np.uint8))
-        fresh = ids << 2
-        for seen, at, entry, sure, hit in ((self.seen2, self.at2, self.entry2, self.sure2, hit2),
-                                           (self.seen1, self.at1, self.entry1, self.sure1, ids == self.id1)):
-            seen[at] = np.where(hit, entry + (sure < 3), fresh)
-        self.last[:n] = ids
-
-
-def _frequencies(counts: np.ndarray) -> np.ndarray:
-    """Whole shares of 65536, none of them 0."""
+        self.lane, self.blocks = np.arange(blocks), np.int64(blocks)
+        self.rows, self.contexts = self.lane * 2048, self.lane * 32
+        self.seen, self.at = np.zeros(blocks * 2048, np.int32), np.empty((2, blocks), np.int64)
+        sure2, sure1, apart = np.arange(32) >> 2 & 3, np.arange(32) & 3, np.arange(32) >> 4
+        right2, right1 = 1 + 12 * sure2, (1 + 6 * sure1) * apart
+        share = 32 * self.GAIN / (right2 + right1 + 12)
+        self.weights = np.tile((right2 * share).astype(np.uint32) | (right1 * share + 32).astype(np.uint32) << 16, blocks)
+        self.last, self.before = np.zeros(blocks, np.int64), np.ones(blocks, np.int64)
+        self.named = np.zeros((3, blocks), np.int64)
+        self.bounds = np.zeros((4, blocks), np.int64)
+        self.bounds[3] = 4096
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that orders 2 and 1 name, with room for order 0's, and the bounds of the
+        parts of 4096 that the three get."""
+        mixed = self.last * 40503
+        np.add(mixed >> 3 & 2040, self.rows, out=self.at[1])
+        np.add(self.at[1], self.before, out=self.at[0])
+        self.before = np.maximum(mixed >> 16 & 7, 1)
+        self.entry = self.seen.take(self.at, mode="clip")
+        sure, named = self.entry & 3, np.right_shift(self.entry, 2, out=self.named[:2])
+        self.context = self.contexts + (sure[0] * 4 + sure[1]) + (named[0] != named[1]) * 16
+        self.weight = self.weights.take(self.context, mode="clip")
+        np.right_shift(self.weight & 0xFFFF, 4, out=self.bounds[1])
+        np.add(self.bounds[1], self.weight >> 20, out=self.bounds[2])
+        return self.named, self.bounds
+
+    def part(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where order 2 (0), order 1 (1) or order 0 (2) stands in ``named`` and ``bounds``, where
+        its part begins, and the part's size."""
+        at = which * self.blocks + self.lane
+        start = self.bounds.take(at, mode="clip")
+        return at, start, self.bounds.take(at + self.blocks, mode="clip") - start
+
+    def learn(self, ids: np.ndarray, which: np.ndarray) -> None:
+        self.weights[self.context] = self.weight - (self.weight >> 5 & 0x07FF07FF) + self.GAINS.take(which, mode="clip")
+        fresh = ids.astype(np.int32) << 2
+        self.seen[self.at] = fresh + self.SURER.take(self.entry ^ fresh, mode="clip")
+        self.last = ids
+
+
+def _slots(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First slot and number of slots, of 65536, that order 0 gives each id from 1 on; none has
+    0 slots.  Place 0 stands for an id that another order named and has them all."""
     share = 1 + (counts * (65536 - len(counts)) // max(1, counts.sum())).astype(np.int64)
     share[np.argmax(counts)] += 65536 - share.sum()
-    return share
-
-
-def _narrow(low: np.ndarray, wide: np.ndarray, hit2: np.ndarray, hit1: np.ndarray,
-            f2: np.ndarray, f1: np.ndarray, first: np.ndarray, share: np.ndarray) -> None:
-    """Take each block's range to the part of its id: order 2's, then order 1's, then order 0's."""
-    part, both = wide >> _U(28), f2 + f1
-    f0 = 4096 - both
-    start = np.where(hit2, 0, np.where(hit1, f2 << 16, (both << 16) + first * f0))
-    low += part * start.view(_U)
-    np.multiply(part, np.where(hit2, f2 << 16, np.where(hit1, f1 << 16, share * f0)).view(_U), out=wide)
-
-
-def _renew(low: np.ndarray, wide: np.ndarray) -> np.ndarray:
-    """Blocks that need a new word; narrows a range that lies across two first words."""
-    k = np.flatnonzero(wide <= _LOW_WORD)
-    if len(k):
-        a, w = low[k], wide[k]
-        across = (a ^ (a + w - _U(1))) > _LOW_WORD
-        wide[k] = np.where(across, (_LOW_WORD - (a & _LOW_WORD)) + _U(1), w)
-    return k
+    return np.r_[0, 0, np.cumsum(share)[:-1]], np.r_[65536, share]
 
 
 def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,38 +124,41 @@ def encode_segment(doc_ids: list[int | None], docs: list[np.ndarray]) -> bytes:
         ids = ids.view("<u2")
         names, ids_at, counts = _distinct(ids)
     blocks = -(-len(ids) // BLOCK)
-    words = np.zeros((blocks, BLOCK + 2), "<u4")
-    filled = np.zeros(blocks, np.int64)
+    words, begin = np.zeros(blocks * (BLOCK + 2), "<u4"), np.arange(blocks) * (BLOCK + 2)
+    filled = begin.copy()
     if blocks:
-        share = _frequencies(counts)
-        first = np.r_[0, np.cumsum(share)]
-        steps = np.zeros((blocks, BLOCK), np.int32)
-        steps.reshape(-1)[: len(ids)] = ids_at + 1  # 0 stands for no prediction
-        steps = np.ascontiguousarray(steps.T)
+        first, share = _slots(counts)
+        steps = np.full((blocks, BLOCK), ids_at[-1] + 1, np.int64)  # 0 stands for no prediction
+        steps.reshape(-1)[: len(ids)] = ids_at + 1
         mixer, low, wide = _Mixer(blocks), np.zeros(blocks, _U), np.full(blocks, _FULL)
-        tail = len(ids) - (blocks - 1) * BLOCK
-        for t in range(BLOCK if blocks > 1 else tail):
-            n = blocks if t < tail else blocks - 1
-            now = steps[t, :n]
-            id2, id1, f2, f1 = mixer.predict(n)
-            hit2 = now == id2
-            hit1 = (now == id1) & ~hit2
-            _narrow(low[:n], wide[:n], hit2, hit1, f2, f1, first.take(now - 1), share.take(now - 1))
-            k = _renew(low[:n], wide[:n])
-            words[k, filled[k]] = low[k] >> _U(32)
+        for now in np.ascontiguousarray(steps.T[: len(ids)]):
+            hit2, hit1 = mixer.predict()[0][:2] == now
+            which = ~hit2 * (_TWO - hit1)
+            _, start, size = mixer.part(which)
+            named = now * (which == 2)
+            part, before = wide >> _U(28), low
+            low = before + part * ((start << 16) + size * first.take(named, mode="clip")).view(_U)
+            wide = part * (size * share.take(named, mode="clip")).view(_U)
+            carry = filled[low < before]
+            while len(carry):
+                carry = carry - 1
+                words[carry] += _ONE
+                carry = carry[words[carry] == 0]
+            k = np.flatnonzero(wide <= _LOW_WORD)
+            ready = low[k]
+            words[filled[k]] = ready >> _U(32)
             filled[k] += 1
-            low[k] <<= _U(32)
+            low[k] = ready << _U(32)
             wide[k] <<= _U(32)
-            mixer.learn(n, now, hit2, hit1)
-        lanes = np.arange(blocks)
-        words[lanes, filled], words[lanes, filled + 1] = low >> _U(32), low & _LOW_WORD
-        filled += 2
+            mixer.learn(now, which)
+        words[filled], words[filled + 1] = low >> _U(32), low & _LOW_WORD
+        filled += 2 - begin
     sums = [zlib.crc32(ids[i * BLOCK : (i + 1) * BLOCK].astype("<u4").tobytes()) for i in range(blocks)]
     table = zlib.compress(b"".join([
         np.array([d is not None for d in doc_ids], np.uint8).tobytes(), np.array([d or 0 for d in doc_ids], "<i8").tobytes(),
         np.array([len(d) for d in docs], "<i8").tobytes(), names.astype("<u4").tobytes(), counts.astype("<i8").tobytes(),
         filled.astype("<i8").tobytes(), np.array(sums, "<u4").tobytes()]))
-    body = b"".join(words[i, : filled[i]].tobytes() for i in range(blocks))
+    body = b"".join(words[a : a + n].tobytes() for a, n in zip(begin.tolist(), filled.tolist()))
     return _HEAD.pack(_MAGIC, halves, len(docs), len(ids), len(names), len(table)) + table + body
 
 
@@ -177,36 +174,33 @@ def decode_segment(data: bytes) -> tuple[list[int | None], list[np.ndarray]]:
         fields.append(np.frombuffer(table, kind, n, at))
         at += fields[-1].nbytes
     there, doc_ids, lengths, names, counts, filled, sums = fields
-    ids = np.zeros((BLOCK, blocks), np.int32)
+    ids = np.zeros((min(BLOCK, n_ids), blocks), np.int32)
     if blocks:
-        share = _frequencies(counts)
-        first = np.r_[0, np.cumsum(share)]
-        by_slot = np.repeat(np.arange(n_names, dtype=np.int32), share)
-        words = np.frombuffer(data, "<u4", offset=_HEAD.size + size).astype(_U)
-        words = np.append(words, _U(0))
+        first, share = _slots(counts)
+        by_slot = np.repeat(np.arange(1, n_names + 1, dtype=np.int32), share[1:])
+        words = np.append(np.frombuffer(data, "<u4", offset=_HEAD.size + size), np.zeros(2, "<u4")).astype(_U)
         read = np.cumsum(filled) - filled + 2
-        code = words[read - 2] << _U(32) | words[read - 1]
-        mixer, low, wide = _Mixer(blocks), np.zeros(blocks, _U), np.full(blocks, _FULL)
-        tail = n_ids - (blocks - 1) * BLOCK
-        for t in range(BLOCK if blocks > 1 else tail):
-            n = blocks if t < tail else blocks - 1
-            id2, id1, f2, f1 = mixer.predict(n)
-            part = wide[:n] >> _U(28)
-            spot = np.minimum((code[:n] - low[:n]) // part, _U((1 << 28) - 1)).astype(np.int64)
-            which, f0 = spot >> 16, 4096 - f2 - f1
-            hit2 = which < f2
-            miss = which >= f2 + f1
-            hit1 = ~(hit2 | miss)
-            known = by_slot.take(np.where(miss, (spot - (f2 + f1 << 16)) / f0, 0).astype(np.int64))  # exact: below 2**28
-            now = np.where(miss, known + 1, np.where(hit1, id1, id2))
-            _narrow(low[:n], wide[:n], hit2, hit1, f2, f1, first.take(known), share.take(known))
-            k = _renew(low[:n], wide[:n])
-            code[k] = code[k] << _U(32) | words[np.minimum(read[k], len(words) - 1)]
+        mixer, wide = _Mixer(blocks), np.full(blocks, _FULL)
+        code = words.take(read - 2, mode="clip") << _U(32) | words.take(read - 1, mode="clip")  # from the range's start
+        for t in range(len(ids)):
+            (*_, named), bounds = mixer.predict()
+            part = wide >> _U(28)
+            spot = (code // part).view(np.int64)
+            share_at = spot >> 16
+            which = (share_at >= bounds[1]).view(np.uint8) + (share_at >= bounds[2]).view(np.uint8)
+            at, start, size = mixer.part(which)
+            start <<= 16
+            known = by_slot.take(((spot - start) / size).astype(np.int64), mode="clip")  # exact: below 2**28
+            np.multiply(known, which == 2, out=named)
+            now = mixer.named.take(at, mode="clip")
+            code -= part * (start + size * first.take(named, mode="clip")).view(_U)
+            wide = part * (size * share.take(named, mode="clip")).view(_U)
+            k = np.flatnonzero(wide <= _LOW_WORD)
+            code[k] = code[k] << _U(32) | words.take(read[k], mode="clip")
             read[k] += 1
-            low[k] <<= _U(32)
             wide[k] <<= _U(32)
-            mixer.learn(n, now, hit2, hit1)
-            ids[t, :n] = now
+            mixer.learn(now, which)
+            ids[t] = now
     flat = names.take(ids.T.reshape(-1)[:n_ids] - 1) if n_ids else np.empty(0, "<u4")
     for i in range(blocks):
         if zlib.crc32(flat[i * BLOCK : (i + 1) * BLOCK].tobytes()) != sums[i]:

@@ -48,9 +48,15 @@ class _WordIds(dict):
 
     About 2 * ``remembered`` words are kept, as in PieceMemory."""
 
-    def __init__(self, tokenizer, remembered: int = 400_000):
+    def __init__(self, tokenizer, model: dict, remembered: int = 400_000):
+        from tokenizers import models
+
         super().__init__()
-        self._merge, self._spell = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
+        # Each word comes here once, so a cache inside the model would only cost time.
+        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        options = {k: v for k, v in model.items() if k not in ("type", "vocab", "merges") and v}
+        self._merge = models.BPE(model["vocab"], merges, cache_capacity=0, **options).tokenize
+        self._spell = tokenizer.pre_tokenizer.pre_tokenize_str
         self._remembered, self._old = remembered, {}
         self._bytes = [i.to_bytes(4, "little") for i in range(max(tokenizer.get_vocab().values()) + 1)]
 
@@ -72,6 +78,16 @@ class _WordIds(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+def _runs(values: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``values`` are runs of ``sizes``.  Returns the runs that ``which`` names, one after the
+    other, and where each begins and the last one ends."""
+    counts = sizes[which]
+    ends = np.append(0, np.cumsum(counts))
+    at = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts)
+    at += np.arange(len(at))
+    return values[at], ends
+
+
 class WordTokenizer:
     """Gives the same ids as the tokenizer on the whole text.
 
@@ -99,7 +115,7 @@ class WordTokenizer:
         special = self._tokenizer.get_added_tokens_decoder()
         self._mark_id, self._mark = next((i, t.content) for i, t in special.items() if not t.normalized)
         self._special = [t.content for t in special.values()]
-        self._memory, self._words = PieceMemory(self._learn), _WordIds(self._tokenizer)
+        self._memory, self._words = PieceMemory(self._learn), _WordIds(self._tokenizer, parts["model"])
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -126,16 +142,15 @@ class WordTokenizer:
         latin = [self._is_latin(t) for t in values]
         lists = pc.ascii_split_whitespace(pc.utf8_lower(pa.array([t for t, ok in zip(values, latin) if ok], pa.large_string())))
         pieces = lists.flatten().dictionary_encode()
+        cut = pc.ascii_split_whitespace(pc.replace_substring_regex(pieces.dictionary, self._LATIN_WORDS.pattern, r"\0 "))
+        words = cut.flatten().dictionary_encode()
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._words.make_room()
-        known, cut = self._words.__getitem__, self._LATIN_WORDS.findall
-        found = [known(p) if p.isalpha() else b"".join(map(known, cut(p))) for p in pieces.dictionary.to_numpy(zero_copy_only=False)]
+        found = list(map(self._words.__getitem__, names))
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        which = pieces.indices.to_numpy()
-        counts = sizes[which]
-        ends = np.append(0, np.cumsum(counts))
-        at = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts)
-        at += np.arange(len(at))
-        ids = np.frombuffer(b"".join(found), "<u4").take(at)
+        ids, ends = _runs(np.frombuffer(b"".join(found), "<u4"), sizes, words.indices.to_numpy())
+        sizes = np.diff(ends[np.append(0, np.cumsum(pc.list_value_length(cut).to_numpy()))])
+        ids, ends = _runs(ids, sizes, pieces.indices.to_numpy())
         stops = ends[np.cumsum(pc.list_value_length(lists).to_numpy())].tolist()
         parts = iter([ids[a:b] for a, b in zip([0, *stops], stops)])
         return [next(parts) if ok else np.frombuffer(self.encode(t), "<u4") for t, ok in zip(values, latin)]

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from batchyard.llm import packing, sentencepiece, token_codec
-from batchyard.llm.tokenize import default_tokenizer, open_tokenizer
+from batchyard.llm.tokenize import WordTokenizer, default_tokenizer, open_tokenizer
 
 ODD_TEXTS = [None, "", " \n", "a", "It's  ONE\ttwo 33 <|endoftext|>x", "é ́x ΑΣ 漢字▁😀", "and&&& a$$$ " * 1500]
 
@@ -42,6 +42,25 @@ def test_words_of_made_up_signs_equal_whole_text():
             assert np.frombuffer(open_tokenizer(default_tokenizer()).encode(text), "<u4").tolist() == reference_ids(text)
 
 
+def test_columns_look_up_each_word_once_whatever_signs_follow_it():
+    class Asked:
+        def __init__(self, words):
+            self.words, self.names = words, []
+            self.make_room = words.make_room
+
+        def __getitem__(self, word):
+            self.names.append(word)
+            return self.words[word]
+
+    rng = random.Random(2)
+    signs = "ab'stdmrevl ''12¤éÉßÿ×÷À!?.[`{~_<|>\n\t\r\x0b"
+    texts = ["".join(rng.choice(signs) for _ in range(40)) for _ in range(1500)] + ["the the. the! 'the'"]  # made up
+    tokenizer = WordTokenizer(default_tokenizer())
+    tokenizer._words = asked = Asked(tokenizer._words)
+    assert [ids.tolist() for ids in tokenizer.encode_all(pa.array(texts))] == [reference_ids(t) for t in texts]
+    assert len(asked.names) == len(set(asked.names))
+
+
 def test_other_kinds_of_tokenizers_are_refused():
     with pytest.raises(ValueError):
         open_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
