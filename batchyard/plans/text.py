file_keywords: shuffle the words of text files less

Symptom: On 250,000 lines (9 MB of Parquet), file_keywords wrote 105 MB of shuffle data and read 124 MB.
Evidence: The plan cut all lines into words twice, for the counts in each file and for the number of files with a word, and shuffled both. Removing copied lines first scattered each file over all tasks, so few of its equal words were added up before the shuffle (1.77 million rows for 1.15 million counts).
Fix: Words are counted where the lines are read, and the words of surplus copies are taken off afterwards. Both uses of the counts share one shuffle. Lines out of file order give the same result, but are added up less before the shuffle.
Effect: at 1 GB of input CPU 364 -> 244 s, shuffle 1.44 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 277 -> 168 MB; at 6 GB of input CPU 1334 -> 835 s, shuffle 8.57 -> 5.15 GB, spill 0.92 -> 0.00 GB, read 0.58 -> 1.13 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 1074 -> 503 MB; with hot keys, at 1 GB of input CPU 358 -> 265 s, shuffle 1.44 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 277 -> 168 MB.

@@ -128,11 +128,18 @@ def estimate_top_words(lines: DataFrame, k: int = 100, eps: float = 0.0005) -> D
 
 def characteristic_words(lines: DataFrame, k: int = 10) -> DataFrame:
     """(file_name, rank, word, n, n_files, score): each file's k best words by
-    ``n * ln(files / n_files)``, ties by word.  Copies of a line count once."""
-    distinct = lines.select("file_name", "line_no", "line").distinct()
-    counts = distinct.select("file_name", F.explode(words("line")).alias("word"))\
-        .groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
-    spread_over = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    ``n * ln(files / n_files)``, ties by word.  Copies of a line count once.
+
+    Words are counted where the lines are read, so that a task adds up the words of
+    neighbouring lines before they are shuffled; surplus copies are then taken off.
+    """
+    copies = lines.groupBy("file_name", "line_no", "line").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    weighted = lines.select("file_name", "line", F.lit(1).alias("times"))\
+        .union(copies.select("file_name", "line", 1 - F.col("copies")))
+    counts = weighted.select("file_name", "times", F.explode(words("line")).alias("word"))\
+        .groupBy("file_name", "word").agg(F.sum("times").alias("n"))
+    # reading n here lets both uses of ``counts`` share one shuffle
+    spread_over = counts.groupBy("word").agg(F.count_if(F.col("n") > 0).alias("n_files"))
     files = lines.agg(F.count_distinct("file_name").alias("files"))
     scored = counts.join(spread_over, "word").join(F.broadcast(files))\
         .withColumn("score", F.round(F.col("n") * F.log(F.col("files") / F.col("n_files")), 6))

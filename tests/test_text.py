@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from batchyard.functions.text import token_count, tokens
@@ -150,3 +152,23 @@ def test_characteristic_words(spark):
                                   "file_name string, line_no long, line string")
     got = [tuple(r) for r in text.characteristic_words(lines, k=1).orderBy("file_name").collect()]
     assert got == [("f", 1, "a", 2, 1, 2.197225), ("g", 1, "c", 1, 1, 1.098612)]
+
+
+def test_characteristic_words_of_odd_lines(spark):
+    """Null names, numbers and lines, copies, and lines that share a number but not their text."""
+    lines = spark.createDataFrame(
+        [("f", 1, "a b")] * 3 + [("f", 1, "a c"), ("f", None, "a"), ("f", None, "a"), ("f", 2, None), ("g", 1, "a b"),
+                                 (None, 1, "a d"), (None, 1, "a d"), ("h", 1, ""), ("i", 1, None)],
+        "file_name string, line_no long, line string")
+    got = {(r.file_name, r.word): (r.rank, r.n, r.n_files, r.score) for r in text.characteristic_words(lines).collect()}
+    assert got == {("f", "c"): (1, 1, 1, 1.386294), ("f", "a"): (2, 3, 3, 0.863046), ("f", "b"): (3, 1, 2, 0.693147),
+                   ("g", "b"): (1, 1, 2, 0.693147), ("g", "a"): (2, 1, 3, 0.287682),
+                   (None, "d"): (1, 1, 1, 1.386294), (None, "a"): (2, 1, 3, 0.287682)}
+    assert text.characteristic_words(lines.limit(0)).collect() == []
+
+
+def test_characteristic_words_shuffles_counts_by_file_once(spark, small_dir):
+    words = text.file_keywords(spark, small_dir)
+    words.collect()
+    plan = words._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"(?<!, )Exchange hashpartitioning\(file_name#\d+, word#\d+", plan)) == 1
